@@ -1,0 +1,36 @@
+"""Broadcast joins behind a checked size bound.
+
+A small side (per-agency statistics, percentiles) is computed once, fetched
+to the driver only if it has at most ``max_rows`` rows, and broadcast from
+there, so the large side is joined without a shuffle and the small side's
+aggregate is not recomputed.  Beyond the bound the join falls back to a
+shuffle join planned by Spark; nothing is dropped or sampled.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+MAX_BROADCAST_ROWS = 200_000
+
+
+def collect_bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> list[Row] | None:
+    """The rows of ``df`` if there are at most ``max_rows`` of them, else None."""
+    rows = df.limit(max_rows + 1).collect()
+    return rows if len(rows) <= max_rows else None
+
+
+def join_small(
+    big: DataFrame,
+    small: DataFrame,
+    on: list[str],
+    how: str = "inner",
+    max_rows: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """``big.join(small, on, how)``, broadcasting ``small`` when its size is proven small."""
+    rows = collect_bounded(small, max_rows)
+    if rows is None:
+        return big.join(small, on=on, how=how)
+    local = big.sparkSession.createDataFrame(rows, small.schema)
+    return big.join(F.broadcast(local), on=on, how=how)
