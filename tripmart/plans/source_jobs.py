@@ -12,19 +12,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.operators import reports
+from tripmart.operators import analyses, header_checks, reports
 from tripmart.operators.metrics import FACT_TABLE
 from tripmart.plans.marts import (
     clean_frame,
     clean_tables,
     export_marts,
+    fact_frame,
     publish_fact,
     publish_marts as publish_all,
     publish_metric,
     read_clean,
 )
 from tripmart.schema import LEGS, PAYMENTS, TABLES, TICKETS, TRIPS, TableSpec
-from tripmart.sources.exports import read_raw
+from tripmart.sources.exports import read_raw, read_source_table
 from tripmart.sources.layers import read_published, workspace_for
 
 
@@ -174,3 +175,136 @@ def destination_leaderboard(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def outlier_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.outlier_report(_published(spark, source_dir, "outliers"))
+
+
+# -- analyses and audits -----------------------------------------------------------
+
+
+def _fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    return fact_frame(spark, source_dir)
+
+
+def _materialised_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The published fact, for analyses that run more than one action over it."""
+    ws = workspace_for(spark, source_dir)
+    publish_fact(spark, ws, clean_frame(spark, source_dir, TRIPS), clean_frame(spark, source_dir, LEGS))
+    return read_published(spark, ws, FACT_TABLE)
+
+
+def payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Paid total per trip id against the trip's net cost, with a match flag."""
+    return analyses.payment_reconciliation(clean_frame(spark, source_dir, PAYMENTS), _fact(spark, source_dir))
+
+
+def spend_by_payment_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analyses.spend_by_payment_type(clean_frame(spark, source_dir, PAYMENTS))
+
+
+def ticket_fee_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analyses.ticket_fee_summary(clean_frame(spark, source_dir, TICKETS))
+
+
+def ticket_lead_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analyses.ticket_lead_time(clean_frame(spark, source_dir, TICKETS), _fact(spark, source_dir))
+
+
+def trips_without_legs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analyses.trips_without_legs(_fact(spark, source_dir), clean_frame(spark, source_dir, LEGS))
+
+
+def spend_by_agency_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analyses.spend_by_agency_month(_fact(spark, source_dir))
+
+
+def agency_year_over_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analyses.agency_year_over_year(_fact(spark, source_dir))
+
+
+def top_travelers_per_agency(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analyses.top_travelers_per_agency(_fact(spark, source_dir))
+
+
+def destination_state_visits(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analyses.destination_state_visits(clean_frame(spark, source_dir, LEGS))
+
+
+def route_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analyses.route_pairs(clean_frame(spark, source_dir, LEGS))
+
+
+def legs_per_trip_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analyses.legs_per_trip_profile(_fact(spark, source_dir), clean_frame(spark, source_dir, LEGS))
+
+
+def urgent_share_by_agency_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analyses.urgent_share_by_agency_year(_fact(spark, source_dir))
+
+
+def cumulative_agency_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analyses.cumulative_agency_spend(_fact(spark, source_dir))
+
+
+def spend_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analyses.spend_rollup(_fact(spark, source_dir))
+
+
+def agency_month_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analyses.agency_month_pivot(_fact(spark, source_dir))
+
+
+def overlapping_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analyses.overlapping_trips(_materialised_fact(spark, source_dir))
+
+
+def invalid_value_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Present and invalid raw values per typed column of the four tables."""
+    parts = [analyses.invalid_value_report(read_raw(spark, source_dir, s.name), s) for s in TABLES.values()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def conflicting_trip_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analyses.conflicting_trip_versions(
+        clean_frame(spark, source_dir, TRIPS), read_raw(spark, source_dir, TRIPS.name)
+    )
+
+
+def duplicate_payment_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analyses.duplicate_payment_report(
+        read_raw(spark, source_dir, PAYMENTS.name), clean_frame(spark, source_dir, PAYMENTS)
+    )
+
+
+def late_filed_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analyses.late_filed_trips(read_raw(spark, source_dir, TRIPS.name))
+
+
+def orphan_legs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analyses.orphan_legs(clean_frame(spark, source_dir, LEGS), clean_frame(spark, source_dir, TRIPS))
+
+
+def percentile_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analyses.percentile_outliers(_materialised_fact(spark, source_dir))
+
+
+def approx_travelers_per_agency(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analyses.approx_travelers_per_agency(_fact(spark, source_dir))
+
+
+def spend_quantiles_by_agency(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analyses.spend_quantiles_by_agency(_fact(spark, source_dir))
+
+
+# -- header checks -------------------------------------------------------------------
+
+
+def normalize_headers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Normalised column name and validity of every raw header cell."""
+    return header_checks.normalize_headers(read_source_table(spark, source_dir, "file_headers"))
+
+
+def header_drift_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly files whose column list differs from their kind's usual list."""
+    return header_checks.header_drift_check(read_source_table(spark, source_dir, "file_headers"))

@@ -202,3 +202,290 @@ ORDER BY z_score DESC, trip_id NULLS LAST""",
   FROM fact WHERE agency IS NOT NULL GROUP BY agency
   HAVING min(net_cost) < max(net_cost) AND stddev_samp(net_cost) IS NOT NULL)""",
 )
+
+# -- reports over the metrics -------------------------------------------------------
+
+OVERVIEW_KPIS_SQL = with_fact(
+    """SELECT coalesce(sum(total_spend), 0) AS total_spend,
+       CAST(coalesce(sum(trips), 0) AS BIGINT) AS total_trips,
+       CASE WHEN coalesce(sum(trips), 0) > 0 THEN sum(total_spend) / sum(trips) ELSE 0 END AS avg_cost
+FROM yearly""",
+    "yearly AS (SELECT year, sum(net_cost) AS total_spend, count(*) AS trips FROM fact GROUP BY year)",
+)
+
+TOP_AGENCIES_BY_SPEND_SQL = AGENCY_RANKING_SQL + " LIMIT 20"
+TOP_AGENCIES_PER_TRAVELER_SQL = SPEND_PER_TRAVELER_SQL + " LIMIT 20"
+TOP_AGENCIES_BY_DURATION_SQL = AVG_DURATION_BY_AGENCY_SQL + " LIMIT 20"
+
+URGENCY_REPORT_SQL = with_fact(
+    """SELECT CASE WHEN is_urgent THEN 'Urgent' WHEN NOT is_urgent THEN 'Regular' END AS label,
+       avg(net_cost) AS avg_spend, CAST(count(*) AS BIGINT) AS trips
+FROM fact GROUP BY is_urgent"""
+)
+
+TRANSPORT_SHARE_SQL = with_fact(
+    """SELECT transport_mode, trips, trips / sum(trips) OVER () AS share FROM (
+  SELECT transport_mode, CAST(count(*) AS BIGINT) AS trips FROM fact GROUP BY transport_mode)
+ORDER BY trips DESC, transport_mode NULLS LAST"""
+)
+
+SEASONALITY_REPORT_SQL = with_fact(
+    """SELECT month,
+       ['Jan', 'Feb', 'Mar', 'Apr', 'May', 'Jun', 'Jul', 'Aug', 'Sep', 'Oct', 'Nov', 'Dec'][month] AS month_label,
+       sum(net_cost) AS total_spend, CAST(count(*) AS BIGINT) AS trips
+FROM fact GROUP BY month ORDER BY month NULLS FIRST"""
+)
+
+TRAVELER_LEADERBOARD_SQL = f"""SELECT traveler_name AS traveler, total_spend, trips FROM ({TOP_TRAVELERS_SQL})
+ORDER BY total_spend DESC, traveler NULLS LAST"""
+
+DESTINATION_LEADERBOARD_SQL = f"""SELECT dest_city AS city, dest_state AS state, trips, total_spend FROM ({TOP_DESTINATIONS_SQL})
+ORDER BY trips DESC, city NULLS LAST, state NULLS LAST"""
+
+OUTLIER_REPORT_SQL = f"""SELECT trip_id, agency, traveler_name AS traveler, year, net_cost AS cost, z_score
+FROM ({SPEND_OUTLIERS_SQL}) ORDER BY z_score DESC, trip_id NULLS LAST LIMIT 200"""
+
+CATALOG_SCAN_SQL = AGENCY_RANKING_SQL
+
+# -- analyses ---------------------------------------------------------------------------
+
+PAYMENT_RECONCILIATION_SQL = with_fact(
+    """SELECT coalesce(p.trip_id, r.trip_id) AS trip_id,
+       CAST(coalesce(r.fact_rows, 0) AS BIGINT) AS fact_rows,
+       coalesce(p.paid_total, 0) AS paid_total,
+       r.recorded_cost,
+       coalesce(p.paid_total, 0) - r.recorded_cost AS difference,
+       abs(coalesce(p.paid_total, 0) - r.recorded_cost) < 0.005 AS matches
+FROM paid p FULL OUTER JOIN recorded r ON p.trip_id = r.trip_id""",
+    """paid AS (
+  SELECT identificador_do_processo_de_viagem AS trip_id,
+         coalesce(sum(CASE WHEN tipo_de_pagamento = 'RESTITUIÇÃO' THEN -valor ELSE valor END), 0) AS paid_total
+  FROM clean_payments WHERE identificador_do_processo_de_viagem IS NOT NULL GROUP BY 1),
+recorded AS (
+  SELECT trip_id, count(*) AS fact_rows, CASE WHEN count(*) = 1 THEN max(net_cost) END AS recorded_cost
+  FROM fact WHERE trip_id IS NOT NULL GROUP BY 1)""",
+)
+
+SPEND_BY_PAYMENT_TYPE_SQL = with_clean(
+    """SELECT nome_do_orgao_pagador AS payer_agency, tipo_de_pagamento AS payment_type,
+       CAST(count(*) AS BIGINT) AS payments, sum(valor) AS total_amount,
+       CAST(count(*) FILTER (WHERE valor IS NULL) AS BIGINT) AS null_amounts
+FROM clean_payments GROUP BY 1, 2"""
+)
+
+TICKET_FEE_SUMMARY_SQL = with_clean(
+    """SELECT CAST(year(data_da_emissao_compra) AS INT) AS issue_year, meio_de_transporte AS transport_mode,
+       CAST(count(*) AS BIGINT) AS tickets, sum(valor_da_passagem) AS total_fare, sum(taxa_de_servico) AS total_fee,
+       CASE WHEN sum(valor_da_passagem) <> 0 THEN sum(taxa_de_servico) / sum(valor_da_passagem) END AS fee_share
+FROM clean_tickets GROUP BY 1, 2"""
+)
+
+TICKET_LEAD_TIME_SQL = with_fact(
+    """SELECT s.agency, CAST(count(*) AS BIGINT) AS tickets,
+       avg(datediff('day', t.data_da_emissao_compra, s.start_date)) AS avg_lead_days,
+       CAST(count(*) FILTER (WHERE datediff('day', t.data_da_emissao_compra, s.start_date) < 0) AS BIGINT) AS issued_after_start,
+       CAST(count(*) FILTER (WHERE datediff('day', t.data_da_emissao_compra, s.start_date) = 0) AS BIGINT) AS same_day
+FROM clean_tickets t JOIN single s ON t.identificador_do_processo_de_viagem = s.trip_id
+WHERE t.data_da_emissao_compra IS NOT NULL AND s.start_date IS NOT NULL
+GROUP BY s.agency""",
+    """single AS (
+  SELECT trip_id, max(agency) AS agency, max(start_date) AS start_date
+  FROM fact WHERE trip_id IS NOT NULL GROUP BY trip_id HAVING count(*) = 1)""",
+)
+
+TRIPS_WITHOUT_LEGS_SQL = with_fact(
+    """SELECT trip_id, agency, year, net_cost FROM fact f
+WHERE NOT EXISTS (SELECT 1 FROM clean_legs l WHERE l.identificador_do_processo_de_viagem = f.trip_id)"""
+)
+
+SPEND_BY_AGENCY_MONTH_SQL = with_fact(
+    """SELECT agency, year, month, sum(net_cost) AS total_spend, CAST(count(*) AS BIGINT) AS trips
+FROM fact GROUP BY agency, year, month"""
+)
+
+AGENCY_YEAR_OVER_YEAR_SQL = with_fact(
+    """SELECT a.agency, a.year, a.total_spend, p.total_spend AS prev_spend,
+       CASE WHEN p.total_spend <> 0 THEN a.total_spend / p.total_spend - 1 END AS growth
+FROM agency_years a LEFT JOIN agency_years p
+  ON a.agency IS NOT DISTINCT FROM p.agency AND p.year = a.year - 1""",
+    "agency_years AS (SELECT agency, year, sum(net_cost) AS total_spend FROM fact WHERE year IS NOT NULL GROUP BY 1, 2)",
+)
+
+CUMULATIVE_AGENCY_SPEND_SQL = with_fact(
+    """SELECT agency, year, total_spend,
+       sum(total_spend) OVER (PARTITION BY agency ORDER BY year ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+         AS cumulative_spend
+FROM agency_years""",
+    "agency_years AS (SELECT agency, year, sum(net_cost) AS total_spend FROM fact WHERE year IS NOT NULL GROUP BY 1, 2)",
+)
+
+TOP_TRAVELERS_PER_AGENCY_SQL = with_fact(
+    """SELECT * FROM (
+  SELECT agency, traveler_id, traveler_name, spend, trips,
+         CAST(rank() OVER (PARTITION BY agency ORDER BY spend DESC) AS INT) AS rank
+  FROM per_traveler) WHERE rank <= 10""",
+    """per_traveler AS (
+  SELECT agency, traveler_id, traveler_name, sum(net_cost) AS spend, CAST(count(*) AS BIGINT) AS trips
+  FROM fact GROUP BY 1, 2, 3)""",
+)
+
+DESTINATION_STATE_VISITS_SQL = with_clean(
+    """SELECT destino_pais AS dest_country, destino_uf AS dest_state, CAST(count(*) AS BIGINT) AS legs,
+       CAST(count(DISTINCT identificador_do_processo_de_viagem) AS BIGINT) AS trips,
+       sum(numero_diarias) AS allowance_days
+FROM clean_legs GROUP BY 1, 2"""
+)
+
+ROUTE_PAIRS_SQL = with_clean(
+    """SELECT origem_cidade AS origin_city, origem_uf AS origin_state, destino_cidade AS dest_city,
+       destino_uf AS dest_state, CAST(count(*) AS BIGINT) AS legs,
+       CAST(count(DISTINCT identificador_do_processo_de_viagem) AS BIGINT) AS trips,
+       CAST(count(*) FILTER (WHERE meio_de_transporte = 'Aéreo') AS BIGINT) AS air_legs
+FROM clean_legs GROUP BY 1, 2, 3, 4"""
+)
+
+LEGS_PER_TRIP_PROFILE_SQL = with_fact(
+    """SELECT CAST(coalesce(c.legs, 0) AS BIGINT) AS legs, CAST(count(*) AS BIGINT) AS trips, avg(f.net_cost) AS avg_cost
+FROM fact f LEFT JOIN leg_counts c ON f.trip_id = c.trip_id GROUP BY 1""",
+    """leg_counts AS (
+  SELECT identificador_do_processo_de_viagem AS trip_id, count(*) AS legs
+  FROM clean_legs WHERE identificador_do_processo_de_viagem IS NOT NULL GROUP BY 1)""",
+)
+
+URGENT_SHARE_BY_AGENCY_YEAR_SQL = with_fact(
+    """SELECT agency, year, CAST(count(*) AS BIGINT) AS trips,
+       CAST(count(*) FILTER (WHERE is_urgent) AS BIGINT) AS urgent_trips,
+       CAST(count(*) FILTER (WHERE is_urgent IS NULL) AS BIGINT) AS unknown,
+       count(*) FILTER (WHERE is_urgent) / count(*) AS urgent_share
+FROM fact GROUP BY agency, year"""
+)
+
+SPEND_ROLLUP_SQL = with_fact(
+    """SELECT 'agency_year' AS level, agency, year, total_spend, CAST(trips AS BIGINT) AS trips FROM base
+UNION ALL
+SELECT 'agency', agency, NULL, sum(total_spend), CAST(sum(trips) AS BIGINT) FROM base GROUP BY agency
+UNION ALL
+SELECT 'total', NULL, NULL, sum(total_spend), CAST(coalesce(sum(trips), 0) AS BIGINT) FROM base""",
+    "base AS (SELECT agency, year, sum(net_cost) AS total_spend, count(*) AS trips FROM fact GROUP BY 1, 2)",
+)
+
+_MONTH_SUMS = ",\n       ".join(f"sum(net_cost) FILTER (WHERE month = {m}) AS m{m:02d}" for m in range(1, 13))
+_MONTH_TOTAL = " + ".join(f"coalesce(m{m:02d}, 0)" for m in range(1, 13))
+AGENCY_MONTH_PIVOT_SQL = with_fact(
+    f"""SELECT *, {_MONTH_TOTAL} AS total FROM (
+  SELECT agency,
+       {_MONTH_SUMS}
+  FROM fact WHERE month IS NOT NULL GROUP BY agency)"""
+)
+
+OVERLAPPING_TRIPS_SQL = with_fact(
+    """SELECT a.traveler_id, a.trip_id AS trip_a, b.trip_id AS trip_b,
+       max(CAST(datediff('day', greatest(a.s, b.s), least(a.e, b.e)) + 1 AS INT)) AS overlap_days
+FROM ranges a JOIN ranges b
+  ON a.traveler_id = b.traveler_id AND a.trip_id < b.trip_id AND a.s <= b.e AND b.s <= a.e
+GROUP BY 1, 2, 3""",
+    """ranges AS (
+  SELECT DISTINCT traveler_id, trip_id, start_date AS s, end_date AS e FROM fact
+  WHERE traveler_id IS NOT NULL AND trip_id IS NOT NULL AND start_date IS NOT NULL
+    AND end_date IS NOT NULL AND start_date <= end_date)""",
+)
+
+
+def _invalid_counts(spec: TableSpec) -> str:
+    typed = {c.split(" AS ")[-1].strip(): c for c in typed_select(spec).split(",\n    ")}
+    parts = []
+    for c in spec.typed:
+        expr = typed[c].rsplit(" AS ", 1)[0]
+        present = f"coalesce(regexp_replace({c}, '^\\s+|\\s+$', '', 'g') <> '', false)"
+        parts.append(
+            f"SELECT '{spec.name}' AS table_name, '{c}' AS column_name,\n"
+            f"       CAST(count(*) FILTER (WHERE {present}) AS BIGINT) AS present,\n"
+            f"       CAST(count(*) FILTER (WHERE {present} AND ({expr}) IS NULL) AS BIGINT) AS invalid\n"
+            f"FROM {spec.name}"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+INVALID_VALUE_REPORT_SQL = (
+    "SELECT table_name, column_name, present, invalid,\n"
+    "       CASE WHEN present > 0 THEN invalid / present END AS invalid_share FROM (\n"
+    + "\nUNION ALL\n".join(_invalid_counts(s) for s in (TRIPS, LEGS, PAYMENTS, TICKETS))
+    + ")"
+)
+
+_VERSION_COLUMNS = [c for c in TRIPS.columns if c != "identificador_do_processo_de_viagem"]
+_CHANGED = ", ".join(
+    f"CASE WHEN count(DISTINCT {c}) + max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END) > 1 THEN '{c}' END"
+    for c in _VERSION_COLUMNS
+)
+CONFLICTING_TRIP_VERSIONS_SQL = with_clean(
+    f"""SELECT v.trip_id, v.versions, v.changed_columns, y.first_year, y.last_year FROM (
+  SELECT identificador_do_processo_de_viagem AS trip_id, CAST(count(*) AS BIGINT) AS versions,
+         list_sort(list_filter([{_CHANGED}], lambda x: x IS NOT NULL)) AS changed_columns
+  FROM clean_trips GROUP BY 1 HAVING count(*) >= 2) v
+LEFT JOIN raw_years y ON v.trip_id = y.trip_id""",
+    """raw_years AS (
+  SELECT identificador_do_processo_de_viagem AS trip_id,
+         min(regexp_extract(source_path, '/(\\d{4})_[^/]+$', 1)) AS first_year,
+         max(regexp_extract(source_path, '/(\\d{4})_[^/]+$', 1)) AS last_year
+  FROM viagem GROUP BY 1)""",
+)
+
+DUPLICATE_PAYMENT_REPORT_SQL = with_clean(
+    f"""SELECT r.payment_type, r.n AS raw_rows, coalesce(c.n, 0) AS clean_rows, r.n - coalesce(c.n, 0) AS removed,
+       r.amount - coalesce(c.amount, 0) AS removed_amount
+FROM raw_types r LEFT JOIN clean_types c ON r.payment_type IS NOT DISTINCT FROM c.payment_type""",
+    f"""raw_types AS (
+  SELECT tipo_de_pagamento AS payment_type, CAST(count(*) AS BIGINT) AS n, coalesce(sum({_amount('valor')}), 0) AS amount
+  FROM pagamento GROUP BY 1),
+clean_types AS (
+  SELECT tipo_de_pagamento AS payment_type, CAST(count(*) AS BIGINT) AS n, coalesce(sum(valor), 0) AS amount
+  FROM clean_payments GROUP BY 1)""",
+)
+
+LATE_FILED_TRIPS_SQL = (
+    f"WITH {typed_cte(TRIPS, 'typed_trips')}\n"
+    """SELECT source_year, CAST(year(periodo_data_de_inicio) AS INT) AS start_year, CAST(count(*) AS BIGINT) AS trips,
+       sum(coalesce(valor_diarias, 0) + coalesce(valor_passagens, 0) + coalesce(valor_outros_gastos, 0)
+           - coalesce(valor_devolucao, 0)) AS total_spend
+FROM typed_trips
+WHERE periodo_data_de_inicio IS NOT NULL AND year(periodo_data_de_inicio) <> TRY_CAST(source_year AS INT)
+GROUP BY 1, 2"""
+)
+
+ORPHAN_LEGS_SQL = with_clean(
+    """SELECT identificador_do_processo_de_viagem AS trip_id, CAST(count(*) AS BIGINT) AS legs,
+       min(origem_data) AS first_depart, CAST(count(DISTINCT destino_cidade) AS BIGINT) AS destinations
+FROM clean_legs l
+WHERE NOT EXISTS (SELECT 1 FROM clean_trips t
+                  WHERE t.identificador_do_processo_de_viagem = l.identificador_do_processo_de_viagem)
+GROUP BY 1"""
+)
+
+# -- header checks ---------------------------------------------------------------------
+# DuckDB has no NFKD; removing accents and then every non-ASCII character states
+# the rule for the accented Latin letters the headers use.
+
+_HEADER_NAME = (
+    "lower(trim(regexp_replace(regexp_replace(strip_accents(header_text), '[^\\x00-\\x7F]', '', 'g'), "
+    "'[^0-9A-Za-z]+', '_', 'g'), '_'))"
+)
+
+NORMALIZE_HEADERS_SQL = f"""SELECT file_kind, file_year, column_position, header_text, column_name,
+       column_name <> '' AND count(*) OVER (PARTITION BY file_kind, file_year, column_name) = 1 AS is_valid
+FROM (SELECT *, {_HEADER_NAME} AS column_name FROM file_headers)"""
+
+HEADER_DRIFT_CHECK_SQL = f"""WITH files AS (
+  SELECT file_kind, file_year, list({_HEADER_NAME} ORDER BY column_position) AS cols
+  FROM file_headers GROUP BY 1, 2),
+ranked AS (
+  SELECT file_kind, cols, count(*) AS n, max(file_year) AS latest FROM files GROUP BY 1, 2),
+reference AS (
+  SELECT file_kind, arg_max(cols, n * 10000 + latest) AS ref FROM ranked GROUP BY 1)
+SELECT f.file_kind, f.file_year,
+       list_filter(r.ref, lambda x: NOT list_contains(f.cols, x)) AS missing_columns,
+       list_filter(f.cols, lambda x: NOT list_contains(r.ref, x)) AS extra_columns,
+       list_filter(f.cols, lambda x: list_contains(r.ref, x))
+         <> list_filter(r.ref, lambda x: list_contains(f.cols, x)) AS reordered
+FROM files f JOIN reference r ON f.file_kind = r.file_kind
+WHERE f.cols <> r.ref"""
