@@ -17,6 +17,7 @@ import unicodedata
 
 import pandas as pd
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 _NON_ALNUM = re.compile(r"[^0-9A-Za-z]+")
 
@@ -43,7 +44,7 @@ def check_header(names: list[str], raw: list[str], where: str) -> None:
         seen[n] = r
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def normalized_name(headers: pd.Series) -> pd.Series:
     """Vectorised :func:`normalize_header` over a column of header texts."""
     return headers.map(lambda h: None if h is None else normalize_header(h))
