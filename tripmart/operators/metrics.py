@@ -35,8 +35,30 @@ def avg_spend() -> Column:
     return F.avg("net_cost").alias("avg_spend")
 
 
-def _asc(*cols: str) -> list[Column]:
-    return [F.col(c).asc_nulls_last() for c in cols]
+# Order of each sorted metric, by short gold name: (column, direction) pairs.
+# Tables keep no order, so readers of a published metric sort with these.
+ORDER: dict[str, tuple[tuple[str, str], ...]] = {
+    "evolucao_anual": (("year", "asc_nulls_first"),),
+    "ranking_orgaos": (("total_spend", "desc_nulls_last"), ("agency", "asc_nulls_last")),
+    "custo_medio_por_viagem": (("avg_spend", "desc_nulls_last"), ("agency", "asc_nulls_last")),
+    "top_viajantes": (
+        ("total_spend", "desc_nulls_last"),
+        ("traveler_id", "asc_nulls_last"),
+        ("traveler_name", "asc_nulls_last"),
+    ),
+    "sazonalidade_mensal": (("month", "asc_nulls_first"),),
+    "meio_transporte": (("total_spend", "desc_nulls_last"), ("transport_mode", "asc_nulls_last")),
+    "duracao_media_por_orgao": (("avg_duration_days", "desc_nulls_last"), ("agency", "asc_nulls_last")),
+    "top_destinos": (("trips", "desc"), ("dest_city", "asc_nulls_last"), ("dest_state", "asc_nulls_last")),
+    "gasto_per_capita_orgao": (("spend_per_traveler", "desc_nulls_last"), ("agency", "asc_nulls_last")),
+    "outliers": (("z_score", "desc"), ("trip_id", "asc_nulls_last")),
+}
+
+
+def sort_metric(name: str, df: DataFrame) -> DataFrame:
+    """``df`` in the order of metric ``name`` (unchanged for unordered metrics)."""
+    cols = [getattr(F.col(c), how)() for c, how in ORDER.get(name, ())]
+    return df.orderBy(*cols) if cols else df
 
 
 def spend_by_agency_year(fact: DataFrame) -> DataFrame:
@@ -50,16 +72,14 @@ def yearly_trend(fact: DataFrame) -> DataFrame:
         fact.groupBy("year")
         .agg(total_spend(), trips())
         .withColumn("avg_spend", F.col("total_spend") / F.col("trips"))
-        .orderBy(F.col("year").asc_nulls_first())
+        .transform(lambda d: sort_metric("evolucao_anual", d))
     )
 
 
 def agency_ranking(fact: DataFrame) -> DataFrame:
     """All agencies by spend, highest first; no rank column."""
     return (
-        fact.groupBy("agency")
-        .agg(total_spend(), trips())
-        .orderBy(F.col("total_spend").desc_nulls_last(), *_asc("agency"))
+        fact.groupBy("agency").agg(total_spend(), trips()).transform(lambda d: sort_metric("ranking_orgaos", d))
     )
 
 
@@ -75,7 +95,7 @@ def avg_cost_with_total(fact: DataFrame, label: str = ALL_AGENCIES) -> DataFrame
     overall = per_agency.agg(F.try_divide(F.sum("s"), F.sum("n")).alias("avg_spend")).select(
         F.lit(label).alias("agency"), "avg_spend"
     )
-    return rows.unionByName(overall).orderBy(F.col("avg_spend").desc_nulls_last(), *_asc("agency"))
+    return sort_metric("custo_medio_por_viagem", rows.unionByName(overall))
 
 
 def top_travelers(fact: DataFrame, top_n: int = TOP_N) -> DataFrame:
@@ -83,7 +103,7 @@ def top_travelers(fact: DataFrame, top_n: int = TOP_N) -> DataFrame:
     return (
         fact.groupBy("traveler_id", "traveler_name")
         .agg(total_spend(), trips())
-        .orderBy(F.col("total_spend").desc_nulls_last(), *_asc("traveler_id", "traveler_name"))
+        .transform(lambda d: sort_metric("top_viajantes", d))
         .limit(top_n)
     )
 
@@ -95,7 +115,7 @@ def urgent_vs_regular(fact: DataFrame) -> DataFrame:
 
 def monthly_seasonality(fact: DataFrame) -> DataFrame:
     """Spend and trips per calendar month pooled over years, NULL month first."""
-    return fact.groupBy("month").agg(total_spend(), trips()).orderBy(F.col("month").asc_nulls_first())
+    return sort_metric("sazonalidade_mensal", fact.groupBy("month").agg(total_spend(), trips()))
 
 
 def spend_by_transport(fact: DataFrame) -> DataFrame:
@@ -103,7 +123,7 @@ def spend_by_transport(fact: DataFrame) -> DataFrame:
     return (
         fact.groupBy("transport_mode")
         .agg(total_spend(), trips(), avg_spend())
-        .orderBy(F.col("total_spend").desc_nulls_last(), *_asc("transport_mode"))
+        .transform(lambda d: sort_metric("meio_transporte", d))
     )
 
 
@@ -112,7 +132,7 @@ def avg_duration_by_agency(fact: DataFrame) -> DataFrame:
     return (
         fact.groupBy("agency")
         .agg(F.avg("duration_days").alias("avg_duration_days"), trips())
-        .orderBy(F.col("avg_duration_days").desc_nulls_last(), *_asc("agency"))
+        .transform(lambda d: sort_metric("duracao_media_por_orgao", d))
     )
 
 
@@ -121,7 +141,7 @@ def top_destinations(fact: DataFrame, top_n: int = TOP_N) -> DataFrame:
     return (
         fact.groupBy("dest_city", "dest_state")
         .agg(trips(), total_spend())
-        .orderBy(F.col("trips").desc(), *_asc("dest_city", "dest_state"))
+        .transform(lambda d: sort_metric("top_destinos", d))
         .limit(top_n)
     )
 
@@ -136,7 +156,7 @@ def spend_per_traveler(fact: DataFrame) -> DataFrame:
         fact.groupBy("agency")
         .agg(total_spend(), F.count_distinct("traveler_id").alias("travelers"))
         .withColumn("spend_per_traveler", F.try_divide("total_spend", "travelers"))
-        .orderBy(F.col("spend_per_traveler").desc_nulls_last(), *_asc("agency"))
+        .transform(lambda d: sort_metric("gasto_per_capita_orgao", d))
     )
 
 
@@ -171,7 +191,7 @@ def spend_outliers(fact: DataFrame, threshold: float = Z_THRESHOLD) -> DataFrame
     return (
         scored.where(F.abs("z_score") > F.lit(threshold))
         .select("trip_id", "agency", "traveler_name", "year", "net_cost", "z_score")
-        .orderBy(F.col("z_score").desc(), *_asc("trip_id"))
+        .transform(lambda d: sort_metric("outliers", d))
     )
 
 

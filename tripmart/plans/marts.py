@@ -5,6 +5,11 @@ table, so rerunning a job after a stop at any point rewrites every table it
 owns and leaves none partial or doubled.  The trip fact is written once and
 read back, so all twelve metrics read the same materialised rows instead of
 re-running the join for each of them.
+
+Gold tables carry a fingerprint of the source files they were built from.
+Single-metric and report queries reuse a published table while its sources
+are unchanged and rebuild it otherwise; the full publishing job always
+rebuilds everything.
 """
 
 from __future__ import annotations
@@ -12,21 +17,31 @@ from __future__ import annotations
 import logging
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.operators.cleanse import clean_table
 from tripmart.operators.fact import build_trip_fact
-from tripmart.operators.metrics import FACT_TABLE, METRICS, TOP_N, Z_THRESHOLD
+from tripmart.operators.metrics import FACT_TABLE, METRICS, TOP_N, Z_THRESHOLD, sort_metric
 from tripmart.schema import LEGS, TABLES, TRIPS, TableSpec
-from tripmart.sources.exports import read_raw
-from tripmart.sources.layers import Workspace, publish, read_published, read_table, write_table
+from tripmart.sources.exports import read_raw, table_path
+from tripmart.sources.layers import (
+    SOURCE_PROPERTY,
+    Workspace,
+    publish,
+    read_published,
+    read_table,
+    set_table_property,
+    source_fingerprint,
+    table_property,
+    write_table,
+)
 
 log = logging.getLogger(__name__)
 
-# Concurrent metric writes: each is a scan of the fact plus a small aggregate,
-# so overlapping them keeps the executors busy between short stages.
-PUBLISH_THREADS = 4
+# Concurrent table writes: each is a scan plus a small aggregate or a
+# deduplication, so overlapping them keeps the executors busy between stages.
+WRITE_THREADS = 4
 
 AUDIT_SCHEMA = "table_name string, rows bigint"
 DEDUP_SCHEMA = "table_name string, rows_before bigint, rows_after bigint, removed bigint"
@@ -42,24 +57,22 @@ def fact_frame(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_trip_fact(clean_frame(spark, source_dir, TRIPS), clean_frame(spark, source_dir, LEGS))
 
 
-def clean_tables(
-    spark: SparkSession, ws: Workspace, raw: dict[str, DataFrame]
-) -> DataFrame:
-    """Write the clean table of every raw table given; report rows before and after.
+def _write_clean(spark: SparkSession, ws: Workspace, name: str, raw: DataFrame) -> tuple[str, int, int, int]:
+    """Write one clean table, counting rows on both sides of the deduplication
+    inside the write job itself (no extra pass over either table)."""
+    before, after = Observation(f"raw_{name}"), Observation(f"clean_{name}")
+    counted = raw.observe(before, F.count(F.lit(1)).alias("rows"))
+    cleaned = clean_table(counted, TABLES[name]).observe(after, F.count(F.lit(1)).alias("rows"))
+    write_table(cleaned, ws.path("clean", name), ws.fmt)
+    n_before, n_after = before.get["rows"], after.get["rows"]
+    log.info("clean %s: %d -> %d rows", name, n_before, n_after)
+    return name, n_before, n_after, n_before - n_after
 
-    The raw count is taken on the raw table and the clean count on the written
-    table, so each audit figure is one cheap action and the deduplication
-    shuffle runs once, in the write.
-    """
-    rows = []
-    for name, df in raw.items():
-        spec = TABLES[name]
-        before = df.count()
-        path = ws.path("clean", name)
-        write_table(clean_table(df, spec), path, ws.fmt)
-        after = read_table(spark, path, ws.fmt).count()
-        log.info("clean %s: %d -> %d rows", name, before, after)
-        rows.append((name, before, after, before - after))
+
+def clean_tables(spark: SparkSession, ws: Workspace, raw: dict[str, DataFrame]) -> DataFrame:
+    """Write the clean table of every raw table given; rows before and after each."""
+    with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
+        rows = list(pool.map(lambda item: _write_clean(spark, ws, *item), raw.items()))
     return spark.createDataFrame(rows, DEDUP_SCHEMA)
 
 
@@ -74,13 +87,22 @@ def publish_fact(spark: SparkSession, ws: Workspace, clean_trips: DataFrame, cle
 
 def metric_frames(fact: DataFrame, top_n: int = TOP_N, threshold: float = Z_THRESHOLD) -> dict[str, DataFrame]:
     """The twelve metrics over one fact, keyed by short gold name."""
-    frames = {name: fn(fact) for name, fn in METRICS.items() if name not in ("top_viajantes", "top_destinos", "outliers")}
+    frames = {
+        name: fn(fact) for name, fn in METRICS.items() if name not in ("top_viajantes", "top_destinos", "outliers")
+    }
     frames["top_viajantes"] = METRICS["top_viajantes"](fact, top_n)
     frames["top_destinos"] = METRICS["top_destinos"](fact, top_n)
     frames["outliers"] = METRICS["outliers"](fact, threshold)
     return {name: frames[name] for name in METRICS}
 
 
+def publish_metrics(spark: SparkSession, ws: Workspace, frames: dict[str, DataFrame]) -> dict[str, int]:
+    """Publish metric frames concurrently; row count per short name."""
+    with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
+        futures = {name: pool.submit(publish, spark, ws, name, df) for name, df in frames.items()}
+        return {name: fut.result() for name, fut in futures.items()}
+
+
 def publish_marts(
     spark: SparkSession,
     ws: Workspace,
@@ -92,44 +114,56 @@ def publish_marts(
     """Publish the fact and the twelve metrics; one audit row per table written."""
     counts = {FACT_TABLE: publish_fact(spark, ws, clean_trips, clean_legs)}
     fact = read_published(spark, ws, FACT_TABLE)
-    frames = metric_frames(fact, top_n, threshold)
-    with ThreadPoolExecutor(max_workers=PUBLISH_THREADS) as pool:
-        futures = {name: pool.submit(publish, spark, ws, name, df) for name, df in frames.items()}
-        for name, fut in futures.items():
-            counts[name] = fut.result()
+    counts.update(publish_metrics(spark, ws, metric_frames(fact, top_n, threshold)))
     rows = [(f"gold_{name}", n) for name, n in counts.items()]
     return spark.createDataFrame(rows, AUDIT_SCHEMA)
 
 
-def publish_metric(spark: SparkSession, ws: Workspace, source_dir: str, name: str) -> DataFrame:
-    """Materialise the fact of ``source_dir``, publish metric ``name`` and return it.
+# -- reuse of published tables while their sources are unchanged ----------------------
 
-    The returned frame is the metric over the published fact, in the
-    metric's own order.
-    """
-    publish_fact(spark, ws, clean_frame(spark, source_dir, TRIPS), clean_frame(spark, source_dir, LEGS))
-    fact = read_published(spark, ws, FACT_TABLE)
-    frame = metric_frames(fact)[name]
-    publish(spark, ws, name, frame)
-    return frame
 
+def fact_sources(source_dir: str) -> list[str]:
+    return [table_path(source_dir, TRIPS.name), table_path(source_dir, LEGS.name)]
 
-def published_counts(spark: SparkSession, ws: Workspace, names: list[str]) -> DataFrame:
-    """Row count of each named gold table, read from the catalog."""
-    rows = [(f"gold_{n}", read_published(spark, ws, n).count()) for n in names]
-    return spark.createDataFrame(rows, AUDIT_SCHEMA)
+
+def _is_current(spark: SparkSession, ws: Workspace, name: str, fingerprint: str) -> bool:
+    return table_property(spark, ws.gold_name(name), SOURCE_PROPERTY) == fingerprint
+
+
+def ensure_fact(spark: SparkSession, ws: Workspace, source_dir: str) -> DataFrame:
+    """The published fact of ``source_dir``, rebuilt only if its sources changed."""
+    fingerprint = source_fingerprint(spark, fact_sources(source_dir))
+    if not _is_current(spark, ws, FACT_TABLE, fingerprint):
+        publish_fact(spark, ws, clean_frame(spark, source_dir, TRIPS), clean_frame(spark, source_dir, LEGS))
+        set_table_property(spark, ws.gold_name(FACT_TABLE), SOURCE_PROPERTY, fingerprint)
+    return read_published(spark, ws, FACT_TABLE)
+
+
+def ensure_metric(spark: SparkSession, ws: Workspace, source_dir: str, name: str) -> DataFrame:
+    """Published metric ``name`` of ``source_dir``, in the metric's order.
+
+    The metric is recomputed from the published fact, and the fact rebuilt,
+    only when the source files changed since they were published.
+    """
+    if name not in METRICS:
+        raise KeyError(f"unknown metric table {name!r}")
+    fingerprint = source_fingerprint(spark, fact_sources(source_dir))
+    if not _is_current(spark, ws, name, fingerprint):
+        fact = ensure_fact(spark, ws, source_dir)
+        publish(spark, ws, name, metric_frames(fact)[name])
+        set_table_property(spark, ws.gold_name(name), SOURCE_PROPERTY, fingerprint)
+    return sort_metric(name, read_published(spark, ws, name))
 
 
 def export_marts(spark: SparkSession, ws: Workspace, out_dir: str) -> DataFrame:
     """Write each of the twelve published metric tables (not the fact) as a
     Parquet folder named after it; report rows read back from each folder."""
-    rows = []
-    for name in METRICS:
+
+    def export(name: str) -> tuple[str, int]:
         path = f"{out_dir.rstrip('/')}/{name}"
         write_table(read_published(spark, ws, name), path, "parquet")
-        rows.append((name, spark.read.parquet(path).count()))
-    return spark.createDataFrame(rows, AUDIT_SCHEMA)
+        return name, spark.read.parquet(path).count()
 
-
-def count_rows(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("rows"))
+    with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
+        rows = list(pool.map(export, METRICS))
+    return spark.createDataFrame(rows, AUDIT_SCHEMA)

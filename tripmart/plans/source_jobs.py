@@ -13,20 +13,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.operators import analyses, header_checks, reports
-from tripmart.operators.metrics import FACT_TABLE
+from tripmart.operators.metrics import FACT_TABLE, METRICS
 from tripmart.plans.marts import (
     clean_frame,
     clean_tables,
+    ensure_fact,
+    ensure_metric,
     export_marts,
     fact_frame,
+    fact_sources,
     publish_fact,
     publish_marts as publish_all,
-    publish_metric,
     read_clean,
 )
 from tripmart.schema import LEGS, PAYMENTS, TABLES, TICKETS, TRIPS, TableSpec
 from tripmart.sources.exports import read_raw, read_source_table
-from tripmart.sources.layers import read_published, workspace_for
+from tripmart.sources.layers import (
+    SOURCE_PROPERTY,
+    Workspace,
+    read_published,
+    set_table_property,
+    source_fingerprint,
+    workspace_for,
+)
 
 
 # -- clean layer -----------------------------------------------------------
@@ -67,16 +76,24 @@ def clean_all(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- gold layer ------------------------------------------------------------
 
 
+def _stamp(spark: SparkSession, ws: Workspace, source_dir: str, names: list[str]) -> None:
+    """Record the source fingerprint on freshly published gold tables."""
+    fingerprint = source_fingerprint(spark, fact_sources(source_dir))
+    for name in names:
+        set_table_property(spark, ws.gold_name(name), SOURCE_PROPERTY, fingerprint)
+
+
 def trip_fact(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Publish the trip fact and return it as read from the catalog."""
+    """Build and publish the trip fact; return it as read from the catalog."""
     ws = workspace_for(spark, source_dir)
     publish_fact(spark, ws, clean_frame(spark, source_dir, TRIPS), clean_frame(spark, source_dir, LEGS))
+    _stamp(spark, ws, source_dir, [FACT_TABLE])
     return read_published(spark, ws, FACT_TABLE)
 
 
 def _metric(name: str):
     def run(spark: SparkSession, source_dir: str) -> DataFrame:
-        return publish_metric(spark, workspace_for(spark, source_dir), source_dir, name)
+        return ensure_metric(spark, workspace_for(spark, source_dir), source_dir, name)
 
     return run
 
@@ -108,22 +125,26 @@ spend_outliers.__doc__ = "Publish and return trips beyond three deviations of th
 
 
 def publish_marts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Publish the fact and twelve metrics; one row per table with its row count."""
+    """Build and publish the fact and twelve metrics; one row per table with its row count."""
     ws = workspace_for(spark, source_dir)
-    return publish_all(spark, ws, clean_frame(spark, source_dir, TRIPS), clean_frame(spark, source_dir, LEGS))
+    audit = publish_all(spark, ws, clean_frame(spark, source_dir, TRIPS), clean_frame(spark, source_dir, LEGS))
+    _stamp(spark, ws, source_dir, [FACT_TABLE, *METRICS])
+    return audit
 
 
 def mart_export(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Publish the marts, then export the twelve metric tables as Parquet folders."""
+    """Export the twelve published metric tables as Parquet folders, publishing
+    any that are missing or older than their sources first."""
     ws = workspace_for(spark, source_dir)
-    publish_all(spark, ws, clean_frame(spark, source_dir, TRIPS), clean_frame(spark, source_dir, LEGS))
+    for name in METRICS:
+        ensure_metric(spark, ws, source_dir, name)
     return export_marts(spark, ws, ws.path("export", "marts"))
 
 
 def catalog_scan(spark: SparkSession, source_dir: str, name: str = "ranking_orgaos") -> DataFrame:
     """Read published gold table ``gold_<name>`` back by its short name."""
     ws = workspace_for(spark, source_dir)
-    publish_metric(spark, ws, source_dir, name)
+    ensure_metric(spark, ws, source_dir, name)
     return read_published(spark, ws, name)
 
 
@@ -131,9 +152,7 @@ def catalog_scan(spark: SparkSession, source_dir: str, name: str = "ranking_orga
 
 
 def _published(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    ws = workspace_for(spark, source_dir)
-    publish_metric(spark, ws, source_dir, name)
-    return read_published(spark, ws, name)
+    return ensure_metric(spark, workspace_for(spark, source_dir), source_dir, name)
 
 
 def overview_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -186,9 +205,7 @@ def _fact(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _materialised_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """The published fact, for analyses that run more than one action over it."""
-    ws = workspace_for(spark, source_dir)
-    publish_fact(spark, ws, clean_frame(spark, source_dir, TRIPS), clean_frame(spark, source_dir, LEGS))
-    return read_published(spark, ws, FACT_TABLE)
+    return ensure_fact(spark, workspace_for(spark, source_dir), source_dir)
 
 
 def payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:

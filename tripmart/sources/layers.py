@@ -15,6 +15,7 @@ import tempfile
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
@@ -104,3 +105,37 @@ def publish(spark: SparkSession, ws: Workspace, name: str, df: DataFrame) -> int
 def read_published(spark: SparkSession, ws: Workspace, name: str) -> DataFrame:
     """A published gold table by short name; an unknown name is an error."""
     return spark.table(ws.gold_name(name))
+
+
+# Table property holding the fingerprint of the source files a gold table
+# was built from.
+SOURCE_PROPERTY = "tripmart.source_fingerprint"
+# Part of every fingerprint: bump it when a change to the code changes what
+# published tables contain, so tables built by older code are rebuilt.
+FINGERPRINT_VERSION = "1"
+
+
+def source_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """Fingerprint of the files under ``paths``: their names, sizes and
+    modification times, combined by a distributed aggregate over the file
+    listing (file contents are not read and no listing reaches the driver)."""
+    listing = spark.read.format("binaryFile").load(paths).select("path", "length", "modificationTime")
+    row = listing.agg(
+        F.count(F.lit(1)).alias("files"),
+        F.sum(F.xxhash64("path", "length", "modificationTime") % F.lit(1 << 40)).alias("digest"),
+    ).first()
+    return f"{FINGERPRINT_VERSION}:{row.files}:{row.digest}"
+
+
+def table_property(spark: SparkSession, table: str, key: str) -> str | None:
+    """A table property, or None when the table or the property is missing."""
+    if not spark.catalog.tableExists(table):
+        return None
+    for row in spark.sql(f"SHOW TBLPROPERTIES {table}").collect():
+        if row.key == key:
+            return row.value
+    return None
+
+
+def set_table_property(spark: SparkSession, table: str, key: str, value: str) -> None:
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{key}' = '{value}')")
