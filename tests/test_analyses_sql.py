@@ -43,6 +43,8 @@ CASES = [
     ("duplicate_payment_report", sql.DUPLICATE_PAYMENT_REPORT_SQL, False),
     ("late_filed_trips", sql.LATE_FILED_TRIPS_SQL, False),
     ("orphan_legs", sql.ORPHAN_LEGS_SQL, False),
+    ("agency_name_variants", sql.AGENCY_NAME_VARIANTS_SQL, False),
+    ("shared_traveler_ids", sql.SHARED_TRAVELER_IDS_SQL, False),
 ]
 
 

@@ -515,3 +515,48 @@ def conflicting_trip_versions(clean_trips: DataFrame, raw_trips: DataFrame) -> D
         per_id.select("trip_id", "versions", F.array_sort(changed).alias("changed_columns"))
         .join(years, on="trip_id", how="left")
     )
+
+
+# -- identity audits -------------------------------------------------------------------
+
+
+def agency_key(c: Column | str) -> Column:
+    """Agency name folded for comparison: upper case, white-space runs to one space, trimmed."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.upper(F.trim(F.regexp_replace(col, r"\s+", " ")))
+
+
+def agency_name_variants(fact: DataFrame) -> DataFrame:
+    """Spellings of one agency that differ only in case or white space.
+
+    One row per spelling of every folded name that has two or more
+    spellings, with the spelling's trips and spend.  Trips are first
+    aggregated per spelling, so the comparison runs over the few distinct
+    names, not over trips.
+    """
+    spellings = (
+        fact.where(F.col("agency").isNotNull())
+        .groupBy("agency")
+        .agg(_count().alias("trips"), F.sum("net_cost").alias("total_spend"))
+        .withColumn("agency_key", agency_key("agency"))
+    )
+    keys = spellings.groupBy("agency_key").agg(_count().alias("spellings")).where(F.col("spellings") >= 2)
+    return spellings.join(keys, on="agency_key", how="inner").select(
+        "agency_key", F.col("agency").alias("spelling"), "trips", "total_spend", "spellings"
+    )
+
+
+def shared_traveler_ids(fact: DataFrame) -> DataFrame:
+    """Masked traveler ids that appear with two or more distinct names.
+
+    One row per (id, name) of such ids, with that name's trips and the id's
+    number of names.  Names per id are counted by a partial aggregate, so an
+    id shared by very many people never gathers its names in one task.
+    """
+    pairs = (
+        fact.where(F.col("traveler_id").isNotNull())
+        .groupBy("traveler_id", "traveler_name")
+        .agg(_count().alias("trips"))
+    )
+    ids = pairs.groupBy("traveler_id").agg(_count().alias("names")).where(F.col("names") >= 2)
+    return pairs.join(ids, on="traveler_id", how="inner").select("traveler_id", "traveler_name", "trips", "names")

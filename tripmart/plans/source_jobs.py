@@ -325,3 +325,13 @@ def normalize_headers(spark: SparkSession, source_dir: str) -> DataFrame:
 def header_drift_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Yearly files whose column list differs from their kind's usual list."""
     return header_checks.header_drift_check(read_source_table(spark, source_dir, "file_headers"))
+
+
+def agency_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Agency spellings that differ only in case or white space."""
+    return analyses.agency_name_variants(_fact(spark, source_dir))
+
+
+def shared_traveler_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Masked traveler ids used with two or more names."""
+    return analyses.shared_traveler_ids(_fact(spark, source_dir))

@@ -489,3 +489,24 @@ SELECT f.file_kind, f.file_year,
          <> list_filter(r.ref, lambda x: list_contains(f.cols, x)) AS reordered
 FROM files f JOIN reference r ON f.file_kind = r.file_kind
 WHERE f.cols <> r.ref"""
+
+AGENCY_NAME_VARIANTS_SQL = with_fact(
+    """SELECT s.agency_key, s.agency AS spelling, s.trips, s.total_spend, k.spellings
+FROM spellings s JOIN (
+  SELECT agency_key, CAST(count(*) AS BIGINT) AS spellings FROM spellings GROUP BY 1 HAVING count(*) >= 2) k
+  ON s.agency_key = k.agency_key""",
+    """spellings AS (
+  SELECT agency, CAST(count(*) AS BIGINT) AS trips, sum(net_cost) AS total_spend,
+         upper(trim(regexp_replace(agency, '\\s+', ' ', 'g'))) AS agency_key
+  FROM fact WHERE agency IS NOT NULL GROUP BY agency)""",
+)
+
+SHARED_TRAVELER_IDS_SQL = with_fact(
+    """SELECT p.traveler_id, p.traveler_name, p.trips, i.names
+FROM pairs p JOIN (
+  SELECT traveler_id, CAST(count(*) AS BIGINT) AS names FROM pairs GROUP BY 1 HAVING count(*) >= 2) i
+  ON p.traveler_id = i.traveler_id""",
+    """pairs AS (
+  SELECT traveler_id, traveler_name, CAST(count(*) AS BIGINT) AS trips
+  FROM fact WHERE traveler_id IS NOT NULL GROUP BY 1, 2)""",
+)
