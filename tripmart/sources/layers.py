@@ -14,7 +14,7 @@ import logging
 import tempfile
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
@@ -87,17 +87,20 @@ def publish(spark: SparkSession, ws: Workspace, name: str, df: DataFrame) -> int
     """Replace catalog table ``gold_<name>`` with ``df`` and return its row count.
 
     The table's files live under the workspace, so the catalog entry can be
-    recreated from them; the count is read back from the written table.
+    recreated from them.  The count is observed on the rows the write job
+    stores, so it costs no second pass.
     """
     ensure_database(spark, ws)
     table = ws.gold_name(name)
+    written = Observation(f"published_{name}")
     (
-        df.write.format(ws.fmt)
+        df.observe(written, F.count(F.lit(1)).alias("rows"))
+        .write.format(ws.fmt)
         .mode("overwrite")
         .option("path", ws.path("gold", name))
         .saveAsTable(table)
     )
-    rows = spark.table(table).count()
+    rows = written.get["rows"]
     log.info("published %s: %d rows", table, rows)
     return rows
 
