@@ -45,6 +45,14 @@ CASES = [
     ("orphan_legs", sql.ORPHAN_LEGS_SQL, False),
     ("agency_name_variants", sql.AGENCY_NAME_VARIANTS_SQL, False),
     ("shared_traveler_ids", sql.SHARED_TRAVELER_IDS_SQL, False),
+    ("type_dates", sql.TYPE_DATES_SQL, False),
+    ("type_times", sql.TYPE_TIMES_SQL, False),
+    ("type_amounts", sql.TYPE_AMOUNTS_SQL, False),
+    ("type_flags", sql.TYPE_FLAGS_SQL, False),
+    ("net_trip_cost", sql.NET_TRIP_COST_SQL, False),
+    ("trip_calendar", sql.TRIP_CALENDAR_SQL, False),
+    ("first_leg", sql.FIRST_LEG_SQL, False),
+    ("leg_allowances", sql.LEG_ALLOWANCES_SQL, False),
 ]
 
 

@@ -11,7 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.functions.parsing import is_present, net_cost, parse_amount, parse_date, year_of_file
+from tripmart.functions.parsing import (
+    is_present,
+    net_cost,
+    parse_amount,
+    parse_date,
+    parse_flag,
+    parse_time,
+    year_of_file,
+)
 from tripmart.operators.bounded import join_small
 from tripmart.operators.cleanse import business_columns, type_table
 from tripmart.operators.range_join import interval_point_join
@@ -560,3 +568,36 @@ def shared_traveler_ids(fact: DataFrame) -> DataFrame:
     )
     ids = pairs.groupBy("traveler_id").agg(_count().alias("names")).where(F.col("names") >= 2)
     return pairs.join(ids, on="traveler_id", how="inner").select("traveler_id", "traveler_name", "trips", "names")
+
+
+# -- typing dictionaries ------------------------------------------------------------------
+
+
+def typing_dictionary(raw_tables: dict[str, DataFrame], specs: list[TableSpec], kind: str) -> DataFrame:
+    """What every distinct raw value of one kind of typed column became.
+
+    ``kind`` is ``dates``, ``times``, ``amounts`` or ``flags``.  One row per
+    (table, column, raw value) over all raw rows, repeats included, with the
+    typed value (NULL when the value fails) and the number of rows carrying
+    it.  The typed value is a function of the raw one, so grouping on both
+    is exact, and a frequent raw value is combined before the shuffle.
+    """
+    parsers = {"dates": parse_date, "times": parse_time, "amounts": parse_amount, "flags": parse_flag}
+    parse = parsers[kind]
+    parts = []
+    for spec in specs:
+        raw = raw_tables[spec.name]
+        for c in getattr(spec, kind):
+            if c in raw.columns:
+                parts.append(
+                    raw.select(
+                        F.lit(spec.name).alias("table_name"),
+                        F.lit(c).alias("column_name"),
+                        F.col(c).alias("raw_value"),
+                        parse(c).alias("typed_value"),
+                    )
+                )
+    stacked = parts[0]
+    for p in parts[1:]:
+        stacked = stacked.unionByName(p)
+    return stacked.groupBy("table_name", "column_name", "raw_value", "typed_value").agg(_count().alias("rows"))

@@ -13,7 +13,7 @@ handling splits a trip id that carries many rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.parsing import net_cost
@@ -61,27 +61,36 @@ FACT_COLUMNS = (
 )
 
 
-def leg_summary(clean_legs: DataFrame) -> DataFrame:
-    """One row per non-NULL trip id: first leg's destination and mode, allowance total.
+def first_leg_choice() -> Column:
+    """Aggregate picking a trip's first leg as a struct.
 
-    The first leg is the one whose ``sequencia_trecho`` sorts lowest as text
-    (``'10'`` before ``'2'``), NULL numbers first; ties go to the smallest
-    (city, state, mode), NULLs first.
+    The leg whose ``sequencia_trecho`` sorts lowest as text wins (``'10'``
+    before ``'2'``), NULL numbers first; ties go to the smallest (city,
+    state, mode), NULLs first.  The leading ``has_seq`` field encodes the
+    NULL order, so a plain ``min`` does the choosing.
     """
     seq = F.col("sequencia_trecho")
-    first = F.min(
+    return F.min(
         F.struct(
             seq.isNotNull().alias("has_seq"),
-            seq.alias("seq"),
+            seq.alias("leg_seq"),
             F.col("destino_cidade").alias("dest_city"),
             F.col("destino_uf").alias("dest_state"),
             F.col("meio_de_transporte").alias("transport_mode"),
         )
     )
+
+
+def _by_trip(clean_legs: DataFrame):
+    """Clean legs with a trip id, grouped by it (a NULL id matches no trip)."""
+    return clean_legs.where(F.col(TRIP_ID).isNotNull()).groupBy(F.col(TRIP_ID).alias("trip_id"))
+
+
+def leg_summary(clean_legs: DataFrame) -> DataFrame:
+    """One row per non-NULL trip id: first leg's destination and mode, allowance total."""
     return (
-        clean_legs.where(F.col(TRIP_ID).isNotNull())
-        .groupBy(F.col(TRIP_ID).alias("trip_id"))
-        .agg(first.alias("first_leg"), F.sum("numero_diarias").alias("total_allowance_days"))
+        _by_trip(clean_legs)
+        .agg(first_leg_choice().alias("first_leg"), F.sum("numero_diarias").alias("total_allowance_days"))
         .select(
             "trip_id",
             F.col("first_leg.dest_city").alias("dest_city"),
@@ -113,3 +122,17 @@ def build_trip_fact(clean_trips: DataFrame, clean_legs: DataFrame) -> DataFrame:
     """
     trips = trip_measures(clean_trips)
     return trips.join(leg_summary(clean_legs), on="trip_id", how="left").select(*FACT_COLUMNS)
+
+
+def first_legs(clean_legs: DataFrame) -> DataFrame:
+    """Each trip's first leg: trip id, leg number, destination and mode."""
+    return (
+        _by_trip(clean_legs)
+        .agg(first_leg_choice().alias("f"))
+        .select("trip_id", "f.leg_seq", "f.dest_city", "f.dest_state", "f.transport_mode")
+    )
+
+
+def leg_allowances(clean_legs: DataFrame) -> DataFrame:
+    """Allowance days summed over each trip's legs (NULL when all are NULL)."""
+    return _by_trip(clean_legs).agg(F.sum("numero_diarias").alias("total_allowance_days"))

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.operators import analyses, header_checks, reports
+from tripmart.operators import fact as fact_ops
 from tripmart.operators.metrics import FACT_TABLE, METRICS
 from tripmart.plans.marts import (
     clean_frame,
@@ -335,3 +336,51 @@ def agency_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
 def shared_traveler_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     """Masked traveler ids used with two or more names."""
     return analyses.shared_traveler_ids(_fact(spark, source_dir))
+
+
+# -- building blocks as queries over whole tables --------------------------------------
+
+
+def add_lineage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw trip rows with their lineage: file path, year of the file, load time."""
+    return read_raw(spark, source_dir, TRIPS.name)
+
+
+def _typing(kind: str):
+    def run(spark: SparkSession, source_dir: str) -> DataFrame:
+        raw = {name: read_raw(spark, source_dir, name) for name in TABLES}
+        return analyses.typing_dictionary(raw, list(TABLES.values()), kind)
+
+    return run
+
+
+type_dates = _typing("dates")
+type_dates.__doc__ = "Every distinct raw date of the four tables and the date it became."
+type_times = _typing("times")
+type_times.__doc__ = "Every distinct raw time of the four tables and the time it became."
+type_amounts = _typing("amounts")
+type_amounts.__doc__ = "Every distinct raw amount of the four tables and the number it became."
+type_flags = _typing("flags")
+type_flags.__doc__ = "Every distinct raw flag of the four tables and the boolean it became."
+
+
+def net_trip_cost(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Net cost of every clean trip row with the four amounts it is made of."""
+    return _fact(spark, source_dir).select(
+        "trip_id", "per_diem_amount", "ticket_amount", "other_amount", "refund_amount", "net_cost"
+    )
+
+
+def trip_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Year, month and duration of every clean trip row."""
+    return _fact(spark, source_dir).select("trip_id", "start_date", "end_date", "year", "month", "duration_days")
+
+
+def first_leg(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each trip's first leg among the clean legs."""
+    return fact_ops.first_legs(clean_frame(spark, source_dir, LEGS))
+
+
+def leg_allowances(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Allowance days per trip over the clean legs."""
+    return fact_ops.leg_allowances(clean_frame(spark, source_dir, LEGS))

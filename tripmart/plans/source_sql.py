@@ -510,3 +510,130 @@ FROM pairs p JOIN (
   SELECT traveler_id, traveler_name, CAST(count(*) AS BIGINT) AS trips
   FROM fact WHERE traveler_id IS NOT NULL GROUP BY 1, 2)""",
 )
+
+# -- building blocks ------------------------------------------------------------------------
+
+
+def _typing_dictionary_sql(kind: str) -> str:
+    parsers = {"dates": _date, "times": _time, "amounts": _amount, "flags": _flag}
+    parts = []
+    for spec in (TRIPS, LEGS, PAYMENTS, TICKETS):
+        for c in getattr(spec, kind):
+            parts.append(
+                f"SELECT '{spec.name}' AS table_name, '{c}' AS column_name, {c} AS raw_value, "
+                f"{parsers[kind](c)} AS typed_value FROM {spec.name}"
+            )
+    union = "\nUNION ALL\n".join(parts)
+    return (
+        "SELECT table_name, column_name, raw_value, typed_value, CAST(count(*) AS BIGINT) AS rows FROM (\n"
+        f"{union}) GROUP BY ALL"
+    )
+
+
+TYPE_DATES_SQL = _typing_dictionary_sql("dates")
+TYPE_TIMES_SQL = _typing_dictionary_sql("times")
+TYPE_AMOUNTS_SQL = _typing_dictionary_sql("amounts")
+TYPE_FLAGS_SQL = _typing_dictionary_sql("flags")
+
+NET_TRIP_COST_SQL = with_fact(
+    "SELECT trip_id, per_diem_amount, ticket_amount, other_amount, refund_amount, net_cost FROM fact"
+)
+
+TRIP_CALENDAR_SQL = with_fact("SELECT trip_id, start_date, end_date, year, month, duration_days FROM fact")
+
+FIRST_LEG_SQL = with_clean(
+    """SELECT trip_id, leg_seq, dest_city, dest_state, transport_mode FROM (
+  SELECT identificador_do_processo_de_viagem AS trip_id, sequencia_trecho AS leg_seq, destino_cidade AS dest_city,
+         destino_uf AS dest_state, meio_de_transporte AS transport_mode,
+         row_number() OVER (
+           PARTITION BY identificador_do_processo_de_viagem
+           ORDER BY sequencia_trecho IS NOT NULL, sequencia_trecho,
+                    destino_cidade NULLS FIRST, destino_uf NULLS FIRST, meio_de_transporte NULLS FIRST) AS rn
+  FROM clean_legs WHERE identificador_do_processo_de_viagem IS NOT NULL)
+WHERE rn = 1"""
+)
+
+LEG_ALLOWANCES_SQL = with_clean(
+    """SELECT identificador_do_processo_de_viagem AS trip_id, sum(numero_diarias) AS total_allowance_days
+FROM clean_legs WHERE identificador_do_processo_de_viagem IS NOT NULL GROUP BY 1"""
+)
+
+# -- job audits and stream results ------------------------------------------------------------
+
+_GOLD_STATEMENTS = {
+    "fato_viagem": TRIP_FACT_SQL,
+    "gasto_por_orgao_ano": SPEND_BY_AGENCY_YEAR_SQL,
+    "evolucao_anual": YEARLY_TREND_SQL,
+    "ranking_orgaos": AGENCY_RANKING_SQL,
+    "custo_medio_por_viagem": AVG_COST_WITH_TOTAL_SQL,
+    "top_viajantes": TOP_TRAVELERS_SQL,
+    "urgente_vs_normal": URGENT_VS_REGULAR_SQL,
+    "sazonalidade_mensal": MONTHLY_SEASONALITY_SQL,
+    "meio_transporte": SPEND_BY_TRANSPORT_SQL,
+    "duracao_media_por_orgao": AVG_DURATION_BY_AGENCY_SQL,
+    "top_destinos": TOP_DESTINATIONS_SQL,
+    "gasto_per_capita_orgao": SPEND_PER_TRAVELER_SQL,
+    "outliers": SPEND_OUTLIERS_SQL,
+}
+
+
+def _counts(statements: dict[str, str], prefix: str) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{prefix}{name}' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM ({stmt})"
+        for name, stmt in statements.items()
+    )
+
+
+PUBLISH_MARTS_SQL = _counts(_GOLD_STATEMENTS, "gold_")
+MART_EXPORT_SQL = _counts({k: v for k, v in _GOLD_STATEMENTS.items() if k != "fato_viagem"}, "")
+
+_SOURCE_YEAR = "regexp_extract(source_path, '/(\\d{4})_[^/]+$', 1)"
+_SPECS = (TRIPS, LEGS, PAYMENTS, TICKETS)
+
+CLEAN_ALL_SQL = "SELECT table_name, rows_before, rows_after, rows_before - rows_after AS removed FROM (\n" + "\nUNION ALL\n".join(
+    f"SELECT '{s.name}' AS table_name,\n"
+    f"       (SELECT CAST(count(*) AS BIGINT) FROM {s.name}) AS rows_before,\n"
+    f"       (SELECT CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT {typed_select(s)} FROM {s.name})) AS rows_after"
+    for s in _SPECS
+) + ")"
+
+INGEST_ALL_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{s.name}' AS table_name, CAST(count(*) AS BIGINT) AS rows,\n"
+    f"       list_sort(list(DISTINCT {_SOURCE_YEAR})) AS years FROM {s.name}"
+    for s in _SPECS
+)
+
+STREAM_INGEST_FILES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{s.name}' AS table_name, {_SOURCE_YEAR} AS source_year, CAST(count(*) AS BIGINT) AS rows\n"
+    f"FROM {s.name} GROUP BY 2"
+    for s in _SPECS
+)
+
+REFRESH_ALL_LAYERS_SQL = (
+    "\nUNION ALL\n".join(
+        f"SELECT 'raw' AS layer, '{s.name}' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM {s.name}\n"
+        f"UNION ALL\nSELECT 'clean', '{s.name}', CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT {typed_select(s)} FROM {s.name})"
+        for s in _SPECS
+    )
+    + "\nUNION ALL\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT 'gold', 'gold_{name}', CAST(count(*) AS BIGINT) FROM ({stmt})" for name, stmt in _GOLD_STATEMENTS.items()
+    )
+)
+
+STREAM_PAYMENT_DEDUP_SQL = with_clean(
+    """SELECT identificador_do_processo_de_viagem AS trip_id, numero_da_proposta_pcdp AS proposal_number,
+       codigo_do_orgao_superior AS agency_code, nome_do_orgao_superior AS agency,
+       codigo_do_orgao_pagador AS payer_code, nome_do_orgao_pagador AS payer_agency,
+       codigo_da_unidade_gestora_pagadora AS payer_unit_code, nome_da_unidade_gestora_pagadora AS payer_unit,
+       tipo_de_pagamento AS payment_type, valor AS amount
+FROM clean_payments"""
+)
+
+STREAM_AGENCY_YEAR_SPEND_SQL = SPEND_BY_AGENCY_YEAR_SQL
+
+STREAM_TICKET_DAILY_SPEND_SQL = with_clean(
+    """SELECT data_da_emissao_compra AS issue_date, CAST(count(*) AS BIGINT) AS tickets,
+       sum(valor_da_passagem) AS total_fare, sum(taxa_de_servico) AS total_fee
+FROM clean_tickets GROUP BY 1"""
+)
