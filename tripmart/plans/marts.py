@@ -17,6 +17,7 @@ from __future__ import annotations
 import logging
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,6 +81,48 @@ def read_clean(spark: SparkSession, ws: Workspace, spec: TableSpec) -> DataFrame
     return read_table(spark, ws.path("clean", spec.name), ws.fmt)
 
 
+# A clean table's source fingerprint lives in a hidden folder inside the
+# table's own folder, so any overwrite of the table removes it.
+MARKER = "_source_fingerprint"
+
+
+def _marker(spark: SparkSession, path: str) -> str | None:
+    try:
+        row = spark.read.text(f"{path}/{MARKER}").first()
+    except AnalysisException:
+        return None
+    return row.value if row else None
+
+
+def _clean_fingerprint(spark: SparkSession, source_dir: str, spec: TableSpec) -> str:
+    return source_fingerprint(spark, [table_path(source_dir, spec.name)])
+
+
+def mark_clean(spark: SparkSession, ws: Workspace, source_dir: str, spec: TableSpec, fingerprint: str | None = None) -> None:
+    """Record which source files the clean table of ``spec`` was written from."""
+    value = fingerprint or _clean_fingerprint(spark, source_dir, spec)
+    path = f"{ws.path('clean', spec.name)}/{MARKER}"
+    spark.createDataFrame([(value,)], "value string").write.mode("overwrite").text(path)
+
+
+def clean_from_source(spark: SparkSession, ws: Workspace, source_dir: str, specs: list[TableSpec]) -> DataFrame:
+    """Write the clean tables of a raw Parquet folder and mark them; audit rows."""
+    audit = clean_tables(spark, ws, {s.name: read_raw(spark, source_dir, s.name) for s in specs})
+    for spec in specs:
+        mark_clean(spark, ws, source_dir, spec)
+    return audit
+
+
+def ensure_clean(spark: SparkSession, ws: Workspace, source_dir: str, spec: TableSpec) -> DataFrame:
+    """Clean table of ``spec`` from ``source_dir``, written only if missing or
+    older than its source files, then read from the clean layer."""
+    fingerprint = _clean_fingerprint(spark, source_dir, spec)
+    if _marker(spark, ws.path("clean", spec.name)) != fingerprint:
+        _write_clean(spark, ws, spec.name, read_raw(spark, source_dir, spec.name))
+        mark_clean(spark, ws, source_dir, spec, fingerprint)
+    return read_clean(spark, ws, spec)
+
+
 def publish_fact(spark: SparkSession, ws: Workspace, clean_trips: DataFrame, clean_legs: DataFrame) -> int:
     """Write the trip fact as ``gold_fato_viagem``; return its row count."""
     return publish(spark, ws, FACT_TABLE, build_trip_fact(clean_trips, clean_legs))
@@ -134,7 +177,8 @@ def ensure_fact(spark: SparkSession, ws: Workspace, source_dir: str) -> DataFram
     """The published fact of ``source_dir``, rebuilt only if its sources changed."""
     fingerprint = source_fingerprint(spark, fact_sources(source_dir))
     if not _is_current(spark, ws, FACT_TABLE, fingerprint):
-        publish_fact(spark, ws, clean_frame(spark, source_dir, TRIPS), clean_frame(spark, source_dir, LEGS))
+        trips, legs = (ensure_clean(spark, ws, source_dir, spec) for spec in (TRIPS, LEGS))
+        publish_fact(spark, ws, trips, legs)
         set_table_property(spark, ws.gold_name(FACT_TABLE), SOURCE_PROPERTY, fingerprint)
     return read_published(spark, ws, FACT_TABLE)
 

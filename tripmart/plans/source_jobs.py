@@ -17,11 +17,11 @@ from tripmart.operators import fact as fact_ops
 from tripmart.operators.metrics import FACT_TABLE, METRICS
 from tripmart.plans.marts import (
     clean_frame,
-    clean_tables,
+    clean_from_source,
+    ensure_clean,
     ensure_fact,
     ensure_metric,
     export_marts,
-    fact_frame,
     fact_sources,
     publish_fact,
     publish_marts as publish_all,
@@ -44,7 +44,7 @@ from tripmart.sources.layers import (
 
 def _clean_one(spark: SparkSession, source_dir: str, spec: TableSpec) -> DataFrame:
     ws = workspace_for(spark, source_dir)
-    clean_tables(spark, ws, {spec.name: read_raw(spark, source_dir, spec.name)})
+    clean_from_source(spark, ws, source_dir, [spec])
     return read_clean(spark, ws, spec)
 
 
@@ -70,8 +70,7 @@ def clean_tickets(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def clean_all(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the four clean tables; rows before, after and removed per table."""
-    ws = workspace_for(spark, source_dir)
-    return clean_tables(spark, ws, {name: read_raw(spark, source_dir, name) for name in TABLES})
+    return clean_from_source(spark, workspace_for(spark, source_dir), source_dir, list(TABLES.values()))
 
 
 # -- gold layer ------------------------------------------------------------
@@ -201,33 +200,34 @@ def outlier_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _fact(spark: SparkSession, source_dir: str) -> DataFrame:
-    return fact_frame(spark, source_dir)
+    """The published fact, rebuilt first if its sources changed."""
+    return ensure_fact(spark, workspace_for(spark, source_dir), source_dir)
 
 
-def _materialised_fact(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The published fact, for analyses that run more than one action over it."""
-    return ensure_fact(spark, workspace_for(spark, source_dir), source_dir)
+def _clean(spark: SparkSession, source_dir: str, spec: TableSpec) -> DataFrame:
+    """A clean-layer table, rewritten first if its source changed."""
+    return ensure_clean(spark, workspace_for(spark, source_dir), source_dir, spec)
 
 
 def payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Paid total per trip id against the trip's net cost, with a match flag."""
-    return analyses.payment_reconciliation(clean_frame(spark, source_dir, PAYMENTS), _fact(spark, source_dir))
+    return analyses.payment_reconciliation(_clean(spark, source_dir, PAYMENTS), _fact(spark, source_dir))
 
 
 def spend_by_payment_type(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analyses.spend_by_payment_type(clean_frame(spark, source_dir, PAYMENTS))
+    return analyses.spend_by_payment_type(_clean(spark, source_dir, PAYMENTS))
 
 
 def ticket_fee_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analyses.ticket_fee_summary(clean_frame(spark, source_dir, TICKETS))
+    return analyses.ticket_fee_summary(_clean(spark, source_dir, TICKETS))
 
 
 def ticket_lead_time(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analyses.ticket_lead_time(clean_frame(spark, source_dir, TICKETS), _fact(spark, source_dir))
+    return analyses.ticket_lead_time(_clean(spark, source_dir, TICKETS), _fact(spark, source_dir))
 
 
 def trips_without_legs(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analyses.trips_without_legs(_fact(spark, source_dir), clean_frame(spark, source_dir, LEGS))
+    return analyses.trips_without_legs(_fact(spark, source_dir), _clean(spark, source_dir, LEGS))
 
 
 def spend_by_agency_month(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -243,15 +243,15 @@ def top_travelers_per_agency(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def destination_state_visits(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analyses.destination_state_visits(clean_frame(spark, source_dir, LEGS))
+    return analyses.destination_state_visits(_clean(spark, source_dir, LEGS))
 
 
 def route_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analyses.route_pairs(clean_frame(spark, source_dir, LEGS))
+    return analyses.route_pairs(_clean(spark, source_dir, LEGS))
 
 
 def legs_per_trip_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analyses.legs_per_trip_profile(_fact(spark, source_dir), clean_frame(spark, source_dir, LEGS))
+    return analyses.legs_per_trip_profile(_fact(spark, source_dir), _clean(spark, source_dir, LEGS))
 
 
 def urgent_share_by_agency_year(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -271,7 +271,7 @@ def agency_month_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def overlapping_trips(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analyses.overlapping_trips(_materialised_fact(spark, source_dir))
+    return analyses.overlapping_trips(_fact(spark, source_dir))
 
 
 def invalid_value_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -285,13 +285,13 @@ def invalid_value_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def conflicting_trip_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     return analyses.conflicting_trip_versions(
-        clean_frame(spark, source_dir, TRIPS), read_raw(spark, source_dir, TRIPS.name)
+        _clean(spark, source_dir, TRIPS), read_raw(spark, source_dir, TRIPS.name)
     )
 
 
 def duplicate_payment_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return analyses.duplicate_payment_report(
-        read_raw(spark, source_dir, PAYMENTS.name), clean_frame(spark, source_dir, PAYMENTS)
+        read_raw(spark, source_dir, PAYMENTS.name), _clean(spark, source_dir, PAYMENTS)
     )
 
 
@@ -300,11 +300,11 @@ def late_filed_trips(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def orphan_legs(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analyses.orphan_legs(clean_frame(spark, source_dir, LEGS), clean_frame(spark, source_dir, TRIPS))
+    return analyses.orphan_legs(_clean(spark, source_dir, LEGS), _clean(spark, source_dir, TRIPS))
 
 
 def percentile_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analyses.percentile_outliers(_materialised_fact(spark, source_dir))
+    return analyses.percentile_outliers(_fact(spark, source_dir))
 
 
 def approx_travelers_per_agency(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -378,9 +378,9 @@ def trip_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def first_leg(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each trip's first leg among the clean legs."""
-    return fact_ops.first_legs(clean_frame(spark, source_dir, LEGS))
+    return fact_ops.first_legs(_clean(spark, source_dir, LEGS))
 
 
 def leg_allowances(spark: SparkSession, source_dir: str) -> DataFrame:
     """Allowance days per trip over the clean legs."""
-    return fact_ops.leg_allowances(clean_frame(spark, source_dir, LEGS))
+    return fact_ops.leg_allowances(_clean(spark, source_dir, LEGS))
