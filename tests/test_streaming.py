@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 import pytest
-from conftest import data_dir
+from conftest import data_dir, duck_views
 from pyspark.sql import functions as F
 from support import assert_rows_equal
 
 from tripmart.functions.parsing import net_cost
 from tripmart.operators.cleanse import clean_table, type_table
+from tripmart.plans import source_sql as sql
 from tripmart.schema import PAYMENTS, TICKETS, TRIPS
 from tripmart.streaming import source_streams as streams
 
@@ -87,3 +89,36 @@ def test_hourly_windows(spark, source):
     landed = spark.read.parquet(f"{folder}/passagem.parquet")
     timed = streams.issue_time(type_table(landed, TICKETS)).where(F.col("issued_at").isNotNull())
     assert 0 < sum(r.tickets for r in rows) <= timed.count()
+
+
+def test_windows_of_one_batch_match_brute_force(spark):
+    """Landed as one file, the table arrives in one micro-batch: no row is late,
+    and exactly the windows ending before the final watermark are written."""
+    folder = tempfile.mkdtemp(prefix="tripmart-windows-")
+    raw = spark.read.parquet(f"{data_dir('sf0.001')}/passagem.parquet")
+    raw.coalesce(1).write.parquet(f"{folder}/passagem.parquet")
+    got = streams.stream_ticket_windows_watermarked(spark, folder, window="1 hour", lateness="1 day").collect()
+    timed = streams.issue_time(type_table(raw, TICKETS)).where(F.col("issued_at").isNotNull())
+    watermark = timed.agg(F.max("issued_at")).first()[0] - dt.timedelta(days=1)
+    want = (
+        timed.groupBy(F.window("issued_at", "1 hour").alias("w"))
+        .agg(F.count(F.lit(1)), F.sum("valor_da_passagem"), F.sum("taxa_de_servico"))
+        .where(F.col("w.end") <= F.lit(watermark))
+        .select("w.start", "w.end", "*")
+        .drop("w")
+    )
+    assert_rows_equal(got, want.collect())
+
+
+@pytest.mark.parametrize(
+    "name,statement",
+    [
+        ("stream_payment_dedup", "STREAM_PAYMENT_DEDUP_SQL"),
+        ("stream_agency_year_spend", "STREAM_AGENCY_YEAR_SPEND_SQL"),
+        ("stream_ticket_daily_spend", "STREAM_TICKET_DAILY_SPEND_SQL"),
+    ],
+)
+def test_streams_on_odd_rows(spark, name, statement):
+    got = getattr(streams, name)(spark, data_dir("odd")).collect()
+    want = duck_views("odd").execute(getattr(sql, statement)).fetchall()
+    assert_rows_equal(got, want)
