@@ -20,7 +20,7 @@ from tripmart.functions.parsing import (
     parse_time,
     year_of_file,
 )
-from tripmart.operators.bounded import join_small
+from tripmart.operators.bounded import join_small, small_frame
 from tripmart.operators.cleanse import business_columns, type_table
 from tripmart.operators.range_join import interval_point_join
 from tripmart.schema import TRIP_ID, TableSpec
@@ -489,20 +489,30 @@ def late_filed_trips(raw_trips: DataFrame) -> DataFrame:
 def conflicting_trip_versions(clean_trips: DataFrame, raw_trips: DataFrame) -> DataFrame:
     """Trip ids with two or more distinct clean rows and the columns that differ.
 
-    A column differs across an id's rows when its min and max differ or when
-    it is NULL on some rows but not all; min, max and counts are all partial
-    aggregates, so an id with many versions is combined before the shuffle.
-    The first and last years come from the id's raw rows, repeats included.
+    A cheap count over the id column alone finds the ids with several
+    versions; only their rows then go through the wide comparison, joined by
+    a broadcast semi-join when the id set is proven small.  A column differs
+    across an id's rows when its min and max differ or when it is NULL on
+    some rows but not all; min, max and counts are partial aggregates, so an
+    id with many versions is combined before the shuffle.  The first and
+    last years come from the id's raw rows, repeats included.
     """
+    ids = (
+        clean_trips.groupBy(F.col(TRIP_ID).alias("trip_id"))
+        .agg(_count().alias("versions"))
+        .where(F.col("versions") >= 2)
+        .select("trip_id")
+    )
+    keep = small_frame(ids)
+    keep = ids if keep is None else keep
+    versions = clean_trips.withColumnRenamed(TRIP_ID, "trip_id").join(keep, on="trip_id", how="left_semi")
+    raw = raw_trips.withColumnRenamed(TRIP_ID, "trip_id").join(keep, on="trip_id", how="left_semi")
+
     columns = [c for c in business_columns(clean_trips) if c != TRIP_ID]
     aggs = [_count().alias("versions")]
     for i, c in enumerate(columns):
-        aggs += [
-            F.min(c).alias(f"_lo{i}"),
-            F.max(c).alias(f"_hi{i}"),
-            F.count(c).alias(f"_nn{i}"),
-        ]
-    per_id = clean_trips.groupBy(F.col(TRIP_ID).alias("trip_id")).agg(*aggs).where(F.col("versions") >= 2)
+        aggs += [F.min(c).alias(f"_lo{i}"), F.max(c).alias(f"_hi{i}"), F.count(c).alias(f"_nn{i}")]
+    per_id = versions.groupBy("trip_id").agg(*aggs)
     changed = F.array_compact(
         F.array(
             *[
@@ -515,13 +525,12 @@ def conflicting_trip_versions(clean_trips: DataFrame, raw_trips: DataFrame) -> D
             ]
         )
     )
-    years = raw_trips.groupBy(F.col(TRIP_ID).alias("trip_id")).agg(
+    years = raw.groupBy("trip_id").agg(
         F.min(year_of_file("source_path")).alias("first_year"),
         F.max(year_of_file("source_path")).alias("last_year"),
     )
-    return (
-        per_id.select("trip_id", "versions", F.array_sort(changed).alias("changed_columns"))
-        .join(years, on="trip_id", how="left")
+    return per_id.select("trip_id", "versions", F.array_sort(changed).alias("changed_columns")).join(
+        years, on="trip_id", how="left"
     )
 
 

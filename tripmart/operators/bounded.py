@@ -21,6 +21,15 @@ def collect_bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> list[R
     return rows if len(rows) <= max_rows else None
 
 
+def small_frame(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
+    """``df`` materialised on the driver and marked for broadcast, or None when
+    it has more than ``max_rows`` rows."""
+    rows = collect_bounded(df, max_rows)
+    if rows is None:
+        return None
+    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
+
+
 def join_small(
     big: DataFrame,
     small: DataFrame,
@@ -29,8 +38,5 @@ def join_small(
     max_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """``big.join(small, on, how)``, broadcasting ``small`` when its size is proven small."""
-    rows = collect_bounded(small, max_rows)
-    if rows is None:
-        return big.join(small, on=on, how=how)
-    local = big.sparkSession.createDataFrame(rows, small.schema)
-    return big.join(F.broadcast(local), on=on, how=how)
+    local = small_frame(small, max_rows)
+    return big.join(small if local is None else local, on=on, how=how)

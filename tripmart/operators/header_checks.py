@@ -44,20 +44,20 @@ def header_drift_check(headers: DataFrame) -> DataFrame:
     """Files whose normalised column list differs from their kind's usual list.
 
     The usual list of a kind is the one shared by the most files; a tie goes
-    to the list of the latest year.  For each differing file: reference
-    names it lacks (reference order), names the reference lacks (file order),
+    to the list of the latest year.  For each differing file: usual names it
+    lacks (in the usual order), its names the usual list lacks (file order),
     and whether the names both share appear in another relative order.
     """
     files = file_columns(headers)
-    reference = (
+    usual = (
         files.groupBy("file_kind", "columns")
         .agg(F.count(F.lit(1)).alias("files"), F.max("file_year").alias("latest"))
         .groupBy("file_kind")
-        .agg(F.max_by("columns", F.struct("files", "latest")).alias("reference"))
+        .agg(F.max_by("columns", F.struct("files", "latest")).alias("usual"))
     )
-    cols, ref = F.col("columns"), F.col("reference")
+    cols, ref = F.col("columns"), F.col("usual")
     return (
-        files.join(reference, on="file_kind", how="inner")
+        files.join(usual, on="file_kind", how="inner")
         .where(cols != ref)
         .select(
             "file_kind",

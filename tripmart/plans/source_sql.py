@@ -480,14 +480,14 @@ HEADER_DRIFT_CHECK_SQL = f"""WITH files AS (
   FROM file_headers GROUP BY 1, 2),
 ranked AS (
   SELECT file_kind, cols, count(*) AS n, max(file_year) AS latest FROM files GROUP BY 1, 2),
-reference AS (
+usual AS (
   SELECT file_kind, arg_max(cols, n * 10000 + latest) AS ref FROM ranked GROUP BY 1)
 SELECT f.file_kind, f.file_year,
        list_filter(r.ref, lambda x: NOT list_contains(f.cols, x)) AS missing_columns,
        list_filter(f.cols, lambda x: NOT list_contains(r.ref, x)) AS extra_columns,
        list_filter(f.cols, lambda x: list_contains(r.ref, x))
          <> list_filter(r.ref, lambda x: list_contains(f.cols, x)) AS reordered
-FROM files f JOIN reference r ON f.file_kind = r.file_kind
+FROM files f JOIN usual r ON f.file_kind = r.file_kind
 WHERE f.cols <> r.ref"""
 
 AGENCY_NAME_VARIANTS_SQL = with_fact(
