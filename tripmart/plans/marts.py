@@ -106,11 +106,22 @@ def mark_clean(spark: SparkSession, ws: Workspace, source_dir: str, spec: TableS
 
 
 def clean_from_source(spark: SparkSession, ws: Workspace, source_dir: str, specs: list[TableSpec]) -> DataFrame:
-    """Write the clean tables of a raw Parquet folder and mark them; audit rows."""
-    audit = clean_tables(spark, ws, {s.name: read_raw(spark, source_dir, s.name) for s in specs})
-    for spec in specs:
-        mark_clean(spark, ws, source_dir, spec)
-    return audit
+    """Write the clean tables of a raw Parquet folder and mark them; audit rows.
+
+    Each table's source fingerprint is taken before its write, so a source
+    that changes while the job runs leaves a stale mark and a later reader
+    rebuilds the table.
+    """
+
+    def one(spec: TableSpec) -> tuple[str, int, int, int]:
+        fingerprint = _clean_fingerprint(spark, source_dir, spec)
+        row = _write_clean(spark, ws, spec.name, read_raw(spark, source_dir, spec.name))
+        mark_clean(spark, ws, source_dir, spec, fingerprint)
+        return row
+
+    with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
+        rows = list(pool.map(one, specs))
+    return spark.createDataFrame(rows, DEDUP_SCHEMA)
 
 
 def ensure_clean(spark: SparkSession, ws: Workspace, source_dir: str, spec: TableSpec) -> DataFrame:
@@ -173,9 +184,12 @@ def _is_current(spark: SparkSession, ws: Workspace, name: str, fingerprint: str)
     return table_property(spark, ws.gold_name(name), SOURCE_PROPERTY) == fingerprint
 
 
-def ensure_fact(spark: SparkSession, ws: Workspace, source_dir: str) -> DataFrame:
-    """The published fact of ``source_dir``, rebuilt only if its sources changed."""
-    fingerprint = source_fingerprint(spark, fact_sources(source_dir))
+def ensure_fact(spark: SparkSession, ws: Workspace, source_dir: str, fingerprint: str | None = None) -> DataFrame:
+    """The published fact of ``source_dir``, rebuilt only if its sources changed.
+
+    ``fingerprint`` is the sources' fingerprint when the caller already took it.
+    """
+    fingerprint = fingerprint or source_fingerprint(spark, fact_sources(source_dir))
     if not _is_current(spark, ws, FACT_TABLE, fingerprint):
         trips, legs = (ensure_clean(spark, ws, source_dir, spec) for spec in (TRIPS, LEGS))
         publish_fact(spark, ws, trips, legs)
@@ -193,7 +207,7 @@ def ensure_metric(spark: SparkSession, ws: Workspace, source_dir: str, name: str
         raise KeyError(f"unknown metric table {name!r}")
     fingerprint = source_fingerprint(spark, fact_sources(source_dir))
     if not _is_current(spark, ws, name, fingerprint):
-        fact = ensure_fact(spark, ws, source_dir)
+        fact = ensure_fact(spark, ws, source_dir, fingerprint)
         publish(spark, ws, name, metric_frames(fact)[name])
         set_table_property(spark, ws.gold_name(name), SOURCE_PROPERTY, fingerprint)
     return sort_metric(name, read_published(spark, ws, name))

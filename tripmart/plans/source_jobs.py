@@ -76,9 +76,8 @@ def clean_all(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- gold layer ------------------------------------------------------------
 
 
-def _stamp(spark: SparkSession, ws: Workspace, source_dir: str, names: list[str]) -> None:
-    """Record the source fingerprint on freshly published gold tables."""
-    fingerprint = source_fingerprint(spark, fact_sources(source_dir))
+def _stamp(spark: SparkSession, ws: Workspace, names: list[str], fingerprint: str) -> None:
+    """Record the source fingerprint, taken before the build, on published gold tables."""
     for name in names:
         set_table_property(spark, ws.gold_name(name), SOURCE_PROPERTY, fingerprint)
 
@@ -86,8 +85,9 @@ def _stamp(spark: SparkSession, ws: Workspace, source_dir: str, names: list[str]
 def trip_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and publish the trip fact; return it as read from the catalog."""
     ws = workspace_for(spark, source_dir)
+    fingerprint = source_fingerprint(spark, fact_sources(source_dir))
     publish_fact(spark, ws, clean_frame(spark, source_dir, TRIPS), clean_frame(spark, source_dir, LEGS))
-    _stamp(spark, ws, source_dir, [FACT_TABLE])
+    _stamp(spark, ws, [FACT_TABLE], fingerprint)
     return read_published(spark, ws, FACT_TABLE)
 
 
@@ -127,8 +127,9 @@ spend_outliers.__doc__ = "Publish and return trips beyond three deviations of th
 def publish_marts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and publish the fact and twelve metrics; one row per table with its row count."""
     ws = workspace_for(spark, source_dir)
+    fingerprint = source_fingerprint(spark, fact_sources(source_dir))
     audit = publish_all(spark, ws, clean_frame(spark, source_dir, TRIPS), clean_frame(spark, source_dir, LEGS))
-    _stamp(spark, ws, source_dir, [FACT_TABLE, *METRICS])
+    _stamp(spark, ws, [FACT_TABLE, *METRICS], fingerprint)
     return audit
 
 
