@@ -122,3 +122,19 @@ def test_streams_on_odd_rows(spark, name, statement):
     got = getattr(streams, name)(spark, data_dir("odd")).collect()
     want = duck_views("odd").execute(getattr(sql, statement)).fetchall()
     assert_rows_equal(got, want)
+
+
+def test_continuous_trigger(spark):
+    folder = tempfile.mkdtemp(prefix="tripmart-continuous-")
+    _land(spark, "pagamento", folder, 1)
+    run = tempfile.mkdtemp(prefix="tripmart-continuous-run-")
+    query = streams.start(streams.payment_dedup_writer(spark, folder, run), processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        _land(spark, "pagamento", folder, 2)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = spark.read.parquet(f"{run}/out")
+    want = clean_table(_raw_all(spark, "pagamento"), PAYMENTS)
+    assert got.count() == want.count()

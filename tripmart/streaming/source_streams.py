@@ -3,8 +3,10 @@
 Each job reads a raw table folder as a file stream, types rows with the clean
 layer's rules and keeps its result current per micro-batch.  State and
 progress live in a checkpoint under the workspace, so a restart resumes
-where the last committed batch ended; ``availableNow`` processes what has
-landed and stops, which suits scheduled runs.
+where the last committed batch ended.  Each ``*_writer`` builds a stream;
+:func:`start` runs it continuously with a processing-time trigger, or with
+``availableNow`` (process what has landed, then stop) for scheduled runs,
+which is what the ``stream_*`` queries do before reading the result.
 
 Deduplication state holds one entry per distinct record, so it grows with
 the data; on a cluster, run these jobs with the RocksDB state store
@@ -16,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tripmart.functions.parsing import net_cost
 from tripmart.operators.cleanse import business_columns, type_table
@@ -61,8 +64,16 @@ def _distinct_typed(stream: DataFrame, spec: TableSpec) -> DataFrame:
     return typed.dropDuplicates(business_columns(typed))
 
 
-def _run(query) -> None:
-    query.trigger(availableNow=True).start().awaitTermination()
+def start(writer: DataStreamWriter, processing_time: str | None = None) -> StreamingQuery:
+    """Start a stream: every ``processing_time`` if given (a continuous
+    deployment), else process what has landed and stop (``availableNow``)."""
+    trigger = {"processingTime": processing_time} if processing_time else {"availableNow": True}
+    return writer.trigger(**trigger).start()
+
+
+def run_folder(spark: SparkSession, source_dir: str, name: str) -> str:
+    """Folder holding one stream's checkpoint (``checkpoint``) and result (``out``)."""
+    return f"{workspace_for(spark, source_dir).root}/streams/{name}"
 
 
 def _overwrite_sink(out: str):
@@ -72,24 +83,21 @@ def _overwrite_sink(out: str):
     return write
 
 
-def stream_payment_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+def payment_dedup_writer(spark: SparkSession, source_dir: str, run: str) -> DataStreamWriter:
     """Append each payment the first time its typed record is seen."""
-    run = f"{workspace_for(spark, source_dir).root}/streams/payment_dedup"
     rows = _distinct_typed(read_table_stream(spark, source_dir, PAYMENTS), PAYMENTS).select(
         *[F.col(src).alias(dst) for src, dst in PAYMENT_RENAMES.items()]
     )
-    _run(
+    return (
         rows.writeStream.format("parquet")
         .option("path", f"{run}/out")
         .option("checkpointLocation", f"{run}/checkpoint")
         .outputMode("append")
     )
-    return spark.read.parquet(f"{run}/out")
 
 
-def stream_agency_year_spend(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Spend and trips per (agency, year), updated per batch of trip rows."""
-    run = f"{workspace_for(spark, source_dir).root}/streams/agency_year_spend"
+def agency_year_spend_writer(spark: SparkSession, source_dir: str, run: str) -> DataStreamWriter:
+    """Spend and trips per (agency, year), the whole result rewritten per batch."""
     trips = _distinct_typed(read_table_stream(spark, source_dir, TRIPS), TRIPS)
     totals = trips.groupBy(
         F.col("nome_do_orgao_superior").alias("agency"), F.year("periodo_data_de_inicio").alias("year")
@@ -99,29 +107,26 @@ def stream_agency_year_spend(spark: SparkSession, source_dir: str) -> DataFrame:
         ),
         F.count(F.lit(1)).alias("trips"),
     )
-    _run(
+    return (
         totals.writeStream.outputMode("complete")
         .foreachBatch(_overwrite_sink(f"{run}/out"))
         .option("checkpointLocation", f"{run}/checkpoint")
     )
-    return spark.read.parquet(f"{run}/out")
 
 
-def stream_ticket_daily_spend(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Tickets, fares and fees per issue date, every row counted however late."""
-    run = f"{workspace_for(spark, source_dir).root}/streams/ticket_daily_spend"
+def ticket_daily_spend_writer(spark: SparkSession, source_dir: str, run: str) -> DataStreamWriter:
+    """Tickets, fares and fees per issue date, the whole result rewritten per batch."""
     tickets = _distinct_typed(read_table_stream(spark, source_dir, TICKETS), TICKETS)
     daily = tickets.groupBy(F.col("data_da_emissao_compra").alias("issue_date")).agg(
         F.count(F.lit(1)).alias("tickets"),
         F.sum("valor_da_passagem").alias("total_fare"),
         F.sum("taxa_de_servico").alias("total_fee"),
     )
-    _run(
+    return (
         daily.writeStream.outputMode("complete")
         .foreachBatch(_overwrite_sink(f"{run}/out"))
         .option("checkpointLocation", f"{run}/checkpoint")
     )
-    return spark.read.parquet(f"{run}/out")
 
 
 def issue_time(tickets: DataFrame) -> DataFrame:
@@ -134,20 +139,16 @@ def issue_time(tickets: DataFrame) -> DataFrame:
     return tickets.withColumn("issued_at", F.timestamp_seconds(seconds))
 
 
-def stream_ticket_windows_watermarked(
-    spark: SparkSession,
-    source_dir: str,
-    window: str = "1 hour",
-    lateness: str = "1 day",
-) -> DataFrame:
-    """Hourly ticket spend by issue time.
+def ticket_windows_writer(
+    spark: SparkSession, source_dir: str, run: str, window: str = "1 hour", lateness: str = "1 day"
+) -> DataStreamWriter:
+    """Hourly ticket spend by issue time, each window appended once closed.
 
-    A window is closed and written once the watermark (latest issue time
-    seen minus ``lateness``) passes its end; rows arriving for a closed
-    window are dropped.  Tickets without an issue date or time have no place
-    in time and are left out.
+    A window is closed once the watermark (latest issue time seen minus
+    ``lateness``) passes its end; rows arriving for a closed window are
+    dropped.  Tickets without an issue date or time have no place in time
+    and are left out.
     """
-    run = f"{workspace_for(spark, source_dir).root}/streams/ticket_windows"
     tickets = issue_time(type_table(read_table_stream(spark, source_dir, TICKETS), TICKETS)).where(
         F.col("issued_at").isNotNull()
     )
@@ -161,10 +162,43 @@ def stream_ticket_windows_watermarked(
         )
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "tickets", "total_fare", "total_fee")
     )
-    _run(
+    return (
         hourly.writeStream.format("parquet")
         .option("path", f"{run}/out")
         .option("checkpointLocation", f"{run}/checkpoint")
         .outputMode("append")
     )
+
+
+# -- queries: process what has landed, then read the result ---------------------------------
+
+
+def _run_to_end(spark: SparkSession, writer: DataStreamWriter, run: str) -> DataFrame:
+    start(writer).awaitTermination()
     return spark.read.parquet(f"{run}/out")
+
+
+def stream_payment_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct typed payments of everything landed so far, first copy kept."""
+    run = run_folder(spark, source_dir, "payment_dedup")
+    return _run_to_end(spark, payment_dedup_writer(spark, source_dir, run), run)
+
+
+def stream_agency_year_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spend and trips per (agency, year) over everything landed so far."""
+    run = run_folder(spark, source_dir, "agency_year_spend")
+    return _run_to_end(spark, agency_year_spend_writer(spark, source_dir, run), run)
+
+
+def stream_ticket_daily_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ticket spend per issue date over everything landed so far."""
+    run = run_folder(spark, source_dir, "ticket_daily_spend")
+    return _run_to_end(spark, ticket_daily_spend_writer(spark, source_dir, run), run)
+
+
+def stream_ticket_windows_watermarked(
+    spark: SparkSession, source_dir: str, window: str = "1 hour", lateness: str = "1 day"
+) -> DataFrame:
+    """Closed hourly ticket windows so far; see :func:`ticket_windows_writer`."""
+    run = run_folder(spark, source_dir, "ticket_windows")
+    return _run_to_end(spark, ticket_windows_writer(spark, source_dir, run, window, lateness), run)
