@@ -35,6 +35,7 @@ from tripmart.sources.layers import (
     set_table_property,
     source_fingerprint,
     table_property,
+    workspace_lock,
     write_table,
 )
 
@@ -119,7 +120,7 @@ def clean_from_source(spark: SparkSession, ws: Workspace, source_dir: str, specs
         mark_clean(spark, ws, source_dir, spec, fingerprint)
         return row
 
-    with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
+    with workspace_lock(ws), ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
         rows = list(pool.map(one, specs))
     return spark.createDataFrame(rows, DEDUP_SCHEMA)
 
@@ -127,10 +128,11 @@ def clean_from_source(spark: SparkSession, ws: Workspace, source_dir: str, specs
 def ensure_clean(spark: SparkSession, ws: Workspace, source_dir: str, spec: TableSpec) -> DataFrame:
     """Clean table of ``spec`` from ``source_dir``, written only if missing or
     older than its source files, then read from the clean layer."""
-    fingerprint = _clean_fingerprint(spark, source_dir, spec)
-    if _marker(spark, ws.path("clean", spec.name)) != fingerprint:
-        _write_clean(spark, ws, spec.name, read_raw(spark, source_dir, spec.name))
-        mark_clean(spark, ws, source_dir, spec, fingerprint)
+    with workspace_lock(ws):
+        fingerprint = _clean_fingerprint(spark, source_dir, spec)
+        if _marker(spark, ws.path("clean", spec.name)) != fingerprint:
+            _write_clean(spark, ws, spec.name, read_raw(spark, source_dir, spec.name))
+            mark_clean(spark, ws, source_dir, spec, fingerprint)
     return read_clean(spark, ws, spec)
 
 
@@ -166,9 +168,10 @@ def publish_marts(
     threshold: float = Z_THRESHOLD,
 ) -> DataFrame:
     """Publish the fact and the twelve metrics; one audit row per table written."""
-    counts = {FACT_TABLE: publish_fact(spark, ws, clean_trips, clean_legs)}
-    fact = read_published(spark, ws, FACT_TABLE)
-    counts.update(publish_metrics(spark, ws, metric_frames(fact, top_n, threshold)))
+    with workspace_lock(ws):
+        counts = {FACT_TABLE: publish_fact(spark, ws, clean_trips, clean_legs)}
+        fact = read_published(spark, ws, FACT_TABLE)
+        counts.update(publish_metrics(spark, ws, metric_frames(fact, top_n, threshold)))
     rows = [(f"gold_{name}", n) for name, n in counts.items()]
     return spark.createDataFrame(rows, AUDIT_SCHEMA)
 
@@ -189,11 +192,12 @@ def ensure_fact(spark: SparkSession, ws: Workspace, source_dir: str, fingerprint
 
     ``fingerprint`` is the sources' fingerprint when the caller already took it.
     """
-    fingerprint = fingerprint or source_fingerprint(spark, fact_sources(source_dir))
-    if not _is_current(spark, ws, FACT_TABLE, fingerprint):
-        trips, legs = (ensure_clean(spark, ws, source_dir, spec) for spec in (TRIPS, LEGS))
-        publish_fact(spark, ws, trips, legs)
-        set_table_property(spark, ws.gold_name(FACT_TABLE), SOURCE_PROPERTY, fingerprint)
+    with workspace_lock(ws):
+        fingerprint = fingerprint or source_fingerprint(spark, fact_sources(source_dir))
+        if not _is_current(spark, ws, FACT_TABLE, fingerprint):
+            trips, legs = (ensure_clean(spark, ws, source_dir, spec) for spec in (TRIPS, LEGS))
+            publish_fact(spark, ws, trips, legs)
+            set_table_property(spark, ws.gold_name(FACT_TABLE), SOURCE_PROPERTY, fingerprint)
     return read_published(spark, ws, FACT_TABLE)
 
 
@@ -205,11 +209,12 @@ def ensure_metric(spark: SparkSession, ws: Workspace, source_dir: str, name: str
     """
     if name not in METRICS:
         raise KeyError(f"unknown metric table {name!r}")
-    fingerprint = source_fingerprint(spark, fact_sources(source_dir))
-    if not _is_current(spark, ws, name, fingerprint):
-        fact = ensure_fact(spark, ws, source_dir, fingerprint)
-        publish(spark, ws, name, metric_frames(fact)[name])
-        set_table_property(spark, ws.gold_name(name), SOURCE_PROPERTY, fingerprint)
+    with workspace_lock(ws):
+        fingerprint = source_fingerprint(spark, fact_sources(source_dir))
+        if not _is_current(spark, ws, name, fingerprint):
+            fact = ensure_fact(spark, ws, source_dir, fingerprint)
+            publish(spark, ws, name, metric_frames(fact)[name])
+            set_table_property(spark, ws.gold_name(name), SOURCE_PROPERTY, fingerprint)
     return sort_metric(name, read_published(spark, ws, name))
 
 

@@ -36,6 +36,7 @@ from tripmart.sources.layers import (
     set_table_property,
     source_fingerprint,
     workspace_for,
+    workspace_lock,
 )
 
 
@@ -85,9 +86,10 @@ def _stamp(spark: SparkSession, ws: Workspace, names: list[str], fingerprint: st
 def trip_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and publish the trip fact; return it as read from the catalog."""
     ws = workspace_for(spark, source_dir)
-    fingerprint = source_fingerprint(spark, fact_sources(source_dir))
-    publish_fact(spark, ws, clean_frame(spark, source_dir, TRIPS), clean_frame(spark, source_dir, LEGS))
-    _stamp(spark, ws, [FACT_TABLE], fingerprint)
+    with workspace_lock(ws):
+        fingerprint = source_fingerprint(spark, fact_sources(source_dir))
+        publish_fact(spark, ws, clean_frame(spark, source_dir, TRIPS), clean_frame(spark, source_dir, LEGS))
+        _stamp(spark, ws, [FACT_TABLE], fingerprint)
     return read_published(spark, ws, FACT_TABLE)
 
 
@@ -127,9 +129,10 @@ spend_outliers.__doc__ = "Publish and return trips beyond three deviations of th
 def publish_marts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and publish the fact and twelve metrics; one row per table with its row count."""
     ws = workspace_for(spark, source_dir)
-    fingerprint = source_fingerprint(spark, fact_sources(source_dir))
-    audit = publish_all(spark, ws, clean_frame(spark, source_dir, TRIPS), clean_frame(spark, source_dir, LEGS))
-    _stamp(spark, ws, [FACT_TABLE, *METRICS], fingerprint)
+    with workspace_lock(ws):
+        fingerprint = source_fingerprint(spark, fact_sources(source_dir))
+        audit = publish_all(spark, ws, clean_frame(spark, source_dir, TRIPS), clean_frame(spark, source_dir, LEGS))
+        _stamp(spark, ws, [FACT_TABLE, *METRICS], fingerprint)
     return audit
 
 
@@ -137,9 +140,10 @@ def mart_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export the twelve published metric tables as Parquet folders, publishing
     any that are missing or older than their sources first."""
     ws = workspace_for(spark, source_dir)
-    for name in METRICS:
-        ensure_metric(spark, ws, source_dir, name)
-    return export_marts(spark, ws, ws.path("export", "marts"))
+    with workspace_lock(ws):
+        for name in METRICS:
+            ensure_metric(spark, ws, source_dir, name)
+        return export_marts(spark, ws, ws.path("export", "marts"))
 
 
 def catalog_scan(spark: SparkSession, source_dir: str, name: str = "ranking_orgaos") -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import logging
 import tempfile
+import threading
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -70,6 +71,21 @@ def workspace_for(spark: SparkSession, source_dir: str, root: str | None = None)
     return Workspace(root=f"{base}/tripmart/{key}", database=f"tripmart_{key}")
 
 
+_locks: dict[str, threading.RLock] = {}
+_locks_guard = threading.Lock()
+
+
+def workspace_lock(ws: Workspace) -> threading.RLock:
+    """Lock serialising the table writes of one workspace within this process.
+
+    Jobs that rebuild layer tables hold it, so two threads of one
+    application never write the same table at once.  It is reentrant: a job
+    may call another job of the same workspace.
+    """
+    with _locks_guard:
+        return _locks.setdefault(ws.root, threading.RLock())
+
+
 def write_table(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT) -> None:
     """Replace the table at ``path`` with ``df``, schema included."""
     df.write.format(fmt).mode("overwrite").save(path)
