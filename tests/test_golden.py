@@ -11,12 +11,16 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from conftest import data_dir
+from pyspark.sql import functions as F
 from support import assert_rows_equal
 
 from tripmart.operators import metrics, reports
 from tripmart.operators.cleanse import clean_table, drop_repeats
 from tripmart.operators.fact import build_trip_fact
+from tripmart.plans.marts import fact_frame
 from tripmart.schema import LEGS, PAYMENTS, TICKETS, TRIPS, TableSpec
+from tripmart.sources.exports import read_raw
 
 TRIP_ROWS = [
     # id, agency, traveler id, name, urgent, start, end, per diem, tickets, refund, other, file
@@ -153,3 +157,18 @@ def test_empty_fact_keeps_overall_row(fact):
     empty = fact.limit(0)
     assert metrics.avg_cost_with_total(empty).collect() == [(ALL, None)]
     assert reports.overview_kpis(metrics.yearly_trend(empty)).collect() == [(0.0, 0, 0.0)]
+
+
+def test_metrics_add_up_to_the_fact_total(spark):
+    source = data_dir("sf0.01")
+    fact = fact_frame(spark, source)
+    total = fact.agg(F.sum("net_cost")).first()[0]
+    for fn in (
+        metrics.spend_by_agency_year,
+        metrics.yearly_trend,
+        metrics.agency_ranking,
+        metrics.monthly_seasonality,
+        metrics.spend_by_transport,
+    ):
+        assert fn(fact).agg(F.sum("total_spend")).first()[0] == pytest.approx(total, rel=1e-12)
+    assert fact.count() == clean_table(read_raw(spark, source, "viagem"), TRIPS).count()

@@ -218,13 +218,19 @@ def ensure_metric(spark: SparkSession, ws: Workspace, source_dir: str, name: str
     return sort_metric(name, read_published(spark, ws, name))
 
 
-def export_marts(spark: SparkSession, ws: Workspace, out_dir: str) -> DataFrame:
+def export_marts(spark: SparkSession, ws: Workspace, out_dir: str, single_file: bool = False) -> DataFrame:
     """Write each of the twelve published metric tables (not the fact) as a
-    Parquet folder named after it; report rows read back from each folder."""
+    Parquet folder named after it; report rows read back from each folder.
+
+    ``single_file`` writes each folder as one file, for consumers that want
+    one; the metric tables are small, but by default they keep the
+    parallelism of their partitions.
+    """
 
     def export(name: str) -> tuple[str, int]:
         path = f"{out_dir.rstrip('/')}/{name}"
-        write_table(read_published(spark, ws, name), path, "parquet")
+        table = read_published(spark, ws, name)
+        write_table(table.coalesce(1) if single_file else table, path, "parquet")
         return name, spark.read.parquet(path).count()
 
     with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
