@@ -88,8 +88,10 @@ MARKER = "_source_fingerprint"
 
 
 def _marker(spark: SparkSession, path: str) -> str | None:
+    # Spark skips a folder whose name starts with "_" even when named
+    # directly, so the marker's part files are named through a glob.
     try:
-        row = spark.read.text(f"{path}/{MARKER}").first()
+        row = spark.read.text(f"{path}/{MARKER}/part-*").first()
     except AnalysisException:
         return None
     return row.value if row else None

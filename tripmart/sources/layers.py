@@ -131,7 +131,7 @@ def read_published(spark: SparkSession, ws: Workspace, name: str) -> DataFrame:
 SOURCE_PROPERTY = "tripmart.source_fingerprint"
 # Part of every fingerprint: bump it when a change to the code changes what
 # published tables contain, so tables built by older code are rebuilt.
-FINGERPRINT_VERSION = "1"
+FINGERPRINT_VERSION = "2"
 
 
 def source_fingerprint(spark: SparkSession, paths: list[str]) -> str:
