@@ -53,6 +53,8 @@ CASES = [
     ("trip_calendar", sql.TRIP_CALENDAR_SQL, False),
     ("first_leg", sql.FIRST_LEG_SQL, False),
     ("leg_allowances", sql.LEG_ALLOWANCES_SQL, False),
+    ("ticket_route_fares", sql.TICKET_ROUTE_FARES_SQL, False),
+    ("confidential_trip_share", sql.CONFIDENTIAL_TRIP_SHARE_SQL, False),
 ]
 
 

@@ -610,3 +610,43 @@ def typing_dictionary(raw_tables: dict[str, DataFrame], specs: list[TableSpec],
     for p in parts[1:]:
         stacked = stacked.unionByName(p)
     return stacked.groupBy("table_name", "column_name", "raw_value", "typed_value").agg(_count().alias("rows"))
+
+
+def ticket_route_fares(tickets: DataFrame) -> DataFrame:
+    """Tickets, fares and fees per ticketed route and transport mode.
+
+    One row per (origin city, origin state, destination city, destination
+    state, mode) of the clean tickets, NULL keys as their own groups:
+    tickets, total and mean fare (NULL fares ignored), total fee.
+    """
+    return tickets.groupBy(
+        F.col("cidade_origem_ida").alias("origin_city"),
+        F.col("uf_origem_ida").alias("origin_state"),
+        F.col("cidade_destino_ida").alias("dest_city"),
+        F.col("uf_destino_ida").alias("dest_state"),
+        F.col("meio_de_transporte").alias("transport_mode"),
+    ).agg(
+        _count().alias("tickets"),
+        F.sum("valor_da_passagem").alias("total_fare"),
+        F.avg("valor_da_passagem").alias("avg_fare"),
+        F.sum("taxa_de_servico").alias("total_fee"),
+    )
+
+
+def confidential_trip_share(fact: DataFrame) -> DataFrame:
+    """Share of trips whose traveler id is withheld, per agency and year.
+
+    Confidential trips carry no traveler id, so they add spend but no
+    traveler to the per-traveler metrics; this shows how much of each
+    agency's travel that concerns.
+    """
+    hidden = F.col("traveler_id").isNull()
+    return (
+        fact.groupBy("agency", "year")
+        .agg(
+            _count().alias("trips"),
+            F.count_if(hidden).alias("confidential_trips"),
+            F.sum(F.when(hidden, F.col("net_cost"))).alias("confidential_spend"),
+        )
+        .withColumn("confidential_share", F.col("confidential_trips") / F.col("trips"))
+    )

@@ -389,3 +389,13 @@ def first_leg(spark: SparkSession, source_dir: str) -> DataFrame:
 def leg_allowances(spark: SparkSession, source_dir: str) -> DataFrame:
     """Allowance days per trip over the clean legs."""
     return fact_ops.leg_allowances(_clean(spark, source_dir, LEGS))
+
+
+def ticket_route_fares(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tickets and fares per ticketed route and transport mode."""
+    return analyses.ticket_route_fares(_clean(spark, source_dir, TICKETS))
+
+
+def confidential_trip_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of trips with a withheld traveler id, per agency and year."""
+    return analyses.confidential_trip_share(_fact(spark, source_dir))

@@ -637,3 +637,18 @@ STREAM_TICKET_DAILY_SPEND_SQL = with_clean(
        sum(valor_da_passagem) AS total_fare, sum(taxa_de_servico) AS total_fee
 FROM clean_tickets GROUP BY 1"""
 )
+
+TICKET_ROUTE_FARES_SQL = with_clean(
+    """SELECT cidade_origem_ida AS origin_city, uf_origem_ida AS origin_state, cidade_destino_ida AS dest_city,
+       uf_destino_ida AS dest_state, meio_de_transporte AS transport_mode, CAST(count(*) AS BIGINT) AS tickets,
+       sum(valor_da_passagem) AS total_fare, avg(valor_da_passagem) AS avg_fare, sum(taxa_de_servico) AS total_fee
+FROM clean_tickets GROUP BY 1, 2, 3, 4, 5"""
+)
+
+CONFIDENTIAL_TRIP_SHARE_SQL = with_fact(
+    """SELECT agency, year, CAST(count(*) AS BIGINT) AS trips,
+       CAST(count(*) FILTER (WHERE traveler_id IS NULL) AS BIGINT) AS confidential_trips,
+       sum(net_cost) FILTER (WHERE traveler_id IS NULL) AS confidential_spend,
+       count(*) FILTER (WHERE traveler_id IS NULL) / count(*) AS confidential_share
+FROM fact GROUP BY agency, year"""
+)
