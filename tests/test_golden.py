@@ -172,3 +172,19 @@ def test_metrics_add_up_to_the_fact_total(spark):
     ):
         assert fn(fact).agg(F.sum("total_spend")).first()[0] == pytest.approx(total, rel=1e-12)
     assert fact.count() == clean_table(read_raw(spark, source, "viagem"), TRIPS).count()
+
+
+@pytest.mark.parametrize("empty", [False, True], ids=["rows", "empty"])
+def test_summary_metrics_equal_fact_metrics(spark, fact, empty):
+    source = fact.limit(0) if empty else fact
+    from_summary = metrics.metrics_from_summary(metrics.fact_summary(source))
+    for name, frame in from_summary.items():
+        assert frame.columns == metrics.METRICS[name](source).columns, name
+        assert_rows_equal(frame.collect(), metrics.METRICS[name](source).collect(), ordered=name in ORDERED)
+
+
+def test_summary_metrics_at_scale(spark):
+    fact = fact_frame(spark, data_dir("sf0.01"))
+    from_summary = metrics.metrics_from_summary(metrics.fact_summary(fact))
+    for name, frame in from_summary.items():
+        assert_rows_equal(frame.collect(), metrics.METRICS[name](fact).collect(), ordered=name in ORDERED)

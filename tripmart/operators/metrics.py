@@ -211,3 +211,74 @@ METRICS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "outliers": spend_outliers,
 }
 FACT_TABLE = "fato_viagem"
+
+
+# -- the same eight metrics from one summary of the fact ----------------------------------
+
+SUMMARY_KEYS = ("agency", "year", "month", "is_urgent", "transport_mode")
+
+
+def fact_summary(fact: DataFrame) -> DataFrame:
+    """Sums and counts of the fact by (agency, year, month, urgency, mode).
+
+    Eight metrics are groupings of these keys, so they can all be derived
+    from this small table instead of each scanning the fact.  Its size is
+    bounded by the product of the keys' distinct values, not by trips.
+    """
+    return fact.groupBy(*SUMMARY_KEYS).agg(
+        F.sum("net_cost").alias("spend"),
+        F.count(F.lit(1)).alias("n"),
+        F.sum("duration_days").alias("duration_sum"),
+        F.count("duration_days").alias("duration_n"),
+    )
+
+
+def _rollup(summary: DataFrame, *keys: str) -> DataFrame:
+    return summary.groupBy(*keys).agg(
+        F.sum("spend").alias("total_spend"),
+        F.sum("n").alias("trips"),
+        F.sum("duration_sum").alias("duration_sum"),
+        F.sum("duration_n").alias("duration_n"),
+    )
+
+
+def _mean(total: str, count: str) -> Column:
+    return F.when(F.col(count) > 0, F.col(total) / F.col(count))
+
+
+def metrics_from_summary(summary: DataFrame) -> dict[str, DataFrame]:
+    """The eight summary-derived metrics, same columns and order as from the fact."""
+    by_agency = _rollup(summary, "agency")
+    overall = (
+        summary.agg(F.sum("spend").alias("total_spend"), F.sum("n").alias("trips"))
+        .select(F.lit(ALL_AGENCIES).alias("agency"), _mean("total_spend", "trips").alias("avg_spend"))
+    )
+    return {
+        "gasto_por_orgao_ano": _rollup(summary, "agency", "year").select("agency", "year", "total_spend", "trips"),
+        "evolucao_anual": sort_metric(
+            "evolucao_anual",
+            _rollup(summary, "year").select("year", "total_spend", "trips", _mean("total_spend", "trips").alias("avg_spend")),
+        ),
+        "ranking_orgaos": sort_metric("ranking_orgaos", by_agency.select("agency", "total_spend", "trips")),
+        "custo_medio_por_viagem": sort_metric(
+            "custo_medio_por_viagem",
+            by_agency.select("agency", _mean("total_spend", "trips").alias("avg_spend")).unionByName(overall),
+        ),
+        "urgente_vs_normal": _rollup(summary, "is_urgent").select(
+            "is_urgent", _mean("total_spend", "trips").alias("avg_spend"), "trips"
+        ),
+        "sazonalidade_mensal": sort_metric(
+            "sazonalidade_mensal", _rollup(summary, "month").select("month", "total_spend", "trips")
+        ),
+        "meio_transporte": sort_metric(
+            "meio_transporte",
+            _rollup(summary, "transport_mode").select(
+                "transport_mode", "total_spend", "trips", _mean("total_spend", "trips").alias("avg_spend")
+            ),
+        ),
+        "duracao_media_por_orgao": sort_metric(
+            "duracao_media_por_orgao",
+            by_agency.select("agency", _mean("duration_sum", "duration_n").alias("avg_duration_days"), "trips"),
+        ),
+    }
+

@@ -23,12 +23,21 @@ from pyspark.sql import functions as F
 
 from tripmart.operators.cleanse import clean_table
 from tripmart.operators.fact import build_trip_fact
-from tripmart.operators.metrics import FACT_TABLE, METRICS, TOP_N, Z_THRESHOLD, sort_metric
+from tripmart.operators.metrics import (
+    FACT_TABLE,
+    METRICS,
+    TOP_N,
+    Z_THRESHOLD,
+    fact_summary,
+    metrics_from_summary,
+    sort_metric,
+)
 from tripmart.schema import LEGS, TABLES, TRIPS, TableSpec
 from tripmart.sources.exports import read_raw, table_path
 from tripmart.sources.layers import (
     SOURCE_PROPERTY,
     Workspace,
+    ensure_checkpoint_dir,
     publish,
     read_published,
     read_table,
@@ -143,13 +152,22 @@ def publish_fact(spark: SparkSession, ws: Workspace, clean_trips: DataFrame, cle
     return publish(spark, ws, FACT_TABLE, build_trip_fact(clean_trips, clean_legs))
 
 
-def metric_frames(fact: DataFrame, top_n: int = TOP_N, threshold: float = Z_THRESHOLD) -> dict[str, DataFrame]:
-    """The twelve metrics over one fact, keyed by short gold name."""
-    frames = {
-        name: fn(fact) for name, fn in METRICS.items() if name not in ("top_viajantes", "top_destinos", "outliers")
-    }
+def metric_frames(
+    fact: DataFrame,
+    top_n: int = TOP_N,
+    threshold: float = Z_THRESHOLD,
+    summary: DataFrame | None = None,
+) -> dict[str, DataFrame]:
+    """The twelve metrics over one fact, keyed by short gold name.
+
+    Eight of them come from ``summary`` (see :func:`fact_summary`), computed
+    from the fact when not given; the other four need keys the summary
+    lacks and read the fact.
+    """
+    frames = metrics_from_summary(fact_summary(fact) if summary is None else summary)
     frames["top_viajantes"] = METRICS["top_viajantes"](fact, top_n)
     frames["top_destinos"] = METRICS["top_destinos"](fact, top_n)
+    frames["gasto_per_capita_orgao"] = METRICS["gasto_per_capita_orgao"](fact)
     frames["outliers"] = METRICS["outliers"](fact, threshold)
     return {name: frames[name] for name in METRICS}
 
@@ -173,7 +191,11 @@ def publish_marts(
     with workspace_lock(ws):
         counts = {FACT_TABLE: publish_fact(spark, ws, clean_trips, clean_legs)}
         fact = read_published(spark, ws, FACT_TABLE)
-        counts.update(publish_metrics(spark, ws, metric_frames(fact, top_n, threshold)))
+        # One scan of the fact feeds eight metrics: the summary is computed
+        # once and checkpointed to the shared folder, cutting its lineage.
+        ensure_checkpoint_dir(spark)
+        summary = fact_summary(fact).checkpoint()
+        counts.update(publish_metrics(spark, ws, metric_frames(fact, top_n, threshold, summary)))
     rows = [(f"gold_{name}", n) for name, n in counts.items()]
     return spark.createDataFrame(rows, AUDIT_SCHEMA)
 

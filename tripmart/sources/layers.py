@@ -60,6 +60,16 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint`` write to the shared folder; return it."""
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    root = shared_root(spark)
+    spark.sparkContext.setCheckpointDir(f"{root}/rdd-checkpoints")
+    return spark.sparkContext.getCheckpointDir()
+
+
 def workspace_for(spark: SparkSession, source_dir: str, root: str | None = None) -> Workspace:
     """Workspace for the layers built from ``source_dir``.
 
