@@ -2,8 +2,9 @@
 
 All are grouped aggregates, windows over pre-aggregated rows, or joins of
 tables that were first reduced to one row per key, so no join multiplies a
-hot key.  Percentiles and distinct-count estimates use Spark's mergeable
-sketches, which are partially aggregated before the shuffle.
+hot key; overlapping trips use the interval–point range join, which emits
+only real matches.  Percentiles and distinct-count estimates use Spark's
+mergeable sketches, which are partially aggregated before the shuffle.
 """
 
 from __future__ import annotations

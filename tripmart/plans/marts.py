@@ -1,15 +1,15 @@
 """Jobs that write the clean and gold layers.
 
-These are the only modules that run actions.  Each write replaces a whole
-table, so rerunning a job after a stop at any point rewrites every table it
-owns and leaves none partial or doubled.  The trip fact is written once and
-read back, so all twelve metrics read the same materialised rows instead of
-re-running the join for each of them.
-
-Gold tables carry a fingerprint of the source files they were built from.
-Single-metric and report queries reuse a published table while its sources
-are unchanged and rebuild it otherwise; the full publishing job always
-rebuilds everything.
+Each write replaces a whole table, so rerunning a job after a stop at any
+point rewrites every table it owns and leaves none partial or doubled.  The
+trip fact is written once and read back, so all twelve metrics read the same
+materialised rows instead of re-running the join for each of them; eight of
+the metrics come from one checkpointed summary of the fact.
+
+Clean and gold tables record a fingerprint of the source files they were
+built from (a hidden marker folder for clean tables, a table property for
+gold tables).  Queries reuse a table while its sources are unchanged and
+rebuild it otherwise; the full cleaning and publishing jobs always rebuild.
 """
 
 from __future__ import annotations

@@ -5,7 +5,9 @@ Each function takes a session and the folder that holds ``viagem.parquet``,
 columns plus ``source_path``), writes whatever layer tables the query owns
 into the session's shared workspace (see
 :func:`tripmart.sources.layers.workspace_for`) and returns the query's result
-as a DataFrame.  Reports read the published gold tables, not the fact.
+as a DataFrame.  Reports read the published gold tables, not the fact;
+analyses read the clean tables and the published fact, which are built on
+first use and reused while the source files are unchanged.
 """
 
 from __future__ import annotations
