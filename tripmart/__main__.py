@@ -2,6 +2,7 @@
 
     python -m tripmart refresh <landing_dir> [--workspace-key KEY]
     python -m tripmart query <name> <raw_parquet_dir> [--show N] [--out DIR]
+    python -m tripmart check-headers <landing_dir>
     python -m tripmart list
 
 ``refresh`` loads every yearly CSV file under ``landing_dir``, cleans the
@@ -19,7 +20,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from tripmart.operators.header_checks import header_drift_check, normalize_headers
 from tripmart.plans import ingest, source_jobs
+from tripmart.sources.raw_files import landing_headers
 from tripmart.sources.layers import workspace_for
 from tripmart.streaming import source_streams
 
@@ -49,6 +52,8 @@ def main(argv: list[str] | None = None) -> int:
     query.add_argument("source_dir")
     query.add_argument("--show", type=int, default=20)
     query.add_argument("--out", help="write the result here as Parquet instead of showing it")
+    check = sub.add_parser("check-headers", help="list yearly files whose header drifts, before loading")
+    check.add_argument("landing_dir")
     sub.add_parser("list", help="list the queries")
     args = parser.parse_args(argv)
 
@@ -57,6 +62,11 @@ def main(argv: list[str] | None = None) -> int:
         print("\n".join(queries))
         return 0
     spark = SparkSession.builder.appName(f"tripmart-{args.command}").getOrCreate()
+    if args.command == "check-headers":
+        headers = landing_headers(spark, args.landing_dir)
+        normalize_headers(headers).where("NOT is_valid").show(100, truncate=False)
+        header_drift_check(headers).show(100, truncate=False)
+        return 0
     if args.command == "refresh":
         ws = workspace_for(spark, args.workspace_key or args.landing_dir)
         ingest.refresh_all_layers(spark, args.landing_dir, ws).show(100, truncate=False)
