@@ -62,6 +62,9 @@ def main(argv: list[str] | None = None) -> int:
         print("\n".join(queries))
         return 0
     spark = SparkSession.builder.appName(f"tripmart-{args.command}").getOrCreate()
+    # Glob paths make Spark log a harmless stack trace at WARN; keep the
+    # command's output readable.
+    spark.sparkContext.setLogLevel("ERROR")
     if args.command == "check-headers":
         headers = landing_headers(spark, args.landing_dir)
         normalize_headers(headers).where("NOT is_valid").show(100, truncate=False)
