@@ -45,3 +45,14 @@ def test_waves_and_restarts(spark):
     trips = file_ingest.loaded_table(spark, out, "viagem")
     got = sorted((r.identificador_do_processo_de_viagem, r.valor_diarias) for r in trips.collect())
     assert got == [("001", "1,00"), ("002", "2,00"), ("003", "3,00")]
+
+
+def test_new_column_in_a_later_batch(spark):
+    landing = tempfile.mkdtemp(prefix="tripmart-arrivals-")
+    out = tempfile.mkdtemp(prefix="tripmart-loaded-")
+    _write(landing, "2015/2015_Viagem.csv", ["Identificador do processo de viagem", "001"])
+    file_ingest.run_file_ingest(spark, landing, out)
+    _write(landing, "2016/2016_Viagem.csv", ["Identificador do processo de viagem;Coluna Nova", "002;x"])
+    file_ingest.run_file_ingest(spark, landing, out)
+    got = sorted((r.identificador_do_processo_de_viagem, r.coluna_nova) for r in file_ingest.loaded_table(spark, out, "viagem").collect())
+    assert got == [("001", None), ("002", "x")]

@@ -80,9 +80,13 @@ def run_file_ingest(
 
 
 def loaded_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame | None:
-    """All rows loaded so far into raw table ``name``, or None before its first file."""
+    """All rows loaded so far into raw table ``name``, or None before its first file.
+
+    Batches are read with schema merging: a file with a column no earlier
+    file had adds that column, NULL on older rows.
+    """
     try:
-        return spark.read.parquet(f"{out_dir}/tables/{name}").drop("batch")
+        return spark.read.option("mergeSchema", "true").parquet(f"{out_dir}/tables/{name}").drop("batch")
     except AnalysisException:
         return None
 
