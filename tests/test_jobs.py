@@ -59,3 +59,19 @@ def test_clean_all_law(spark):
         assert r.removed == r.rows_before - r.rows_after >= 0
         clean = read_table(spark, ws.path("clean", name), ws.fmt)
         assert drop_repeats(clean).count() == clean.count() == r.rows_after
+
+
+def test_partitioned_layers(spark):
+    import tempfile
+
+    from tripmart.plans.marts import clean_from_source
+    from tripmart.sources.layers import Workspace
+
+    ws = Workspace(root=tempfile.mkdtemp(prefix="tripmart-parts-"), database="tripmart_parts_test",
+                   partition_by=("source_year",))
+    src = data_dir("sf0.001")
+    audit = {r.table_name: r.rows_after for r in clean_from_source(spark, ws, src, [TABLES["viagem"]]).collect()}
+    table = read_table(spark, ws.path("clean", "viagem"), ws.fmt)
+    assert table.count() == audit["viagem"]
+    one_year = table.where("source_year = '2015'")
+    assert "PartitionFilters: [isnotnull(source_year" in one_year._jdf.queryExecution().executedPlan().toString()

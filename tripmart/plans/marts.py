@@ -74,7 +74,7 @@ def _write_clean(spark: SparkSession, ws: Workspace, name: str, raw: DataFrame)
     before, after = Observation(f"raw_{name}"), Observation(f"clean_{name}")
     counted = raw.observe(before, F.count(F.lit(1)).alias("rows"))
     cleaned = clean_table(counted, TABLES[name]).observe(after, F.count(F.lit(1)).alias("rows"))
-    write_table(cleaned, ws.path("clean", name), ws.fmt)
+    write_table(cleaned, ws.path("clean", name), ws.fmt, ws.partition_by)
     n_before, n_after = before.get["rows"], after.get["rows"]
     log.info("clean %s: %d -> %d rows", name, n_before, n_after)
     return name, n_before, n_after, n_before - n_after

@@ -30,6 +30,10 @@ class Workspace:
     root: str
     database: str
     fmt: str = DEFAULT_FORMAT
+    # Columns to partition raw and clean table folders by (for example
+    # ("source_year",)), so jobs that filter on them read only the matching
+    # folders; none by default.
+    partition_by: tuple[str, ...] = ()
 
     def path(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
@@ -96,9 +100,12 @@ def workspace_lock(ws: Workspace) -> threading.RLock:
         return _locks.setdefault(ws.root, threading.RLock())
 
 
-def write_table(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT) -> None:
+def write_table(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT, partition_by: tuple[str, ...] = ()) -> None:
     """Replace the table at ``path`` with ``df``, schema included."""
-    df.write.format(fmt).mode("overwrite").save(path)
+    writer = df.write.format(fmt).mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(path)
 
 
 def read_table(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
