@@ -16,16 +16,32 @@ import re
 import unicodedata
 
 import pandas as pd
+from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
-_NON_ALNUM = re.compile(r"[^0-9A-Za-z]+")
+
+def _header_rule():
+    """Build the normalisation rule as a nested function.
+
+    Nested functions are shipped to Python workers by value, so the pandas
+    UDF below runs on executors that do not have this package installed.
+    """
+    non_alnum = re.compile(r"[^0-9A-Za-z]+")
+
+    def normalize(text: str) -> str:
+        ascii_text = unicodedata.normalize("NFKD", text).encode("ascii", "ignore").decode("ascii")
+        return non_alnum.sub("_", ascii_text).strip("_").lower()
+
+    return normalize
+
+
+_RULE = _header_rule()
 
 
 def normalize_header(text: str) -> str:
     """Normalised column name of one raw header."""
-    ascii_text = unicodedata.normalize("NFKD", text).encode("ascii", "ignore").decode("ascii")
-    return _NON_ALNUM.sub("_", ascii_text).strip("_").lower()
+    return _RULE(text)
 
 
 class HeaderError(ValueError):
@@ -44,7 +60,11 @@ def check_header(names: list[str], raw: list[str], where: str) -> None:
         seen[n] = r
 
 
-@pandas_udf(StringType())
-def normalized_name(headers: pd.Series) -> pd.Series:
+def normalized_name(col: Column | str) -> Column:
     """Vectorised :func:`normalize_header` over a column of header texts."""
-    return headers.map(lambda h: None if h is None else normalize_header(h))
+    rule = _RULE
+
+    def names(headers: pd.Series) -> pd.Series:
+        return headers.map(lambda h: None if h is None else rule(h))
+
+    return pandas_udf(names, StringType())(col)
