@@ -1,6 +1,7 @@
 """Session settings sized for a run, for building cluster sessions.
 
-The jobs never change the settings of the session they are given; a
+The jobs leave the settings of the session they are given alone (except
+naming a temporary checkpoint folder in local mode when none is set); a
 deployment passes these to ``SparkSession.builder.config`` instead.
 """
 
