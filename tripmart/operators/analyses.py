@@ -237,6 +237,7 @@ def orphan_legs(legs: DataFrame, trips: DataFrame) -> DataFrame:
 
 
 def spend_by_agency_month(fact: DataFrame) -> DataFrame:
+    """Spend and trips per (agency, year, month); NULL keys are groups."""
     return fact.groupBy("agency", "year", "month").agg(F.sum("net_cost").alias("total_spend"), _count().alias("trips"))
 
 
@@ -273,6 +274,7 @@ def cumulative_agency_spend(fact: DataFrame) -> DataFrame:
 
 
 def urgent_share_by_agency_year(fact: DataFrame) -> DataFrame:
+    """Trips, urgent and unknown-urgency trips and the urgent share per (agency, year)."""
     return (
         fact.groupBy("agency", "year")
         .agg(

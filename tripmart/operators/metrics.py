@@ -24,14 +24,17 @@ Z_THRESHOLD = 3.0
 
 
 def total_spend() -> Column:
+    """Sum of net cost."""
     return F.sum("net_cost").alias("total_spend")
 
 
 def trips() -> Column:
+    """Row count."""
     return F.count(F.lit(1)).alias("trips")
 
 
 def avg_spend() -> Column:
+    """Mean net cost per trip."""
     return F.avg("net_cost").alias("avg_spend")
 
 

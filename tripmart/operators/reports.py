@@ -35,14 +35,17 @@ def top_by(df: DataFrame, measure: str, key: list[str], k: int) -> DataFrame:
 
 
 def top_agencies_by_spend(ranking: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` agencies with the highest spend."""
     return top_by(ranking, "total_spend", ["agency"], k)
 
 
 def top_agencies_per_traveler(per_traveler: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` agencies with the highest spend per traveler, NULL ratios last."""
     return top_by(per_traveler, "spend_per_traveler", ["agency"], k)
 
 
 def top_agencies_by_duration(durations: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` agencies with the longest mean trip, NULL means last."""
     return top_by(durations, "avg_duration_days", ["agency"], k)
 
 
@@ -84,6 +87,7 @@ def traveler_leaderboard(top_travelers: DataFrame) -> DataFrame:
 
 
 def destination_leaderboard(top_destinations: DataFrame) -> DataFrame:
+    """Top destinations renamed for display, most trips first."""
     return top_destinations.select(
         F.col("dest_city").alias("city"), F.col("dest_state").alias("state"), "trips", "total_spend"
     ).orderBy(F.col("trips").desc(), F.col("city").asc_nulls_last(), F.col("state").asc_nulls_last())

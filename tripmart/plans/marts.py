@@ -88,6 +88,7 @@ def clean_tables(spark: SparkSession, ws: Workspace, raw: dict[str, DataFrame])
 
 
 def read_clean(spark: SparkSession, ws: Workspace, spec: TableSpec) -> DataFrame:
+    """The clean table of ``spec`` as written in the workspace."""
     return read_table(spark, ws.path("clean", spec.name), ws.fmt)
 
 
@@ -204,6 +205,7 @@ def publish_marts(
 
 
 def fact_sources(source_dir: str) -> list[str]:
+    """The source tables the trip fact is built from."""
     return [table_path(source_dir, TRIPS.name), table_path(source_dir, LEGS.name)]
 
 

@@ -168,38 +168,47 @@ def overview_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def top_agencies_by_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 agencies with the highest spend, from the published ranking."""
     return reports.top_agencies_by_spend(_published(spark, source_dir, "ranking_orgaos"))
 
 
 def top_agencies_per_traveler(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 agencies with the highest spend per traveler, from the published table."""
     return reports.top_agencies_per_traveler(_published(spark, source_dir, "gasto_per_capita_orgao"))
 
 
 def top_agencies_by_duration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 agencies with the longest mean trip, from the published table."""
     return reports.top_agencies_by_duration(_published(spark, source_dir, "duracao_media_por_orgao"))
 
 
 def urgency_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Urgent and regular trips with display labels, from the published table."""
     return reports.urgency_report(_published(spark, source_dir, "urgente_vs_normal"))
 
 
 def transport_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each first-leg transport mode's share of trips, from the published table."""
     return reports.transport_share(_published(spark, source_dir, "meio_transporte"))
 
 
 def seasonality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly spend with month labels, from the published table."""
     return reports.seasonality_report(_published(spark, source_dir, "sazonalidade_mensal"))
 
 
 def traveler_leaderboard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top travelers by spend without the masked id, from the published table."""
     return reports.traveler_leaderboard(_published(spark, source_dir, "top_viajantes"))
 
 
 def destination_leaderboard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top first-leg destinations for display, from the published table."""
     return reports.destination_leaderboard(_published(spark, source_dir, "top_destinos"))
 
 
 def outlier_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 200 highest-scoring spend outliers for display, from the published table."""
     return reports.outlier_report(_published(spark, source_dir, "outliers"))
 
 
@@ -222,62 +231,77 @@ def payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def spend_by_payment_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payments, total and NULL amounts per paying agency and payment type."""
     return analyses.spend_by_payment_type(_clean(spark, source_dir, PAYMENTS))
 
 
 def ticket_fee_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fares, fees and fee share per issue year and transport mode."""
     return analyses.ticket_fee_summary(_clean(spark, source_dir, TICKETS))
 
 
 def ticket_lead_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days from ticket issue to trip start, per agency of single-version trips."""
     return analyses.ticket_lead_time(_clean(spark, source_dir, TICKETS), _fact(spark, source_dir))
 
 
 def trips_without_legs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows whose trip id has no clean leg."""
     return analyses.trips_without_legs(_fact(spark, source_dir), _clean(spark, source_dir, LEGS))
 
 
 def spend_by_agency_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spend and trips per agency, year and month."""
     return analyses.spend_by_agency_month(_fact(spark, source_dir))
 
 
 def agency_year_over_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each agency's yearly spend against the year before, with growth."""
     return analyses.agency_year_over_year(_fact(spark, source_dir))
 
 
 def top_travelers_per_agency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Travelers ranked by spend within their agency, rank 10 and ties included."""
     return analyses.top_travelers_per_agency(_fact(spark, source_dir))
 
 
 def destination_state_visits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Legs, trips and allowance days per destination country and state."""
     return analyses.destination_state_visits(_clean(spark, source_dir, LEGS))
 
 
 def route_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Legs, trips and air legs per origin and destination city pair."""
     return analyses.route_pairs(_clean(spark, source_dir, LEGS))
 
 
 def legs_per_trip_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips and mean cost by number of clean legs."""
     return analyses.legs_per_trip_profile(_fact(spark, source_dir), _clean(spark, source_dir, LEGS))
 
 
 def urgent_share_by_agency_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Urgent, unknown and total trips per agency and year, with the urgent share."""
     return analyses.urgent_share_by_agency_year(_fact(spark, source_dir))
 
 
 def cumulative_agency_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Running total of each agency's yearly spend."""
     return analyses.cumulative_agency_spend(_fact(spark, source_dir))
 
 
 def spend_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spend by agency and year with per-agency subtotals and a grand total."""
     return analyses.spend_rollup(_fact(spark, source_dir))
 
 
 def agency_month_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per agency with twelve monthly spend columns and their total."""
     return analyses.agency_month_pivot(_fact(spark, source_dir))
 
 
 def overlapping_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of one traveler's trips whose date ranges overlap, with the shared days."""
     return analyses.overlapping_trips(_fact(spark, source_dir))
 
 
@@ -291,34 +315,41 @@ def invalid_value_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def conflicting_trip_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trip ids with several clean versions and the columns that differ."""
     return analyses.conflicting_trip_versions(
         _clean(spark, source_dir, TRIPS), read_raw(spark, source_dir, TRIPS.name)
     )
 
 
 def duplicate_payment_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw, clean and removed payments and removed amount per payment type."""
     return analyses.duplicate_payment_report(
         read_raw(spark, source_dir, PAYMENTS.name), _clean(spark, source_dir, PAYMENTS)
     )
 
 
 def late_filed_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw trip rows filed in a year other than their start year."""
     return analyses.late_filed_trips(read_raw(spark, source_dir, TRIPS.name))
 
 
 def orphan_legs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean legs whose trip id matches no clean trip, grouped by that id."""
     return analyses.orphan_legs(_clean(spark, source_dir, LEGS), _clean(spark, source_dir, TRIPS))
 
 
 def percentile_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips above their agency's 99th percentile of cost."""
     return analyses.percentile_outliers(_fact(spark, source_dir))
 
 
 def approx_travelers_per_agency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct traveler ids and exact trips per agency."""
     return analyses.approx_travelers_per_agency(_fact(spark, source_dir))
 
 
 def spend_quantiles_by_agency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile of trip cost per agency."""
     return analyses.spend_quantiles_by_agency(_fact(spark, source_dir))
 
 

@@ -16,6 +16,7 @@ from tripmart.schema import INGESTED_AT, SOURCE_PATH, SOURCE_YEAR
 
 
 def table_path(source_dir: str, name: str) -> str:
+    """Path of table ``name`` in a folder of Parquet tables."""
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -109,10 +109,12 @@ def write_table(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT, partition_b
 
 
 def read_table(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
+    """The table stored at ``path``."""
     return spark.read.format(fmt).load(path)
 
 
 def ensure_database(spark: SparkSession, ws: Workspace) -> None:
+    """Create the workspace's catalog database if it does not exist."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS spark_catalog.{ws.database} LOCATION '{ws.root}/catalog'")
 
 
@@ -174,4 +176,5 @@ def table_property(spark: SparkSession, table: str, key: str) -> str | None:
 
 
 def set_table_property(spark: SparkSession, table: str, key: str, value: str) -> None:
+    """Set one table property."""
     spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{key}' = '{value}')")
