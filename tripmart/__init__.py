@@ -9,9 +9,13 @@ Yearly CSV exports of federal business-travel spending go through three layers:
 
 Every step is a DataFrame transformation built from Spark's own functions, so
 Catalyst prunes columns, pushes filters into the Parquet scans and plans the
-shuffles.  Only the job modules in :mod:`tripmart.plans` run actions.
+shuffles.  Writes run in the job modules (:mod:`tripmart.plans`,
+:mod:`tripmart.streaming`); the only other actions are small measurements
+taken before a plan is chosen (the row count behind a size-checked broadcast,
+the longest interval of a range join).
 """
 
 from tripmart.schema import LEGS, PAYMENTS, TABLES, TICKETS, TRIPS, TableSpec
 
-__all__ = ["LEGS", "PAYMENTS", "TABLES", "TICKETS", "TRIPS", "TableSpec"]
+__version__ = "0.1.0"
+__all__ = ["LEGS", "PAYMENTS", "TABLES", "TICKETS", "TRIPS", "TableSpec", "__version__"]
