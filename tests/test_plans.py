@@ -66,3 +66,14 @@ def test_top_per_group_limits_before_the_shuffle(fact):
 def test_no_pairs_within_groups(spark, name):
     text = plan(getattr(jobs, name)(spark, data_dir("sf0.001")))
     assert not any(n in text for n in PAIR_NODES + PYTHON_NODES)
+
+
+def test_trip_id_filter_reaches_the_leg_scan(fact):
+    assert "PushedFilters: [IsNotNull(identificador_do_processo_de_viagem)]" in plan(fact)
+
+
+def test_clean_layer_reads_only_used_columns(spark):
+    text = plan(jobs.route_pairs(spark, data_dir("sf0.001")))
+    schemas = [line for line in text.splitlines() if "ReadSchema" in line]
+    assert schemas and all("numero_diarias" not in s and "origem_data" not in s for s in schemas)
+    assert any("origem_cidade" in s and "meio_de_transporte" in s for s in schemas)
