@@ -29,8 +29,8 @@ from tripmart.llm.components import components
 BANDS, ROWS = 30, 5
 #: Bits of an odd sketch.
 SKETCH = 512
-#: How far below the wanted similarity an estimate may lie; about five standard errors.
-MARGIN = 0.2
+#: How far below the wanted similarity an estimate may lie; over three standard errors.
+MARGIN = 0.12
 
 _rng = np.random.default_rng(11)
 _XOR = _rng.integers(0, 2**32, (BANDS * ROWS, 1), np.uint32)

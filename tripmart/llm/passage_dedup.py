@@ -17,10 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm.common import WordHashes, documents, run_hashes, slices, stored
+from tripmart.llm.common import WordHashes, documents, run_hashes, slices
 
 WINDOW = 13
-SLICE_DOCUMENTS = 4096
+SLICE_DOCUMENTS = 1024
 #: Text that one hash range stands for; a few million windows.
 RANGE_BYTES = 8_000_000
 
@@ -43,17 +43,18 @@ def _firsts(windows: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _windows(texts: DataFrame, words: int, ranges: int) -> DataFrame:
-    """Packed windows of each hash range, and repeats already seen inside a task (with range -1)."""
+    """Packed windows of each hash range; repeats already seen inside a task have ranges below 0."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
+        hashes = WordHashes(300_000)
         edges = np.array([i * (2**64 // ranges) for i in range(1, ranges)], np.uint64)
         for batch in slices(batches, SLICE_DOCUMENTS):
             runs = [run_hashes(hashes.of(text.as_py().split()), words) for text in batch.column(1)]
             owners = np.repeat(batch.column(0).to_numpy(), [len(run) for run in runs])
             windows, ids, first = _firsts(np.concatenate(runs), owners)
             again = ids > first
-            parts = [(-1, windows[again], ids[again])]
+            # These need no further comparison, so any group will do: each slice takes its own.
+            parts = [(-1 - int(windows[0]) % ranges if len(windows) else -1, windows[again], ids[again])]
             once = np.append(True, windows[1:] != windows[:-1])[: len(windows)]
             windows, ids = windows[once], ids[once]
             cuts = [0, *np.searchsorted(windows, edges).tolist(), len(windows)]
@@ -72,19 +73,15 @@ def _windows(texts: DataFrame, words: int, ranges: int) -> DataFrame:
 
 
 def _repeats(entries: pd.DataFrame) -> pd.DataFrame:
-    """Windows of one hash range that a smaller id has too."""
+    """Windows of one hash range that a smaller id has too; ranges below 0 hold nothing else."""
     windows = np.concatenate([_unpacked(data) for data in entries["windows"]])
     ids = np.concatenate([_unpacked(data) for data in entries["ids"]])
+    if entries["range"].iloc[0] < 0:
+        return pd.DataFrame({"id": ids, "window": windows})
     windows, ids, first = _firsts(windows, ids)
     return pd.DataFrame({"id": ids[ids > first], "window": windows[ids > first]})
 
 
-def _unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for windows, ids in zip(batch["windows"], batch["ids"], strict=True):
-            yield pd.DataFrame({"id": _unpacked(ids), "window": _unpacked(windows)})
-
-
 def covered_words(runs: np.ndarray, repeated: np.ndarray, words: int) -> np.ndarray:
     """Which words of a document lie in a repeated window, given the hashes of its windows."""
     starts = np.isin(runs.view(np.int64), repeated)
@@ -106,13 +103,12 @@ def remove_repeated_passages(docs: DataFrame, words: int = WINDOW, id_col: str =
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
     known = texts.filter("id is not null")
     size = known.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    windows = stored(_windows(known, words, size // RANGE_BYTES + 1), "windows")
-    repeats = windows.filter("range >= 0").groupBy("range").applyInPandas(_repeats, "id long, window long")
-    repeats = repeats.unionByName(windows.filter("range < 0").select("windows", "ids").mapInPandas(_unpack, "id long, window long"))
+    windows = _windows(known, words, size // RANGE_BYTES + 1)
+    repeats = windows.groupBy("range").applyInPandas(_repeats, "id long, window long")
     repeated = repeats.groupBy("id").agg(F.collect_list("window").alias("repeated"))
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
+        hashes = WordHashes(300_000)
         for batch in slices(batches):
             rows = []
             for text, repeated in zip(batch.column(1), batch.column(2), strict=True):
