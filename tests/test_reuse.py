@@ -16,7 +16,7 @@ from tripmart.sources.layers import Workspace
 
 
 def _parts(path: str) -> set[str]:
-    return set(glob.glob(os.path.join(path, "part-*")))
+    return set(glob.glob(os.path.join(path, "*", "part-*")))
 
 
 def test_reuse_until_source_changes(spark):

@@ -12,13 +12,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # dd/MM/yyyy, two-digit day and month, four-digit year.
-DATE_PATTERN = r"^\d{2}/\d{2}/\d{4}$"
+DATE_PATTERN = r"^\d{2}/\d{2}/\d{4}\z"
 DATE_FORMAT = "dd/MM/yyyy"
 # HH:mm within 00:00-23:59.
-TIME_PATTERN = r"^([01]\d|2[0-3]):[0-5]\d$"
+TIME_PATTERN = r"^([01]\d|2[0-3]):[0-5]\d\z"
 # A plain decimal number after the locale rewrite: optional sign, digits with
 # at most one point, optional exponent.  Excludes NaN, Infinity and suffixes.
-NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 # Flag tokens of the exports, compared after trimming and upper-casing.
 TRUE_TOKENS = ("SIM",)
 FALSE_TOKENS = ("NAO", "NÃO")

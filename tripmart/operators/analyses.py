@@ -21,7 +21,6 @@ from tripmart.functions.parsing import (
     parse_time,
     year_of_file,
 )
-from tripmart.operators.bounded import join_small, small_frame
 from tripmart.operators.cleanse import business_columns, type_table
 from tripmart.operators.range_join import interval_point_join
 from tripmart.schema import TRIP_ID, TableSpec
@@ -375,7 +374,7 @@ def percentile_outliers(fact: DataFrame, accuracy: int = PERCENTILE_ACCURACY) ->
         .groupBy("agency")
         .agg(F.percentile_approx("net_cost", 0.99, accuracy).alias("p99"))
     )
-    scored = join_small(fact.where(F.col("agency").isNotNull()), p99, on=["agency"])
+    scored = fact.where(F.col("agency").isNotNull()).join(p99, on=["agency"])
     return scored.where(F.col("net_cost") > F.col("p99")).select("trip_id", "agency", "net_cost", "p99")
 
 
@@ -506,10 +505,8 @@ def conflicting_trip_versions(clean_trips: DataFrame, raw_trips: DataFrame) -> D
         .where(F.col("versions") >= 2)
         .select("trip_id")
     )
-    keep = small_frame(ids)
-    keep = ids if keep is None else keep
-    versions = clean_trips.withColumnRenamed(TRIP_ID, "trip_id").join(keep, on="trip_id", how="left_semi")
-    raw = raw_trips.withColumnRenamed(TRIP_ID, "trip_id").join(keep, on="trip_id", how="left_semi")
+    versions = clean_trips.withColumnRenamed(TRIP_ID, "trip_id").join(ids, on="trip_id", how="left_semi")
+    raw = raw_trips.withColumnRenamed(TRIP_ID, "trip_id").join(ids, on="trip_id", how="left_semi")
 
     columns = [c for c in business_columns(clean_trips) if c != TRIP_ID]
     aggs = [_count().alias("versions")]

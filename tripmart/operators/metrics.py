@@ -15,8 +15,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.operators.bounded import join_small
-
 # Label of the overall row of the mean-cost metric (the exports' own wording).
 ALL_AGENCIES = "TODOS OS ÓRGÃOS"
 TOP_N = 100
@@ -183,12 +181,11 @@ def spend_outliers(fact: DataFrame, threshold: float = Z_THRESHOLD) -> DataFrame
     agency's mean, either side; highest signed z first.
 
     NULL agencies, one-trip agencies (no deviation) and agencies whose costs
-    are all equal are never flagged.  The per-agency statistics are joined back
-    through :func:`join_small`, which broadcasts them only after checking
-    their row count, so the fact is scanned without a shuffle.
+    are all equal are never flagged.  The per-agency statistics are joined back;
+    Spark broadcasts them when they are small.
     """
     stats = agency_cost_stats(fact).where((F.col("lo") < F.col("hi")) & F.col("sd").isNotNull())
-    scored = join_small(fact.where(F.col("agency").isNotNull()), stats, on=["agency"]).withColumn(
+    scored = fact.where(F.col("agency").isNotNull()).join(stats, on=["agency"]).withColumn(
         "z_score", (F.col("net_cost") - F.col("mean")) / F.col("sd")
     )
     return (

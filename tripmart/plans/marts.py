@@ -35,6 +35,7 @@ from tripmart.operators.metrics import (
 from tripmart.schema import LEGS, TABLES, TRIPS, TableSpec
 from tripmart.sources.exports import read_raw, table_path
 from tripmart.sources.layers import (
+    current_version,
     SOURCE_PROPERTY,
     Workspace,
     ensure_checkpoint_dir,
@@ -93,7 +94,7 @@ def read_clean(spark: SparkSession, ws: Workspace, spec: TableSpec) -> DataFrame
 
 
 # A clean table's source fingerprint lives in a hidden folder inside the
-# table's own folder, so any overwrite of the table removes it.
+# folder of its version, so a new version starts without one.
 MARKER = "_source_fingerprint"
 
 
@@ -101,7 +102,7 @@ def _marker(spark: SparkSession, path: str) -> str | None:
     # Spark skips a folder whose name starts with "_" even when named
     # directly, so the marker's part files are named through a glob.
     try:
-        row = spark.read.text(f"{path}/{MARKER}/part-*").first()
+        row = spark.read.text(f"{current_version(spark, path)}/{MARKER}/part-*").first()
     except AnalysisException:
         return None
     return row.value if row else None
@@ -114,7 +115,7 @@ def _clean_fingerprint(spark: SparkSession, source_dir: str, spec: TableSpec) ->
 def mark_clean(spark: SparkSession, ws: Workspace, source_dir: str, spec: TableSpec, fingerprint: str | None = None) -> None:
     """Record which source files the clean table of ``spec`` was written from."""
     value = fingerprint or _clean_fingerprint(spark, source_dir, spec)
-    path = f"{ws.path('clean', spec.name)}/{MARKER}"
+    path = f"{current_version(spark, ws.path('clean', spec.name))}/{MARKER}"
     spark.createDataFrame([(value,)], "value string").write.mode("overwrite").text(path)
 
 
@@ -227,17 +228,18 @@ def ensure_fact(spark: SparkSession, ws: Workspace, source_dir: str, fingerprint
     return read_published(spark, ws, FACT_TABLE)
 
 
-def ensure_metric(spark: SparkSession, ws: Workspace, source_dir: str, name: str) -> DataFrame:
+def ensure_metric(spark: SparkSession, ws: Workspace, source_dir: str, name: str, republish: bool = False) -> DataFrame:
     """Published metric ``name`` of ``source_dir``, in the metric's order.
 
     The metric is recomputed from the published fact, and the fact rebuilt,
-    only when the source files changed since they were published.
+    only when the source files changed since they were published.  With
+    ``republish`` the metric is computed and published anew in any case.
     """
     if name not in METRICS:
         raise KeyError(f"unknown metric table {name!r}")
     with workspace_lock(ws):
         fingerprint = source_fingerprint(spark, fact_sources(source_dir))
-        if not _is_current(spark, ws, name, fingerprint):
+        if republish or not _is_current(spark, ws, name, fingerprint):
             fact = ensure_fact(spark, ws, source_dir, fingerprint)
             publish(spark, ws, name, metric_frames(fact)[name])
             set_table_property(spark, ws.gold_name(name), SOURCE_PROPERTY, fingerprint)
@@ -256,7 +258,7 @@ def export_marts(spark: SparkSession, ws: Workspace, out_dir: str, single_file:
     def export(name: str) -> tuple[str, int]:
         path = f"{out_dir.rstrip('/')}/{name}"
         table = read_published(spark, ws, name)
-        write_table(table.coalesce(1) if single_file else table, path, "parquet")
+        (table.coalesce(1) if single_file else table).write.mode("overwrite").parquet(path)
         return name, spark.read.parquet(path).count()
 
     with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:

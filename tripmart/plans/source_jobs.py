@@ -18,7 +18,6 @@ from tripmart.operators import analyses, header_checks, reports
 from tripmart.operators import fact as fact_ops
 from tripmart.operators.metrics import FACT_TABLE, METRICS
 from tripmart.plans.marts import (
-    clean_frame,
     clean_from_source,
     ensure_clean,
     ensure_fact,
@@ -71,6 +70,11 @@ def clean_tickets(spark: SparkSession, source_dir: str) -> DataFrame:
     return _clean_one(spark, source_dir, TICKETS)
 
 
+def layer_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Read the stored clean trip table, cleaning the source only if it changed since."""
+    return ensure_clean(spark, workspace_for(spark, source_dir), source_dir, TRIPS)
+
+
 def clean_all(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the four clean tables; rows before, after and removed per table."""
     return clean_from_source(spark, workspace_for(spark, source_dir), source_dir, list(TABLES.values()))
@@ -90,14 +94,14 @@ def trip_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     ws = workspace_for(spark, source_dir)
     with workspace_lock(ws):
         fingerprint = source_fingerprint(spark, fact_sources(source_dir))
-        publish_fact(spark, ws, clean_frame(spark, source_dir, TRIPS), clean_frame(spark, source_dir, LEGS))
+        publish_fact(spark, ws, ensure_clean(spark, ws, source_dir, TRIPS), ensure_clean(spark, ws, source_dir, LEGS))
         _stamp(spark, ws, [FACT_TABLE], fingerprint)
     return read_published(spark, ws, FACT_TABLE)
 
 
 def _metric(name: str):
     def run(spark: SparkSession, source_dir: str) -> DataFrame:
-        return ensure_metric(spark, workspace_for(spark, source_dir), source_dir, name)
+        return ensure_metric(spark, workspace_for(spark, source_dir), source_dir, name, republish=True)
 
     return run
 
@@ -133,7 +137,7 @@ def publish_marts(spark: SparkSession, source_dir: str) -> DataFrame:
     ws = workspace_for(spark, source_dir)
     with workspace_lock(ws):
         fingerprint = source_fingerprint(spark, fact_sources(source_dir))
-        audit = publish_all(spark, ws, clean_frame(spark, source_dir, TRIPS), clean_frame(spark, source_dir, LEGS))
+        audit = publish_all(spark, ws, ensure_clean(spark, ws, source_dir, TRIPS), ensure_clean(spark, ws, source_dir, LEGS))
         _stamp(spark, ws, [FACT_TABLE, *METRICS], fingerprint)
     return audit
 

@@ -3,8 +3,8 @@
 A :class:`Workspace` is a folder on shared storage plus a catalog database.
 Raw and clean tables are folders under it; gold tables are catalog tables
 ``<database>.gold_<name>`` whose files also sit under it.  Every write
-replaces the whole table, schema included, so a rerun after a stop simply
-writes everything again and never appends to a partial table.
+makes a new version of the whole table, schema included, and readers switch to
+it once it is complete.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ import hashlib
 import logging
 import tempfile
 import threading
+import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -100,17 +102,38 @@ def workspace_lock(ws: Workspace) -> threading.RLock:
         return _locks.setdefault(ws.root, threading.RLock())
 
 
+def _new_version() -> str:
+    """Folder name of a new table version; later versions sort behind earlier ones."""
+    return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 def write_table(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT, partition_by: tuple[str, ...] = ()) -> None:
-    """Replace the table at ``path`` with ``df``, schema included."""
-    writer = df.write.format(fmt).mode("overwrite")
+    """Store ``df`` as the new version of the table at ``path``, schema included.
+
+    Earlier versions stay, so results that still read them remain valid and a
+    write that is stopped midway changes nothing.  Whoever owns the folder
+    removes versions that are no longer needed.
+    """
+    writer = df.write.format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(path)
+    writer.save(f"{path}/{_new_version()}")
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """Folder of the latest completely written version of the table at ``path``."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return None
+    complete = files.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "v*/_SUCCESS"))
+    names = sorted(status.getPath().getParent().getName() for status in complete or [])
+    return f"{path}/{names[-1]}" if names else None
 
 
 def read_table(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
-    """The table stored at ``path``."""
-    return spark.read.format(fmt).load(path)
+    """The latest version of the table stored at ``path``."""
+    return spark.read.format(fmt).load(current_version(spark, path) or path)
 
 
 def ensure_database(spark: SparkSession, ws: Workspace) -> None:
@@ -128,13 +151,10 @@ def publish(spark: SparkSession, ws: Workspace, name: str, df: DataFrame) -> int
     ensure_database(spark, ws)
     table = ws.gold_name(name)
     written = Observation(f"published_{name}")
-    (
-        df.observe(written, F.count(F.lit(1)).alias("rows"))
-        .write.format(ws.fmt)
-        .mode("overwrite")
-        .option("path", ws.path("gold", name))
-        .saveAsTable(table)
-    )
+    write_table(df.observe(written, F.count(F.lit(1)).alias("rows")), ws.path("gold", name), ws.fmt)
+    # The files of the version before stay; only the catalog entry changes.
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.sql(f"CREATE TABLE {table} USING {ws.fmt} LOCATION '{current_version(spark, ws.path('gold', name))}'")
     rows = written.get["rows"]
     log.info("published %s: %d rows", table, rows)
     return rows

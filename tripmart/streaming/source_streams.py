@@ -26,8 +26,6 @@ from tripmart.schema import PAYMENTS, TICKETS, TRIP_ID, TRIPS, TableSpec
 from tripmart.sources.exports import table_path
 from tripmart.sources.layers import workspace_for
 
-MAX_FILES_PER_TRIGGER = 16
-
 # Clean payment column → streamed output column.
 PAYMENT_RENAMES = {
     TRIP_ID: "trip_id",
@@ -48,11 +46,12 @@ def read_table_stream(spark: SparkSession, source_dir: str, spec: TableSpec) ->
 
     A table stored as a single ``<name>.parquet`` file is streamed from its
     folder with a file-name filter; a table stored as a folder is streamed
-    from the folder itself.
+    from the folder itself.  All files that have landed form one batch, so
+    results don't depend on how many files hold the rows.
     """
     path = table_path(source_dir, spec.name)
     static = spark.read.parquet(path)
-    reader = spark.readStream.schema(static.schema).option("maxFilesPerTrigger", MAX_FILES_PER_TRIGGER)
+    reader = spark.readStream.schema(static.schema)
     files = static.inputFiles()
     if len(files) == 1 and files[0].rstrip("/").endswith(f"/{spec.name}.parquet"):
         return reader.option("pathGlobFilter", f"{spec.name}.parquet").parquet(source_dir)
@@ -146,15 +145,15 @@ def ticket_windows_writer(
 
     A window is closed once the watermark (latest issue time seen minus
     ``lateness``) passes its end; rows arriving for a closed window are
-    dropped.  Tickets without an issue date or time have no place in time
-    and are left out.
+    dropped.  Repeated tickets count once.  Tickets without an issue date or
+    time have no place in time and are left out.
     """
     tickets = issue_time(type_table(read_table_stream(spark, source_dir, TICKETS), TICKETS)).where(
         F.col("issued_at").isNotNull()
     )
+    tickets = tickets.withWatermark("issued_at", lateness).dropDuplicates([*business_columns(tickets)])
     hourly = (
-        tickets.withWatermark("issued_at", lateness)
-        .groupBy(F.window("issued_at", window).alias("w"))
+        tickets.groupBy(F.window("issued_at", window).alias("w"))
         .agg(
             F.count(F.lit(1)).alias("tickets"),
             F.sum("valor_da_passagem").alias("total_fare"),
