@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from support import assert_rows_equal
 
 from tripmart.functions.parsing import net_cost
-from tripmart.operators.cleanse import clean_table, type_table
+from tripmart.operators.cleanse import business_columns, clean_table, type_table
 from tripmart.plans import source_sql as sql
 from tripmart.schema import PAYMENTS, TICKETS, TRIPS
 from tripmart.streaming import source_streams as streams
@@ -98,7 +98,9 @@ def test_windows_of_one_batch_match_brute_force(spark):
     raw = spark.read.parquet(f"{data_dir('sf0.001')}/passagem.parquet")
     raw.coalesce(1).write.parquet(f"{folder}/passagem.parquet")
     got = streams.stream_ticket_windows_watermarked(spark, folder, window="1 hour", lateness="1 day").collect()
-    timed = streams.issue_time(type_table(raw, TICKETS)).where(F.col("issued_at").isNotNull())
+    tickets = type_table(raw, TICKETS)
+    tickets = tickets.dropDuplicates(business_columns(tickets))
+    timed = streams.issue_time(tickets).where(F.col("issued_at").isNotNull())
     watermark = timed.agg(F.max("issued_at")).first()[0] - dt.timedelta(days=1)
     want = (
         timed.groupBy(F.window("issued_at", "1 hour").alias("w"))
