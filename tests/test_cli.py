@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from conftest import data_dir
 
 from tripmart.__main__ import main
+from tripmart.plans import ingest, source_jobs
 
 
 def test_list(capsys):
@@ -20,3 +22,23 @@ def test_query_to_parquet(spark):
     out = tempfile.mkdtemp(prefix="tripmart-cli-") + "/yearly"
     assert main(["query", "yearly_trend", data_dir("sf0.001"), "--out", out]) == 0
     assert spark.read.parquet(out).columns == ["year", "total_spend", "trips", "avg_spend"]
+
+
+def test_published_table_by_name(spark):
+    out = tempfile.mkdtemp(prefix="tripmart-cli-") + "/trend"
+    assert main(["query", "catalog_scan", data_dir("sf0.001"), "--table", "evolucao_anual", "--out", out]) == 0
+    trend = source_jobs.yearly_trend(spark, data_dir("sf0.001"))
+    found = spark.read.parquet(out)
+    assert sorted(found.collect()) == sorted(trend.select(found.columns).collect())
+
+
+def test_table_name_needs_catalog_scan():
+    with pytest.raises(SystemExit):
+        main(["query", "yearly_trend", "unused", "--table", "evolucao_anual"])
+
+
+def test_refresh_into_named_database(spark, monkeypatch):
+    used = []
+    monkeypatch.setattr(ingest, "refresh_all_layers", lambda spark, folder, ws: used.append(ws) or spark.range(1))
+    assert main(["refresh", "landing", "--database", "travel"]) == 0
+    assert used[0].gold_name("trips") == "spark_catalog.travel.gold_trips"

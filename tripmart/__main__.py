@@ -1,14 +1,15 @@
 """Command line: run the layer jobs or a single query from a scheduler.
 
-    python -m tripmart refresh <landing_dir> [--workspace-key KEY]
-    python -m tripmart query <name> <raw_parquet_dir> [--show N] [--out DIR]
+    python -m tripmart refresh <landing_dir> [--workspace-key KEY] [--database NAME]
+    python -m tripmart query <name> <raw_parquet_dir> [--table NAME] [--show N] [--out DIR]
     python -m tripmart check-headers <landing_dir>
     python -m tripmart list
 
 ``refresh`` loads every yearly CSV file under ``landing_dir``, cleans the
-four tables and publishes the fact and the twelve metrics.  ``query`` runs
-one query over a folder of raw Parquet tables and shows its first rows or
-writes it as Parquet.  The session comes from ``SparkSession.builder``, so
+four tables and publishes the fact and the twelve metrics, in the catalog
+database NAME if one is given.  ``query`` runs one query over a folder of raw
+Parquet tables and shows its first rows or writes it as Parquet; ``query
+catalog_scan`` reads the published table that ``--table`` names.  The session comes from ``SparkSession.builder``, so
 ``spark-submit`` settings (master, ``spark.checkpoint.dir``, …) apply.
 """
 
@@ -17,6 +18,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import sys
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
@@ -47,9 +49,11 @@ def main(argv: list[str] | None = None) -> int:
     refresh = sub.add_parser("refresh", help="load, clean and publish every layer")
     refresh.add_argument("landing_dir")
     refresh.add_argument("--workspace-key", help="name the workspace by this key instead of the landing folder")
+    refresh.add_argument("--database", help="publish the gold tables in this catalog database")
     query = sub.add_parser("query", help="run one query over raw Parquet tables")
     query.add_argument("name")
     query.add_argument("source_dir")
+    query.add_argument("--table", help="short name of the published table that catalog_scan reads")
     query.add_argument("--show", type=int, default=20)
     query.add_argument("--out", help="write the result here as Parquet instead of showing it")
     check = sub.add_parser("check-headers", help="list yearly files whose header drifts, before loading")
@@ -61,6 +65,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "list":
         print("\n".join(queries))
         return 0
+    if args.command == "query" and args.table and args.name != "catalog_scan":
+        parser.error("--table goes with catalog_scan only")
     spark = SparkSession.builder.appName(f"tripmart-{args.command}").getOrCreate()
     # Glob paths make Spark log a harmless stack trace at WARN; keep the
     # command's output readable.
@@ -72,11 +78,14 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.command == "refresh":
         ws = workspace_for(spark, args.workspace_key or args.landing_dir)
+        if args.database:
+            ws = replace(ws, database=args.database)
         ingest.refresh_all_layers(spark, args.landing_dir, ws).show(100, truncate=False)
         return 0
     if args.name not in queries:
         parser.error(f"unknown query {args.name!r}; see 'list'")
-    result = queries[args.name](spark, args.source_dir)
+    options = {"name": args.table} if args.table else {}
+    result = queries[args.name](spark, args.source_dir, **options)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:
