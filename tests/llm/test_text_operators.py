@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from tokenizers import Tokenizer
 
@@ -185,6 +186,38 @@ def test_nearest(spark):
     assert hits >= 0.9 * 300
 
 
+def test_nearest_with_uneven_lengths_and_repeated_ids(spark):
+    rng = np.random.default_rng(5)
+    vectors = rng.standard_normal((1500, 32)) + 2 * rng.standard_normal((30, 32)).repeat(50, axis=0)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[3] *= 50
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    table = spark.createDataFrame(rows + rows[40:41] * 30, "vec_id long, embedding array<double>")
+    found = nearest.nearest(table.filter("vec_id % 20 = 0"), table).collect()
+    hits = 0
+    for i in range(0, 1500, 20):
+        scores = vectors @ vectors[i]
+        scores[i] = -np.inf
+        mine = {r.vec_id for r in found if r.query_id == i}
+        assert len(mine) == 20
+        hits += len(mine & set(np.argsort(-scores)[:20].tolist()))
+    assert hits >= 0.95 * 75 * 20
+
+
+def test_nearest_returns_all_of_a_small_table(spark):
+    rows = [(i, v.tolist()) for i, v in enumerate(np.random.default_rng(6).standard_normal((15, 64)))]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    assert nearest.nearest(table, table).count() == 15 * 14
+
+
+def test_a_query_visits_cells_until_it_has_enough():
+    # All vectors lie opposite the query, so its likeliest cells are empty.
+    vectors = np.random.default_rng(7).standard_normal((400, 16)) * 0.01 - np.eye(16)[0]
+    vectors = pd.DataFrame({"id": range(400), "vector": list(vectors)})
+    query = pd.DataFrame({"id": [0], "vector": [np.eye(16)[0]]})
+    assert len(nearest._best_of_block(20)(query, vectors)) == 20
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     items = spark.createDataFrame([], "item_id long, text string")

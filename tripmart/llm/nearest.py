@@ -3,11 +3,14 @@
 A table cuts space into cells: each vector is projected on a few random lines and
 each projection is rounded down to a cell width.  A query looks into its own cell
 and into those that a small change of its projections would lead to, likeliest
-first.  The vectors found in any table are ranked by their exact inner product.
+first.  One that has found too few vectors by then goes on to the cells nearest to
+it.  The vectors found in any table are ranked by their exact inner product.
 
 Vectors are scaled and get one more component, so that the largest inner product
-becomes the smallest distance, whatever the lengths of the vectors.  Queries and
-vectors meet block by block; every block keeps only its best for each query.
+becomes the smallest distance.  This is done apart for each range of similar
+lengths, as a few long vectors would otherwise press all others into one cell.
+Queries and vectors meet block by block; every block keeps only its best for each
+query.
 """
 
 from __future__ import annotations
@@ -39,21 +42,28 @@ def probe_template(lines: int, probes: int) -> np.ndarray:
     return np.concatenate([best == 1, (best == 2)[:, ::-1]], axis=1)
 
 
-def _lifted(vectors: np.ndarray, longest: float) -> np.ndarray:
-    scaled = vectors / longest
+def _lifted(vectors: np.ndarray) -> np.ndarray:
+    scaled = vectors / np.linalg.norm(vectors, axis=1).max()
     rest = np.sqrt(np.maximum(1 - (scaled**2).sum(axis=1, keepdims=True), 0))
     return np.concatenate([scaled, rest], axis=1)
 
 
-def _found(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """Which vectors share a visited cell with each query in any table."""
+def _found(queries: np.ndarray, vectors: np.ndarray, own: np.ndarray, firsts: np.ndarray, k: int) -> np.ndarray:
+    """Which vectors share a visited cell with each query in any table.
+
+    ``own`` marks the vectors with the query's id, and ``firsts`` says where each id
+    begins.  Every query finds ``k`` ids besides its own, or all there are.
+    """
+    if len(vectors) <= max(PROBES, k):
+        return np.ones(own.shape, bool)
     rng = np.random.default_rng(23)
     template = probe_template(LINES, PROBES)
     found = np.zeros((len(queries), len(vectors)), bool)
     for _ in range(TABLES):
         lines, shift = rng.standard_normal((vectors.shape[1], LINES)), rng.random(LINES)
         radix = rng.integers(1, 2**62, LINES) | 1
-        cells, cell_of = np.unique(np.floor(vectors @ lines / CELL + shift).astype(np.int64) @ radix, return_inverse=True)
+        corners = np.floor(vectors @ lines / CELL + shift).astype(np.int64)
+        cells, member, cell_of = np.unique(corners @ radix, return_index=True, return_inverse=True)
         at = queries @ lines / CELL + shift
         home = np.floor(at).astype(np.int64)
         below = at - home
@@ -66,25 +76,44 @@ def _found(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
         row, probe = np.nonzero(cells[places] == visited)
         seen[row, places[row, probe]] = True
         found |= seen[:, cell_of]
+    k = min(k, len(firsts))
+    enough = np.logical_or.reduceat(found & ~own, firsts, axis=1).sum(axis=1) >= k
+    for i in np.flatnonzero(~enough):
+        outside = np.maximum(np.abs(at[i] - corners[member] - 0.5) - 0.5, 0)
+        turn = np.argsort(np.argsort((outside**2).sum(axis=1), kind="stable"))[cell_of]
+        turn[found[i]] = -1
+        turn_of_id = np.minimum.reduceat(np.where(own[i], len(cells), turn), firsts)
+        found[i] = turn <= np.partition(turn_of_id, k - 1)[k - 1]
     return found
 
 
-def _best_of_block(k: int, longest: float):
+def _best_of_block(k: int):
     def search(queries: pd.DataFrame, vectors: pd.DataFrame) -> pd.DataFrame:
         if queries.empty or vectors.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        vectors = vectors.sort_values("id")
         wanted, held = (np.stack(x["vector"].to_numpy()).astype(np.float64) for x in (queries, vectors))
         unit = wanted / np.linalg.norm(wanted, axis=1, keepdims=True)
-        found = _found(_lifted(unit, 1.0), _lifted(held, longest))
         query_ids, vec_ids = queries["id"].to_numpy(), vectors["id"].to_numpy()
-        scores = np.where(found & (query_ids[:, None] != vec_ids), wanted @ held.T, -np.inf)
-        last = -np.partition(-scores, min(k, len(held)) - 1, axis=1)[:, min(k, len(held)) - 1]
+        own = query_ids[:, None] == vec_ids
+        found = np.zeros(own.shape, bool)
+        halvings = np.log2(np.linalg.norm(held, axis=1))
+        halvings = np.floor(halvings.max() - halvings)
+        for similar in (np.flatnonzero(halvings == n) for n in np.unique(halvings)):
+            firsts = np.unique(vec_ids[similar], return_index=True)[1]
+            found[:, similar] = _found(_lifted(unit), _lifted(held[similar]), own[:, similar], firsts, k)
+        scores = np.where(found & ~own, wanted @ held.T, -np.inf)
+        firsts = np.unique(vec_ids, return_index=True)[1]
+        of_ids = scores if len(firsts) == len(held) else np.maximum.reduceat(scores, firsts, axis=1)
+        place = min(k, len(firsts)) - 1
+        last = -np.partition(-of_ids, place, axis=1)[:, place]
         # A little more than k, as equal vectors may differ in the last bit here.
         slack = 1e-9 * (1 + np.abs(np.where(np.isfinite(last), last, 0)))
         row, at = np.nonzero(np.isfinite(scores) & (scores >= (last - slack)[:, None]))
         exact = (wanted[row] * held[at]).sum(axis=1)
         result = pd.DataFrame({"query_id": query_ids[row], "vec_id": vec_ids[at], "score": exact})
-        return result.sort_values(["score", "vec_id"], ascending=[False, True]).groupby("query_id").head(k)
+        result = result.sort_values(["score", "vec_id"], ascending=[False, True]).drop_duplicates(["query_id", "vec_id"])
+        return result.groupby("query_id").head(k)
 
     return search
 
@@ -95,6 +124,7 @@ def nearest(
     """The ``k`` rows of ``vectors`` found with the largest inner product with each query.
 
     Returns query_id, rank (from 1), vec_id and score, ties to the smaller vec_id.
+    A query gets fewer rows only if there are fewer other ids.
     A query never finds rows with its own id, and rows that repeat an id count once.
     Rows without an id and vectors that are null, empty, zero or hold null or
     non-finite components take no part.  Vectors of different length never meet.
@@ -108,16 +138,15 @@ def nearest(
         return rows.filter("id is not null and norm > 0 and norm < double('infinity') and not isnan(norm)")
 
     held, asked = usable(vectors), usable(queries)
-    size = held.agg(F.count("*"), F.max("norm")).first()
     query_blocks = -(-asked.count() // QUERY_BLOCK) or 1
-    vector_blocks = -(-size[0] // VECTOR_BLOCK) or 1
+    vector_blocks = -(-held.count() // VECTOR_BLOCK) or 1
     every = lambda blocks: F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
     own = lambda blocks: F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
     asked = asked.select("id", "vector", F.size("vector").alias("d"), own(query_blocks).alias("q"), every(vector_blocks).alias("v"))
     held = held.select("id", "vector", F.size("vector").alias("d"), every(query_blocks).alias("q"), own(vector_blocks).alias("v"))
     keys = ["d", "q", "v"]
     found = asked.groupBy(keys).cogroup(held.groupBy(keys))
-    found = found.applyInPandas(_best_of_block(k, size[1] or 1.0), "query_id long, vec_id long, score double")
+    found = found.applyInPandas(_best_of_block(k), "query_id long, vec_id long, score double")
     found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
