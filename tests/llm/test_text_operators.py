@@ -58,6 +58,22 @@ def test_near_duplicates(docs):
     assert kept.columns == docs.columns and kept.count() == docs.count() - 3
 
 
+def test_near_duplicates_with_unlucky_samples(spark):
+    # Of many made-up pairs, the samples of this one differ most from the true similarity of 0.82.
+    rng = random.Random(6962)
+    words = [f"{rng.getrandbits(32):x}" for _ in range(110)]
+    pair = spark.createDataFrame([(1, " ".join(words[:100])), (2, " ".join(words[10:]))], "doc_id long, text string")
+    assert {r.component_id for r in near_duplicates.near_duplicates(pair, words=2).collect()} == {1}
+
+
+def test_parities_show_no_more_differences_than_there_are():
+    rng = np.random.default_rng(8)
+    for size in (1, 10, 100, 1_000, 10_000):
+        one, two = (np.unique(rng.integers(0, 2 * size, size, np.uint64)) for _ in range(2))
+        shown = np.bitwise_count((near_duplicates.parities(one) ^ near_duplicates.parities(two)).view(np.uint64)).sum()
+        assert shown <= len(np.setxor1d(one, two))
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 120)] + [(7, 7)]
     found = dict(components(spark.createDataFrame(links, "a long, b long")).collect())

@@ -4,7 +4,10 @@ Documents with equal shingle sets form one class, and one of each class goes on.
 Its MinHash samples fill bands, whose equal values make classes candidates.  They
 are also folded into a parity bitmap, an odd sketch: the bits in which two
 sketches differ tell how similar the sets are, precisely so for high similarity.
-Only pairs that pass this test are compared by their full sets.
+A second bitmap holds the parities of the whole set.  It can't show more
+differences than there are, so what it refuses is never similar enough; it tells
+most for sets of up to a few thousand shingles, the samples for larger ones.
+Only pairs that pass both tests are compared by their full sets.
 
 Within a bucket of equal bands all classes are compared with one centre at first.
 What hangs together needs no further comparison.  Only classes that stay outside
@@ -27,10 +30,10 @@ from tripmart.llm.common import WordHashes, documents, mixed, run_hashes, slices
 from tripmart.llm.components import components
 
 BANDS, ROWS = 30, 5
-#: Bits of an odd sketch.
-SKETCH = 512
-#: How far below the wanted similarity an estimate may lie; over three standard errors.
-MARGIN = 0.12
+#: Bits of an odd sketch, and of the parities of a whole set.
+SKETCH, PARITIES = 512, 1024
+#: How far below the wanted similarity an estimate may lie; five standard errors.
+MARGIN = 0.2
 
 _rng = np.random.default_rng(11)
 _XOR = _rng.integers(0, 2**32, (BANDS * ROWS, 1), np.uint32)
@@ -65,6 +68,12 @@ def fold(samples: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return bands.view(np.int64), np.packbits(odd.astype(np.uint8), axis=1).view(np.int64)
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """Bitmap (as signed integers) in which each shingle of the set has flipped one bit."""
+    odd = np.bincount((shingles % np.uint64(PARITIES)).astype(np.int64), minlength=PARITIES) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def most_different_bits(similarity: float) -> int:
     """Most bits in which the sketches of sets with this similarity, less the margin, should differ."""
     changes = 2 * BANDS * ROWS * (1 - max(similarity - MARGIN, 0))
@@ -72,21 +81,22 @@ def most_different_bits(similarity: float) -> int:
 
 
 def _sketches(docs: DataFrame, words: int) -> DataFrame:
-    """n_shingles, set_key (null without shingles), bands and odd sketch of each (id, text)."""
+    """n_shingles, set_key (null without shingles), bands, odd sketch and parities of each (id, text)."""
     schema = docs.select("id").schema.add("n_shingles", "long").add("set_key", "binary")
     schema = schema.add("bands", ArrayType(LongType())).add("odd", ArrayType(LongType()))
+    schema = schema.add("parities", ArrayType(LongType()))
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in slices(batches):
             sets = [shingle_set(text, words, hashes) for text in batch.column(1).to_pylist()]
-            bands, odd = fold(np.array([minhash(s) for s in sets]))
+            lists = *fold(np.array([minhash(s) for s in sets])), np.array([parities(s) for s in sets])
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
-                    *(pa.ListArray.from_arrays(np.arange(len(x) + 1, dtype=np.int32) * x.shape[1], x.ravel()) for x in (bands, odd)),
+                    *(pa.ListArray.from_arrays(np.arange(len(x) + 1, dtype=np.int32) * x.shape[1], x.ravel()) for x in lists),
                 ],
                 schema.names,
             )
@@ -94,8 +104,15 @@ def _sketches(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInArrow(sketch, schema)
 
 
-def _differing_bits(left: Column, right: Column) -> Column:
-    return sum((F.bit_count(left[i].bitwiseXOR(right[i])) for i in range(SKETCH // 64)), F.lit(0))
+def _differing_bits(left: Column, right: Column, bits: int) -> Column:
+    return sum((F.bit_count(left[i].bitwiseXOR(right[i])) for i in range(bits // 64)), F.lit(0))
+
+
+def _may_be_similar(one: Column, two: Column, percent: int) -> Column:
+    """Whether the sketches of two classes leave it open that their sets are similar enough."""
+    differences = _differing_bits(one["parities"], two["parities"], PARITIES)
+    possible = differences * (100 + percent) <= (one["n_shingles"] + two["n_shingles"]) * (100 - percent)
+    return possible & (_differing_bits(one["odd"], two["odd"], SKETCH) <= most_different_bits(percent / 100))
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -118,13 +135,14 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) ->
 
 def _links(nodes: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Links between classes such that all that are similar hang together."""
-    banded = nodes.select("node", "odd", F.explode("bands").alias("band"))
+    banded = nodes.select("node", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count("*").alias("n"), F.min("node").alias("centre")).filter("n > 1")
-    members = stored(banded.join(shared.select("band", "centre"), "band"), "band-members")
+    sketches = nodes.select("node", F.struct("n_shingles", "odd", "parities").alias("sketch"))
+    members = stored(banded.join(shared.select("band", "centre"), "band").join(sketches, "node"), "band-members")
     texts = stored(texts.join(members.select(F.col("node").alias("id")).distinct(), "id", "left_semi"), "candidate-texts")
-    close = _differing_bits(F.col("odd"), F.col("centre_odd")) <= most_different_bits(percent / 100)
+    close = _may_be_similar(F.col("sketch"), F.col("centre_sketch"), percent)
 
-    centres = members.filter("node = centre").select("band", F.col("node").alias("a"), F.col("odd").alias("centre_odd"))
+    centres = members.filter("node = centre").select("band", F.col("node").alias("a"), F.col("sketch").alias("centre_sketch"))
     tried = centres.select("band", F.col("a").alias("node"))
     labels = links = None
     most = 1
@@ -147,7 +165,7 @@ def _links(nodes: DataFrame, texts: DataFrame, words: int, percent: int) -> Data
         most *= 4
         chosen = outside.withColumn("nth", F.row_number().over(order)).filter(F.col("nth") <= most)
         centres = stored(
-            chosen.select("band", F.col("node").alias("a"), F.col("odd").alias("centre_odd"), F.col("component").alias("centre_component")),
+            chosen.select("band", F.col("node").alias("a"), F.col("sketch").alias("centre_sketch"), F.col("component").alias("centre_component")),
             "centres",
         )
         if centres.isEmpty():
@@ -168,7 +186,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     classes = (
         sketches.filter("set_key is not null and id is not null")
         .groupBy("set_key")
-        .agg(F.min("id").alias("node"), F.first("bands").alias("bands"), F.first("odd").alias("odd"))
+        .agg(F.min("id").alias("node"), *(F.first(c).alias(c) for c in ("n_shingles", "bands", "odd", "parities")))
     )
     classes = stored(classes, "classes")
     labels = _links(classes, texts, words, percent)
