@@ -55,7 +55,18 @@ def test_near_duplicates(docs):
     assert [i for i in found if not found[i].kept] == [1, 2, 10] or {i for i in found if not found[i].kept} == {1, 2, 10}
     assert found[6].n_shingles == 0 and found[9].n_shingles == 1
     kept = near_duplicates.drop_near_duplicates(docs, words=2)
-    assert kept.columns == docs.columns and kept.count() == docs.count() - 3
+    assert kept.columns == docs.columns and kept.count() == docs.count() - 4
+
+
+def test_rows_are_dropped_by_row_not_by_id(spark):
+    text = _words(random.Random(9), 40)
+    rows = [(None, text), (5, text), (3, text), (3, text), (None, "another text"), (None, "another text"), (8, None), (9, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = near_duplicates.drop_near_duplicates(table).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(3, text), (None, "another text"), (8, None), (9, None)]))
+    items = spark.createDataFrame([(1, text)], "item_id long, text string")
+    clean = phrase_index.drop_contaminated(table, items).collect()
+    assert sorted(map(str, map(tuple, clean))) == sorted(map(str, map(tuple, rows[4:])))
 
 
 def test_near_duplicates_with_unlucky_samples(spark):

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
-from tripmart.llm.common import WordHashes, documents, mixed, run_hashes, slices, stored
+from tripmart.llm.common import WordHashes, documents, mixed, numbered, run_hashes, slices, stored
 from tripmart.llm.components import components
 
 BANDS, ROWS = 30, 5
@@ -203,9 +203,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with only the document of the smallest id from each group of near-duplicates."""
-    dropped = near_duplicates(docs, words, percent, id_col, text_col).filter("not kept").select(id_col)
-    return docs.join(dropped, id_col, "left_anti").select(docs.columns)
+    """``docs`` with only the row of the smallest id from each group of near-duplicates.
+
+    Of rows that repeat an id one stays; rows without an id come after all others.
+    """
+    rows = numbered(docs)
+    texts = rows.select("row", F.col("doc")[text_col].alias("text"))
+    groups = near_duplicates(texts, words, percent, "row", "text").select("row", "component_id")
+    ids = rows.select("row", F.col("doc")[id_col].alias("id"))
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "row")).alias("first")
+    kept = groups.join(ids, "row").groupBy("component_id").agg(first).select("first.row")
+    return rows.join(kept, "row", "left_semi").select("doc.*")
 
 
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
