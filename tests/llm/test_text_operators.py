@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tripmart.llm import (
@@ -150,6 +151,18 @@ def test_quality():
     assert quality.probability(quality.train([], []), b"any") == 0.5
 
 
+def test_copies_take_one_place_in_training_samples(spark):
+    # Made-up texts; the hash of the copied one is the smallest.
+    texts = spark.createDataFrame([(f"word{chr(97 + i)} text",) for i in range(20)], "text string")
+    copied, *others = [r.text for r in texts.orderBy(F.xxhash64(F.col("text").cast("binary"))).collect()]
+    rows = [(copied, "en", 1)] * 50 + [(text, "en", 0) for text in others]
+    table = spark.createDataFrame(rows, "text string, lang string, quality int")
+    assert quality.fit(table, sample_rows=20).weights.any()
+    copied, *others = [r.text for r in texts.orderBy(F.xxhash64("text")).collect()]
+    table = spark.createDataFrame([(copied, "en")] * 50 + [(text, "en") for text in others], "text string, lang string")
+    assert len(language_id.fit(table, docs_per_language=20).ngrams) > len(language_id.fit(table.limit(50)).ngrams)
+
+
 def test_prefix_counts():
     counter = token_counts.PrefixCounter(_tokenizer("word_bpe_49k.json"))
     count = lambda text: len(counter.tokenizer.encode(text, add_special_tokens=False).ids)

@@ -45,12 +45,12 @@ def fit(
 ) -> LanguageModel:
     """Learn a model from rows with a text and a language.
 
-    Uses at most ``docs_per_language`` whole texts of each language, chosen by
+    Uses at most ``docs_per_language`` different whole texts of each language, chosen by
     the hash of the text, and keeps the ``max_entries`` words and as many
     n-grams that are most frequent relative to their language.  Rows that lack
     text or language are ignored; without any row the model knows no language.
     """
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
+    rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna().distinct()
     order = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
     sample = rows.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= docs_per_language)
     word = F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("entry")

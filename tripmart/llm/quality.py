@@ -142,13 +142,13 @@ def _add_gradient(model: QualityModel, chunks: np.ndarray, label: int, grads: li
 
 
 def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "quality", sample_rows: int = 3_000) -> QualityModel:
-    """Train on whole labelled texts, at most ``sample_rows``, chosen by the hash of the text.
+    """Train on different whole labelled texts, at most ``sample_rows``, chosen by the hash of the text.
 
     Texts come to the driver, so the sample leaves out texts of over 64 KB, which
     bounds its size; those are scored like all others.
     """
     rows = labelled.select(F.col(text_col).cast("binary").alias("text"), F.col(label_col).cast("int").alias("label"))
-    rows = rows.dropna().filter(F.octet_length("text") <= 65_536)
+    rows = rows.dropna().filter(F.octet_length("text") <= 65_536).distinct()
     sample = rows.orderBy(F.xxhash64("text"), "label").limit(sample_rows).toPandas()
     return train([bytes(text) for text in sample["text"]], sample["label"].tolist())
 
