@@ -124,3 +124,34 @@ class ChunkTables(dict):
         offsets = np.frombuffer(self.starts, np.int64)[rows] - (np.cumsum(lengths) - lengths)
         places = np.repeat(offsets, lengths) + np.arange(lengths.sum())
         return np.frombuffer(self.values_of_all, np.int32)[places], lengths
+
+
+def tiled(rows: DataFrame, room: list[str], key: str, size: int) -> DataFrame:
+    """Split rooms so that no group of (room, tile) holds many more than ``size`` rows of a kind.
+
+    In a room all rows with ``asks`` meet all rows with ``held``; a row may be both.
+    A large room becomes a grid: held rows go to all tiles of their line, asking rows
+    to all tiles of their column.  So each pair still meets exactly once.  The flags
+    ``held_here`` and ``asks_here`` say what a row is in its tile.  ``key`` tells the
+    rows of a room apart.  ``rows`` is read twice.
+    """
+    sizes = rows.groupBy(room).agg(F.count_if("held").alias("n_held"), F.count_if("asks").alias("n_asking"))
+    large = sizes.filter((F.col("n_held") > size) | (F.col("n_asking") > size)).select(
+        *room,
+        F.greatest(F.lit(1), F.ceil(F.col("n_held") / size)).cast("int").alias("lines"),
+        F.greatest(F.lit(1), F.ceil(F.col("n_asking") / size)).cast("int").alias("columns"),
+    )
+
+    def place(line, column, held, asks):
+        return F.struct(line.alias("line"), column.alias("column"), held.alias("held_here"), asks.alias("asks_here"))
+
+    yes, no, zero = F.lit(True), F.lit(False), F.lit(0)
+    own = lambda blocks: F.pmod(F.xxhash64(key), F.col(blocks)).cast("int")
+    every = lambda blocks: F.sequence(zero, F.col(blocks) - 1)
+    none = F.array().cast("array<struct<line:int,column:int,held_here:boolean,asks_here:boolean>>")
+    line = F.when(F.col("held"), F.transform(every("columns"), lambda c: place(own("lines"), c, yes, no))).otherwise(none)
+    column = F.when(F.col("asks"), F.transform(every("lines"), lambda r: place(r, own("columns"), no, yes))).otherwise(none)
+    whole = F.array(place(zero, zero, F.col("held"), F.col("asks")))
+    spots = F.when(F.col("lines").isNull(), whole).otherwise(F.concat(line, column))
+    spread = rows.join(large, room, "left").withColumn("spot", F.explode(spots)).drop("lines", "columns")
+    return spread.select("*", "spot.*").drop("spot")
