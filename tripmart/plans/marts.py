@@ -98,7 +98,9 @@ def read_clean(spark: SparkSession, ws: Workspace, spec: TableSpec) -> DataFrame
 MARKER = "_source_fingerprint"
 
 
-def _marker(spark: SparkSession, path: str) -> str | None:
+def clean_mark(spark: SparkSession, ws: Workspace, spec: TableSpec) -> str | None:
+    """What :func:`mark_clean` recorded for the present clean table of ``spec``, if anything."""
+    path = ws.path("clean", spec.name)
     # Spark skips a folder whose name starts with "_" even when named
     # directly, so the marker's part files are named through a glob.
     try:
@@ -112,11 +114,10 @@ def _clean_fingerprint(spark: SparkSession, source_dir: str, spec: TableSpec) ->
     return source_fingerprint(spark, [table_path(source_dir, spec.name)])
 
 
-def mark_clean(spark: SparkSession, ws: Workspace, source_dir: str, spec: TableSpec, fingerprint: str | None = None) -> None:
-    """Record which source files the clean table of ``spec`` was written from."""
-    value = fingerprint or _clean_fingerprint(spark, source_dir, spec)
+def mark_clean(spark: SparkSession, ws: Workspace, spec: TableSpec, fingerprint: str) -> None:
+    """Record which source files, or which state of the raw layer, the clean table of ``spec`` was written from."""
     path = f"{current_version(spark, ws.path('clean', spec.name))}/{MARKER}"
-    spark.createDataFrame([(value,)], "value string").write.mode("overwrite").text(path)
+    spark.createDataFrame([(fingerprint,)], "value string").write.mode("overwrite").text(path)
 
 
 def clean_from_source(spark: SparkSession, ws: Workspace, source_dir: str, specs: list[TableSpec]) -> DataFrame:
@@ -130,7 +131,7 @@ def clean_from_source(spark: SparkSession, ws: Workspace, source_dir: str, specs
     def one(spec: TableSpec) -> tuple[str, int, int, int]:
         fingerprint = _clean_fingerprint(spark, source_dir, spec)
         row = _write_clean(spark, ws, spec.name, read_raw(spark, source_dir, spec.name))
-        mark_clean(spark, ws, source_dir, spec, fingerprint)
+        mark_clean(spark, ws, spec, fingerprint)
         return row
 
     with workspace_lock(ws), ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
@@ -143,9 +144,9 @@ def ensure_clean(spark: SparkSession, ws: Workspace, source_dir: str, spec: Tabl
     older than its source files, then read from the clean layer."""
     with workspace_lock(ws):
         fingerprint = _clean_fingerprint(spark, source_dir, spec)
-        if _marker(spark, ws.path("clean", spec.name)) != fingerprint:
+        if clean_mark(spark, ws, spec) != fingerprint:
             _write_clean(spark, ws, spec.name, read_raw(spark, source_dir, spec.name))
-            mark_clean(spark, ws, source_dir, spec, fingerprint)
+            mark_clean(spark, ws, spec, fingerprint)
     return read_clean(spark, ws, spec)
 
 

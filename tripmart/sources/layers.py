@@ -1,8 +1,8 @@
 """Where layer tables live and how they are written and read.
 
 A :class:`Workspace` is a folder on shared storage plus a catalog database.
-Raw and clean tables are folders under it; gold tables are catalog tables
-``<database>.gold_<name>`` whose files also sit under it.  Every write
+Raw and clean tables are folders under it; gold tables are found in the catalog
+as ``<database>.gold_<name>``, and their files also sit under it.  Every write
 makes a new version of the whole table, schema included, and readers switch to
 it once it is complete.
 """
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 log = logging.getLogger(__name__)
 
 DEFAULT_FORMAT = "parquet"
+SESSION_CATALOG = "spark_catalog"
 
 
 @dataclass(frozen=True)
@@ -36,13 +37,14 @@ class Workspace:
     # ("source_year",)), so jobs that filter on them read only the matching
     # folders; none by default.
     partition_by: tuple[str, ...] = ()
+    catalog: str = SESSION_CATALOG
 
     def path(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
 
     def gold_name(self, name: str) -> str:
         """Qualified catalog name of gold table ``name`` (without the ``gold_`` prefix)."""
-        return f"spark_catalog.{self.database}.gold_{name}"
+        return f"{self.catalog}.{self.database}.gold_{name}"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -107,8 +109,8 @@ def _new_version() -> str:
     return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def write_table(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT, partition_by: tuple[str, ...] = ()) -> None:
-    """Store ``df`` as the new version of the table at ``path``, schema included.
+def write_table(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT, partition_by: tuple[str, ...] = ()) -> str:
+    """Store ``df`` as the new version of the table at ``path``, schema included; return its folder.
 
     Earlier versions stay, so results that still read them remain valid and a
     write that is stopped midway changes nothing.  Whoever owns the folder
@@ -117,7 +119,9 @@ def write_table(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT, partition_b
     writer = df.write.format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(f"{path}/{_new_version()}")
+    folder = f"{path}/{_new_version()}"
+    writer.save(folder)
+    return folder
 
 
 def current_version(spark: SparkSession, path: str) -> str | None:
@@ -138,28 +142,43 @@ def read_table(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT) -> Dat
 
 def ensure_database(spark: SparkSession, ws: Workspace) -> None:
     """Create the workspace's catalog database if it does not exist."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS spark_catalog.{ws.database} LOCATION '{ws.root}/catalog'")
+    place = f" LOCATION '{ws.root}/catalog'" if ws.catalog == SESSION_CATALOG else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {ws.catalog}.{ws.database}{place}")
 
 
 def publish(spark: SparkSession, ws: Workspace, name: str, df: DataFrame) -> int:
-    """Replace catalog table ``gold_<name>`` with ``df`` and return its row count.
-
-    The table's files live under the workspace, so the catalog entry can be
-    recreated from them.  The count is observed on the rows the write job
-    stores, so it costs no second pass.
+    """Replace ``gold_<name>`` in the catalog with ``df`` and return its row count.
+
+    The name is there without a gap, and a stop at any point leaves the earlier
+    table or the new one, each with its own columns.  In the session's own catalog
+    the name is a view on the stored version, which one catalog call can turn to
+    another version whatever the columns; other catalogs replace the table
+    themselves.  The count is observed on the rows the write job stores, so it costs
+    no second pass.
     """
     ensure_database(spark, ws)
     table = ws.gold_name(name)
     written = Observation(f"published_{name}")
-    write_table(df.observe(written, F.count(F.lit(1)).alias("rows")), ws.path("gold", name), ws.fmt)
-    # The files of the version before stay; only the catalog entry changes.
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.sql(f"CREATE TABLE {table} USING {ws.fmt} LOCATION '{current_version(spark, ws.path('gold', name))}'")
+    counted = df.observe(written, F.count(F.lit(1)).alias("rows"))
+    if ws.catalog == SESSION_CATALOG:
+        _point_to(spark, table, f"SELECT * FROM {ws.fmt}.`{write_table(counted, ws.path('gold', name), ws.fmt)}`")
+    else:
+        counted.writeTo(table).using(ws.fmt).createOrReplace()
     rows = written.get["rows"]
     log.info("published %s: %d rows", table, rows)
     return rows
 
 
+def _point_to(spark: SparkSession, table: str, query: str) -> None:
+    """Let the catalog name ``table`` stand for ``query`` from now on."""
+    if not spark.catalog.tableExists(table):
+        spark.sql(f"CREATE VIEW {table} AS {query}")
+        return
+    # What is known about the earlier rows does not hold for the new ones.
+    spark.sql(f"ALTER VIEW {table} UNSET TBLPROPERTIES IF EXISTS ('{SOURCE_PROPERTY}')")
+    spark.sql(f"ALTER VIEW {table} AS {query}")
+
+
 def read_published(spark: SparkSession, ws: Workspace, name: str) -> DataFrame:
     """A published gold table by short name; an unknown name is an error."""
     return spark.table(ws.gold_name(name))
@@ -196,5 +215,6 @@ def table_property(spark: SparkSession, table: str, key: str) -> str | None:
 
 
 def set_table_property(spark: SparkSession, table: str, key: str, value: str) -> None:
-    """Set one table property."""
-    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{key}' = '{value}')")
+    """Set one property of a published table."""
+    kind = "VIEW" if table.startswith(f"{SESSION_CATALOG}.") else "TABLE"
+    spark.sql(f"ALTER {kind} {table} SET TBLPROPERTIES ('{key}' = '{value}')")
