@@ -79,26 +79,32 @@ def test_layers_equal_a_full_refresh_after_each_change(spark):
     assert all(before == after for before, after in _rows(ingest.refresh_new_files(spark, landing, ws)).values())
     assert {d: sorted(os.listdir(d)) for d, _, _ in os.walk(ws.root) if "/_" not in d} == versions, "nothing new, nothing written"
 
-    for kind in ("Viagem", *OTHERS):
-        os.remove(f"{landing}/2016/2016_{kind}.csv")
-    assert _rows(ingest.refresh_new_files(spark, landing, ws))["clean", "viagem"] == (3, 1)
 
+def test_rows_of_a_file_that_is_gone_go_too(spark):
+    landing, ws = tempfile.mkdtemp(prefix="tripmart-landing-"), _ws("gone")
+    for year in (2015, 2016):
+        _land(landing, year, [f"{year};Saúde;01/02/2015;10,00"])
+    assert len(ingest.load_changed_files(spark, landing, ws, TRIPS)) == 2
+    os.remove(f"{landing}/2016/2016_Viagem.csv")
+    assert ingest.load_changed_files(spark, landing, ws, TRIPS) == []
+    assert [r.source_year for r in read_raw_layer(spark, ws, TRIPS).collect()] == ["2015"]
 
-@pytest.mark.parametrize("stop_at", ["store_load", "clean_tables", "mark_clean", "publish_marts", "set_table_property"])
-def test_a_stopped_refresh_is_caught_up(spark, monkeypatch, stop_at):
-    landing, ws = tempfile.mkdtemp(prefix="tripmart-landing-"), _ws(f"stop_{stop_at}")
+
+def test_a_refresh_stopped_at_any_step_is_caught_up(spark, monkeypatch):
+    landing, ws, full = tempfile.mkdtemp(prefix="tripmart-landing-"), _ws("stopped"), _ws("stopped_full")
     _land(landing, 2015, ["1;Saúde;01/02/2015;10,00"])
-    ingest.refresh_all_layers(spark, landing, ws)
+    ingest.refresh_new_files(spark, landing, ws)
     _land(landing, 2016, ["1;Saúde;01/02/2015;10,00", "2;Minas;01/02/2016;10,00"])
 
     def stop(*args, **kwargs):
         raise InterruptedError
 
-    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(ingest, stop_at, stop)
-        ingest.refresh_new_files(spark, landing, ws)
+    # Each run gets one step further than the one before.
+    for step in ("store_load", "clean_tables", "mark_clean", "publish_marts", "set_table_property"):
+        with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+            patched.setattr(ingest, step, stop)
+            ingest.refresh_new_files(spark, landing, ws)
     ingest.refresh_new_files(spark, landing, ws)
-    full = _ws(f"stop_{stop_at}_full")
     ingest.refresh_all_layers(spark, landing, full)
     assert _tables(spark, ws) == _tables(spark, full)
 
