@@ -55,6 +55,13 @@ CASES = [
     ("leg_allowances", sql.LEG_ALLOWANCES_SQL, False),
     ("ticket_route_fares", sql.TICKET_ROUTE_FARES_SQL, False),
     ("confidential_trip_share", sql.CONFIDENTIAL_TRIP_SHARE_SQL, False),
+    ("data_quality_gate", sql.DATA_QUALITY_GATE_SQL, False),
+    ("traveler_days_away", sql.TRAVELER_DAYS_AWAY_SQL, False),
+    ("trip_history", sql.TRIP_HISTORY_SQL, False),
+    ("payment_types_per_trip", sql.PAYMENT_TYPES_PER_TRIP_SQL, False),
+    ("unrealized_trip_spend", sql.UNREALIZED_TRIP_SPEND_SQL, False),
+    ("spend_by_expense_type", sql.SPEND_BY_EXPENSE_TYPE_SQL, False),
+    ("spend_by_folded_agency", sql.SPEND_BY_FOLDED_AGENCY_SQL, False),
 ]
 
 

@@ -180,11 +180,11 @@ def test_summary_metrics_equal_fact_metrics(spark, fact, empty):
     from_summary = metrics.metrics_from_summary(metrics.fact_summary(source))
     for name, frame in from_summary.items():
         assert frame.columns == metrics.METRICS[name](source).columns, name
-        assert_rows_equal(frame.collect(), metrics.METRICS[name](source).collect(), ordered=name in ORDERED)
+        assert_rows_equal(metrics.sort_metric(name, frame).collect(), metrics.METRICS[name](source).collect(), ordered=name in ORDERED)
 
 
 def test_summary_metrics_at_scale(spark):
     fact = fact_frame(spark, data_dir("sf0.01"))
     from_summary = metrics.metrics_from_summary(metrics.fact_summary(fact))
     for name, frame in from_summary.items():
-        assert_rows_equal(frame.collect(), metrics.METRICS[name](fact).collect(), ordered=name in ORDERED)
+        assert_rows_equal(metrics.sort_metric(name, frame).collect(), metrics.METRICS[name](fact).collect(), ordered=name in ORDERED)

@@ -8,7 +8,8 @@ from conftest import data_dir
 
 from tripmart.operators import analyses, metrics
 from tripmart.plans import source_jobs as jobs
-from tripmart.plans.marts import fact_frame
+from tripmart.plans.marts import clean_frame, fact_frame, metric_frames
+from tripmart.schema import TABLES
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 PAIR_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin")
@@ -77,3 +78,14 @@ def test_clean_layer_reads_only_used_columns(spark):
     schemas = [line for line in text.splitlines() if "ReadSchema" in line]
     assert schemas and all("numero_diarias" not in s and "origem_data" not in s for s in schemas)
     assert any("origem_cidade" in s and "meio_de_transporte" in s for s in schemas)
+
+
+@pytest.mark.parametrize("spec", list(TABLES.values()), ids=list(TABLES))
+def test_repeats_are_dropped_by_hash_not_by_sorting(spark, spec):
+    text = plan(clean_frame(spark, data_dir("sf0.01"), spec))
+    assert "HashAggregate" in text and "SortAggregate" not in text
+
+
+def test_stored_metrics_are_not_sorted(fact):
+    for name, frame in metric_frames(fact).items():
+        assert "rangepartitioning" not in plan(frame), name

@@ -1,13 +1,16 @@
 """Command line: run the layer jobs or a single query from a scheduler.
 
-    python -m tripmart refresh <landing_dir> [--workspace-key KEY] [--database NAME]
+    python -m tripmart refresh <landing_dir> [--new-files] [--workspace-key KEY] [--database NAME]
+    python -m tripmart mart <short_name> [--schema NAME] [--catalog NAME] [--show N]
     python -m tripmart query <name> <raw_parquet_dir> [--table NAME] [--show N] [--out DIR]
     python -m tripmart check-headers <landing_dir>
     python -m tripmart list
 
 ``refresh`` loads every yearly CSV file under ``landing_dir``, cleans the
 four tables and publishes the fact and the twelve metrics, in the catalog
-database NAME if one is given.  ``query`` runs one query over a folder of raw
+database NAME if one is given; with ``--new-files`` it loads only files that are
+new or have changed since the last run.  ``mart`` reads a table that was published
+under a schema of its own.  ``query`` runs one query over a folder of raw
 Parquet tables and shows its first rows or writes it as Parquet; ``query
 catalog_scan`` reads the published table that ``--table`` names.  The session comes from ``SparkSession.builder``, so
 ``spark-submit`` settings (master, ``spark.checkpoint.dir``, …) apply.
@@ -24,6 +27,7 @@ from pyspark.sql import SparkSession
 
 from tripmart.operators.header_checks import header_drift_check, normalize_headers
 from tripmart.plans import ingest, source_jobs
+from tripmart.plans.marts import read_mart
 from tripmart.sources.raw_files import landing_headers
 from tripmart.sources.layers import workspace_for
 from tripmart.streaming import source_streams
@@ -50,6 +54,12 @@ def main(argv: list[str] | None = None) -> int:
     refresh.add_argument("landing_dir")
     refresh.add_argument("--workspace-key", help="name the workspace by this key instead of the landing folder")
     refresh.add_argument("--database", help="publish the gold tables in this catalog database")
+    refresh.add_argument("--new-files", action="store_true", help="load only yearly files that are new or have changed")
+    mart = sub.add_parser("mart", help="show a published mart by its short name")
+    mart.add_argument("name")
+    mart.add_argument("--schema", default="travel_marts")
+    mart.add_argument("--catalog", help="catalog of the schema; the session's current one by default")
+    mart.add_argument("--show", type=int, default=20)
     query = sub.add_parser("query", help="run one query over raw Parquet tables")
     query.add_argument("name")
     query.add_argument("source_dir")
@@ -80,7 +90,11 @@ def main(argv: list[str] | None = None) -> int:
         ws = workspace_for(spark, args.workspace_key or args.landing_dir)
         if args.database:
             ws = replace(ws, database=args.database)
-        ingest.refresh_all_layers(spark, args.landing_dir, ws).show(100, truncate=False)
+        run = ingest.refresh_new_files if args.new_files else ingest.refresh_all_layers
+        run(spark, args.landing_dir, ws).show(100, truncate=False)
+        return 0
+    if args.command == "mart":
+        read_mart(spark, args.name, args.schema, args.catalog).show(args.show, truncate=False)
         return 0
     if args.name not in queries:
         parser.error(f"unknown query {args.name!r}; see 'list'")

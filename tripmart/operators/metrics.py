@@ -147,8 +147,8 @@ def top_destinations(fact: DataFrame, top_n: int = TOP_N) -> DataFrame:
     )
 
 
-def spend_per_traveler(fact: DataFrame) -> DataFrame:
-    """Agency spend ÷ exact number of distinct non-NULL traveler ids, highest first.
+def traveler_rates(fact: DataFrame) -> DataFrame:
+    """Agency spend ÷ exact number of distinct non-NULL traveler ids; unordered.
 
     The distinct count is planned as a two-level aggregate (agency, id) then
     agency, so a large agency never gathers its ids in one task.
@@ -157,10 +157,14 @@ def spend_per_traveler(fact: DataFrame) -> DataFrame:
         fact.groupBy("agency")
         .agg(total_spend(), F.count_distinct("traveler_id").alias("travelers"))
         .withColumn("spend_per_traveler", F.try_divide("total_spend", "travelers"))
-        .transform(lambda d: sort_metric("gasto_per_capita_orgao", d))
     )
 
 
+def spend_per_traveler(fact: DataFrame) -> DataFrame:
+    """:func:`traveler_rates`, highest first."""
+    return sort_metric("gasto_per_capita_orgao", traveler_rates(fact))
+
+
 def agency_cost_stats(fact: DataFrame) -> DataFrame:
     """Per non-NULL agency: trip count, mean, sample deviation, min and max cost."""
     return (
@@ -176,9 +180,9 @@ def agency_cost_stats(fact: DataFrame) -> DataFrame:
     )
 
 
-def spend_outliers(fact: DataFrame, threshold: float = Z_THRESHOLD) -> DataFrame:
+def outlying_trips(fact: DataFrame, threshold: float = Z_THRESHOLD) -> DataFrame:
     """Trips whose cost is more than ``threshold`` sample deviations from their
-    agency's mean, either side; highest signed z first.
+    agency's mean, either side; unordered.
 
     NULL agencies, one-trip agencies (no deviation) and agencies whose costs
     are all equal are never flagged.  The per-agency statistics are joined back;
@@ -191,10 +195,14 @@ def spend_outliers(fact: DataFrame, threshold: float = Z_THRESHOLD) -> DataFrame
     return (
         scored.where(F.abs("z_score") > F.lit(threshold))
         .select("trip_id", "agency", "traveler_name", "year", "net_cost", "z_score")
-        .transform(lambda d: sort_metric("outliers", d))
     )
 
 
+def spend_outliers(fact: DataFrame, threshold: float = Z_THRESHOLD) -> DataFrame:
+    """:func:`outlying_trips`, highest signed z first."""
+    return sort_metric("outliers", outlying_trips(fact, threshold))
+
+
 # Short gold table name → metric.  The names are the published table names.
 METRICS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "gasto_por_orgao_ano": spend_by_agency_year,
@@ -247,7 +255,7 @@ def _mean(total: str, count: str) -> Column:
 
 
 def metrics_from_summary(summary: DataFrame) -> dict[str, DataFrame]:
-    """The eight summary-derived metrics, same columns and order as from the fact."""
+    """The eight summary-derived metrics, same columns as from the fact; unordered."""
     by_agency = _rollup(summary, "agency")
     overall = (
         summary.agg(F.sum("spend").alias("total_spend"), F.sum("n").alias("trips"))
@@ -255,30 +263,18 @@ def metrics_from_summary(summary: DataFrame) -> dict[str, DataFrame]:
     )
     return {
         "gasto_por_orgao_ano": _rollup(summary, "agency", "year").select("agency", "year", "total_spend", "trips"),
-        "evolucao_anual": sort_metric(
-            "evolucao_anual",
-            _rollup(summary, "year").select("year", "total_spend", "trips", _mean("total_spend", "trips").alias("avg_spend")),
-        ),
-        "ranking_orgaos": sort_metric("ranking_orgaos", by_agency.select("agency", "total_spend", "trips")),
-        "custo_medio_por_viagem": sort_metric(
-            "custo_medio_por_viagem",
-            by_agency.select("agency", _mean("total_spend", "trips").alias("avg_spend")).unionByName(overall),
+        "evolucao_anual": _rollup(summary, "year").select(
+            "year", "total_spend", "trips", _mean("total_spend", "trips").alias("avg_spend")
         ),
+        "ranking_orgaos": by_agency.select("agency", "total_spend", "trips"),
+        "custo_medio_por_viagem": by_agency.select("agency", _mean("total_spend", "trips").alias("avg_spend")).unionByName(overall),
         "urgente_vs_normal": _rollup(summary, "is_urgent").select(
             "is_urgent", _mean("total_spend", "trips").alias("avg_spend"), "trips"
         ),
-        "sazonalidade_mensal": sort_metric(
-            "sazonalidade_mensal", _rollup(summary, "month").select("month", "total_spend", "trips")
-        ),
-        "meio_transporte": sort_metric(
-            "meio_transporte",
-            _rollup(summary, "transport_mode").select(
-                "transport_mode", "total_spend", "trips", _mean("total_spend", "trips").alias("avg_spend")
-            ),
-        ),
-        "duracao_media_por_orgao": sort_metric(
-            "duracao_media_por_orgao",
-            by_agency.select("agency", _mean("duration_sum", "duration_n").alias("avg_duration_days"), "trips"),
+        "sazonalidade_mensal": _rollup(summary, "month").select("month", "total_spend", "trips"),
+        "meio_transporte": _rollup(summary, "transport_mode").select(
+            "transport_mode", "total_spend", "trips", _mean("total_spend", "trips").alias("avg_spend")
         ),
+        "duracao_media_por_orgao": by_agency.select("agency", _mean("duration_sum", "duration_n").alias("avg_duration_days"), "trips"),
     }
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import logging
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -30,9 +31,12 @@ from tripmart.operators.metrics import (
     Z_THRESHOLD,
     fact_summary,
     metrics_from_summary,
+    outlying_trips,
     sort_metric,
+    traveler_rates,
 )
-from tripmart.schema import LEGS, TABLES, TRIPS, TableSpec
+from tripmart.operators.quality_gate import FAILED, RULES, rule_counts, with_failed_rules
+from tripmart.schema import LEGS, LINEAGE, TABLES, TRIPS, TableSpec
 from tripmart.sources.exports import read_raw, table_path
 from tripmart.sources.layers import (
     current_version,
@@ -56,6 +60,7 @@ log = logging.getLogger(__name__)
 WRITE_THREADS = 4
 
 AUDIT_SCHEMA = "table_name string, rows bigint"
+QUALITY_SCHEMA = "table_name string, rule string, checked bigint, failed bigint, passed boolean"
 DEDUP_SCHEMA = "table_name string, rows_before bigint, rows_after bigint, removed bigint"
 
 
@@ -66,7 +71,8 @@ def clean_frame(spark: SparkSession, source_dir: str, spec: TableSpec) -> DataFr
 
 def fact_frame(spark: SparkSession, source_dir: str) -> DataFrame:
     """The trip fact over a raw Parquet folder (lazy)."""
-    return build_trip_fact(clean_frame(spark, source_dir, TRIPS), clean_frame(spark, source_dir, LEGS))
+    trips, legs = (clean_table(read_raw(spark, source_dir, spec.name).drop(*LINEAGE), spec) for spec in (TRIPS, LEGS))
+    return build_trip_fact(trips, legs)
 
 
 def _write_clean(spark: SparkSession, ws: Workspace, name: str, raw: DataFrame) -> tuple[str, int, int, int]:
@@ -74,7 +80,7 @@ def _write_clean(spark: SparkSession, ws: Workspace, name: str, raw: DataFrame)
     inside the write job itself (no extra pass over either table)."""
     before, after = Observation(f"raw_{name}"), Observation(f"clean_{name}")
     counted = raw.observe(before, F.count(F.lit(1)).alias("rows"))
-    cleaned = clean_table(counted, TABLES[name]).observe(after, F.count(F.lit(1)).alias("rows"))
+    cleaned = clean_table(counted, TABLES[name], raw).observe(after, F.count(F.lit(1)).alias("rows"))
     write_table(cleaned, ws.path("clean", name), ws.fmt, ws.partition_by)
     n_before, n_after = before.get["rows"], after.get["rows"]
     log.info("clean %s: %d -> %d rows", name, n_before, n_after)
@@ -161,7 +167,10 @@ def metric_frames(
     threshold: float = Z_THRESHOLD,
     summary: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
-    """The twelve metrics over one fact, keyed by short gold name.
+    """The twelve metrics over one fact, keyed by short gold name, as they are stored.
+
+    Stored tables keep no order, so only the two that are cut to their top rows are
+    sorted; readers sort the others with :func:`sort_metric`.
 
     Eight of them come from ``summary`` (see :func:`fact_summary`), computed
     from the fact when not given; the other four need keys the summary
@@ -170,8 +179,8 @@ def metric_frames(
     frames = metrics_from_summary(fact_summary(fact) if summary is None else summary)
     frames["top_viajantes"] = METRICS["top_viajantes"](fact, top_n)
     frames["top_destinos"] = METRICS["top_destinos"](fact, top_n)
-    frames["gasto_per_capita_orgao"] = METRICS["gasto_per_capita_orgao"](fact)
-    frames["outliers"] = METRICS["outliers"](fact, threshold)
+    frames["gasto_per_capita_orgao"] = traveler_rates(fact)
+    frames["outliers"] = outlying_trips(fact, threshold)
     return {name: frames[name] for name in METRICS}
 
 
@@ -203,6 +212,48 @@ def publish_marts(
     return spark.createDataFrame(rows, AUDIT_SCHEMA)
 
 
+def publish_to_schema(
+    spark: SparkSession, ws: Workspace, clean_trips: DataFrame, clean_legs: DataFrame, schema: str, catalog: str | None = None
+) -> DataFrame:
+    """Publish all marts under a schema that the user names, and read each back.
+
+    The catalog is the session's current one unless named; the schema is created if it
+    is missing.  The files lie apart from those of other schemas, whose tables stay as
+    they are.  One row per table: schema, short name and rows read back.
+    """
+    named = replace(ws, catalog=catalog or spark.catalog.currentCatalog(), database=schema, root=f"{ws.root}/schemas/{schema}")
+    publish_marts(spark, named, clean_trips, clean_legs)
+    rows = [(schema, name, read_mart(spark, name, schema, named.catalog).count()) for name in (FACT_TABLE, *METRICS)]
+    return spark.createDataFrame(rows, "schema_name string, short_name string, rows bigint")
+
+
+def read_mart(spark: SparkSession, name: str, schema: str, catalog: str | None = None) -> DataFrame:
+    """A published mart by its short name, schema and catalog (by default the session's current one)."""
+    if name not in (FACT_TABLE, *METRICS):
+        raise KeyError(f"unknown mart {name!r}; known are {', '.join((FACT_TABLE, *METRICS))}")
+    return spark.table(f"{catalog or spark.catalog.currentCatalog()}.{schema}.gold_{name}")
+
+
+def check_quality(spark: SparkSession, ws: Workspace, clean: dict[str, DataFrame]) -> DataFrame:
+    """Test clean tables against all rules and set the failing rows aside.
+
+    ``clean`` holds the clean tables by name, trips included.  Each table gets a
+    quarantine table of its failing rows, each once with ``failed_rules``; the clean
+    tables stay unchanged.  The figures are counted while the rows are written.
+    """
+
+    def one(name: str) -> list[tuple[str, str, int, int, bool]]:
+        counted = Observation(f"quality_{name}")
+        rows = with_failed_rules(clean[name], clean[TRIPS.name], TABLES[name]).observe(counted, *rule_counts(TABLES[name]))
+        write_table(rows.where(F.size(FAILED) > 0), ws.path("quarantine", name), ws.fmt)
+        found = counted.get
+        return [(name, rule, found["checked"], found[rule], found[rule] == 0) for rule in RULES[name]]
+
+    with workspace_lock(ws), ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
+        rows = [row for part in pool.map(one, clean) for row in part]
+    return spark.createDataFrame(rows, QUALITY_SCHEMA)
+
+
 # -- reuse of published tables while their sources are unchanged ----------------------
 
 

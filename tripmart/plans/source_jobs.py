@@ -14,10 +14,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.operators import analyses, header_checks, reports
+from tripmart.operators import analyses, case_reports, header_checks, reports, traveler_sketches, trip_days, trip_versions
 from tripmart.operators import fact as fact_ops
 from tripmart.operators.metrics import FACT_TABLE, METRICS
 from tripmart.plans.marts import (
+    check_quality,
     clean_from_source,
     ensure_clean,
     ensure_fact,
@@ -26,6 +27,7 @@ from tripmart.plans.marts import (
     fact_sources,
     publish_fact,
     publish_marts as publish_all,
+    publish_to_schema as publish_all_to_schema,
     read_clean,
 )
 from tripmart.schema import LEGS, PAYMENTS, TABLES, TICKETS, TRIPS, TableSpec
@@ -34,10 +36,12 @@ from tripmart.sources.layers import (
     SOURCE_PROPERTY,
     Workspace,
     read_published,
+    read_table,
     set_table_property,
     source_fingerprint,
     workspace_for,
     workspace_lock,
+    write_table,
 )
 
 
@@ -436,3 +440,74 @@ def ticket_route_fares(spark: SparkSession, source_dir: str) -> DataFrame:
 def confidential_trip_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of trips with a withheld traveler id, per agency and year."""
     return analyses.confidential_trip_share(_fact(spark, source_dir))
+
+
+# -- tables and reports built on the clean layer -----------------------------------------
+
+
+def data_quality_gate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Test the clean tables against the quality rules; failing rows go to quarantine tables."""
+    clean = {name: _clean(spark, source_dir, spec) for name, spec in TABLES.items()}
+    return check_quality(spark, workspace_for(spark, source_dir), clean)
+
+
+def publish_to_schema(spark: SparkSession, source_dir: str, schema: str = "travel_marts", catalog: str | None = None) -> DataFrame:
+    """Publish the fact and the twelve metrics under a schema of the user's choice; rows per table."""
+    trips, legs = (_clean(spark, source_dir, spec) for spec in (TRIPS, LEGS))
+    return publish_all_to_schema(spark, workspace_for(spark, source_dir), trips, legs, schema, catalog)
+
+
+def _rewritten(spark: SparkSession, source_dir: str, name: str, rows: DataFrame) -> DataFrame:
+    """Replace a table that other jobs may read, and return it as stored."""
+    ws = workspace_for(spark, source_dir)
+    with workspace_lock(ws):
+        write_table(rows, ws.path("derived", name), ws.fmt)
+    return read_table(spark, ws.path("derived", name), ws.fmt)
+
+
+def trip_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write and return every filed version of each trip with its first and last filing year."""
+    return _rewritten(spark, source_dir, "trip_history", trip_versions.trip_history(read_raw(spark, source_dir, TRIPS.name)))
+
+
+def trip_dossier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write and return one record per trip id with all its versions, legs, tickets and payments."""
+    tables = (_clean(spark, source_dir, spec) for spec in (TRIPS, LEGS, TICKETS, PAYMENTS))
+    return _rewritten(spark, source_dir, "trip_dossier", case_reports.trip_dossier(*tables))
+
+
+def find_dossier(spark: SparkSession, source_dir: str, trip_id: str) -> DataFrame:
+    """The record of one trip id in the written dossier table."""
+    table = read_table(spark, workspace_for(spark, source_dir).path("derived", "trip_dossier"))
+    return table.where(table.trip_id == trip_id)
+
+
+def travelers_by_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated travelers per agency and span of years, from stored yearly sketches."""
+    yearly = _rewritten(spark, source_dir, "yearly_travelers", traveler_sketches.yearly_travelers(_fact(spark, source_dir)))
+    return traveler_sketches.travelers_by_period(yearly)
+
+
+def traveler_days_away(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days away, and days covered by more than one trip, per traveler and year."""
+    return trip_days.traveler_days_away(_fact(spark, source_dir))
+
+
+def payment_types_per_trip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Paid and recorded amounts of each payment type per trip id."""
+    return case_reports.payment_types_per_trip(_clean(spark, source_dir, PAYMENTS), _clean(spark, source_dir, TRIPS))
+
+
+def unrealized_trip_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Money spent on trips that never took place, per agency and year."""
+    return case_reports.unrealized_trip_spend(_clean(spark, source_dir, TRIPS))
+
+
+def spend_by_expense_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spend per year, split into per diems, tickets, other costs and refunds."""
+    return case_reports.spend_by_expense_type(_fact(spark, source_dir))
+
+
+def spend_by_folded_agency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Agency metrics with spellings that differ only in case or white space merged."""
+    return case_reports.spend_by_folded_agency(_fact(spark, source_dir))

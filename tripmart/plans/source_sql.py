@@ -652,3 +652,91 @@ CONFIDENTIAL_TRIP_SHARE_SQL = with_fact(
        count(*) FILTER (WHERE traveler_id IS NULL) / count(*) AS confidential_share
 FROM fact GROUP BY agency, year"""
 )
+
+_ID = "identificador_do_processo_de_viagem"
+
+
+def _rule(table: str, cte: str, rule: str, fails: str) -> str:
+    return (
+        f"SELECT '{table}' AS table_name, '{rule}' AS rule, CAST(count(*) AS BIGINT) AS checked, "
+        f"CAST(count(*) FILTER ({fails}) AS BIGINT) AS failed, count(*) FILTER ({fails}) = 0 AS passed FROM {cte} t"
+    )
+
+
+_NO_TRIP = f"t.{_ID} NOT IN (SELECT {_ID} FROM clean_trips)"
+DATA_QUALITY_GATE_SQL = with_clean(
+    "\nUNION ALL\n".join(
+        [
+            _rule("viagem", "clean_trips", "unique_id", f"t.{_ID} IN (SELECT {_ID} FROM clean_trips GROUP BY 1 HAVING count(*) > 1)"),
+            _rule("viagem", "clean_trips", "dates_present", "periodo_data_de_inicio IS NULL OR periodo_data_de_fim IS NULL"),
+            _rule("viagem", "clean_trips", "date_order", "periodo_data_de_fim < periodo_data_de_inicio"),
+            _rule("trecho", "clean_legs", "date_order", "destino_data < origem_data"),
+            _rule("trecho", "clean_legs", "known_trip", _NO_TRIP),
+            _rule("pagamento", "clean_payments", "amount_present", "valor IS NULL"),
+            _rule("pagamento", "clean_payments", "known_trip", _NO_TRIP),
+            _rule("passagem", "clean_tickets", "amount_present", "valor_da_passagem IS NULL"),
+            _rule("passagem", "clean_tickets", "known_trip", _NO_TRIP),
+        ]
+    )
+)
+
+# Every covered day as a row of its own.
+TRAVELER_DAYS_AWAY_SQL = with_fact(
+    """SELECT traveler_id, traveler_name, CAST(year(day) AS INT) AS year, count(DISTINCT trip_id) AS trips,
+       count(*) AS trip_days, count(DISTINCT day) AS days_away, count(*) - count(DISTINCT day) AS double_days
+FROM (SELECT DISTINCT traveler_id, traveler_name, trip_id, CAST(unnest(generate_series(start_date, end_date, INTERVAL 1 DAY)) AS DATE) AS day
+      FROM fact WHERE traveler_id IS NOT NULL AND start_date <= end_date)
+GROUP BY ALL"""
+)
+
+TRIP_HISTORY_SQL = f"""WITH {typed_cte(TRIPS, "typed")},
+versions AS (
+  SELECT * EXCLUDE (source_path, source_year), min(source_year) AS first_year, max(source_year) AS last_year
+  FROM typed GROUP BY ALL)
+SELECT {_ID} AS trip_id, nome_do_orgao_superior AS agency, periodo_data_de_inicio AS start_date,
+       coalesce(valor_diarias, 0) + coalesce(valor_passagens, 0) + coalesce(valor_outros_gastos, 0)
+         - coalesce(valor_devolucao, 0) AS net_cost,
+       first_year, last_year, count(*) OVER trip AS versions, last_year = max(last_year) OVER trip AS is_current
+FROM versions WINDOW trip AS (PARTITION BY {_ID})"""
+
+_TYPES = {"per_diem": "DIÁRIAS", "ticket": "PASSAGEM", "other": "OUTROS GASTOS", "refund": "RESTITUIÇÃO"}
+_OWN = {"per_diem": "valor_diarias", "ticket": "valor_passagens", "other": "valor_outros_gastos", "refund": "valor_devolucao"}
+PAYMENT_TYPES_PER_TRIP_SQL = with_clean(
+    "SELECT trip_id, coalesce(n, 0) AS trip_rows, "
+    + ", ".join(f"coalesce(paid_{k}, 0) AS paid_{k}, CASE WHEN n = 1 THEN own_{k} END AS recorded_{k}" for k in _TYPES)
+    + ", coalesce(paid_unmatched, 0) AS paid_unmatched, CASE WHEN n = 1 THEN list_filter(["
+    + ", ".join(f"CASE WHEN abs(coalesce(paid_{k}, 0) - own_{k}) >= 0.005 THEN '{t}' END" for k, t in _TYPES.items())
+    + "], lambda x: x IS NOT NULL) END AS mismatched_types FROM own FULL JOIN paid USING (trip_id)",
+    f"own AS (SELECT {_ID} AS trip_id, count(*) AS n, "
+    + ", ".join(f"any_value(coalesce({c}, 0)) AS own_{k}" for k, c in _OWN.items())
+    + f" FROM clean_trips GROUP BY 1),\npaid AS (SELECT {_ID} AS trip_id, "
+    + ", ".join(f"sum(valor) FILTER (tipo_de_pagamento = '{t}') AS paid_{k}" for k, t in _TYPES.items())
+    + ", sum(valor) FILTER (tipo_de_pagamento IS NULL OR tipo_de_pagamento NOT IN ('DIÁRIAS', 'PASSAGEM', 'OUTROS GASTOS', 'RESTITUIÇÃO'))"
+    + " AS paid_unmatched FROM clean_payments GROUP BY 1)",
+)
+
+UNREALIZED_TRIP_SPEND_SQL = with_clean(
+    """SELECT agency, year, count(*) AS trips, count(*) FILTER (gone) AS unrealized_trips, coalesce(sum(cost) FILTER (gone), 0) AS spent,
+       coalesce(sum(back) FILTER (gone), 0) AS refunded, coalesce(sum(cost - back) FILTER (gone), 0) AS lost
+FROM (SELECT nome_do_orgao_superior AS agency, CAST(year(periodo_data_de_inicio) AS INT) AS year,
+             coalesce(situacao, '') = 'Não realizada' AS gone, coalesce(valor_devolucao, 0) AS back,
+             coalesce(valor_diarias, 0) + coalesce(valor_passagens, 0) + coalesce(valor_outros_gastos, 0) AS cost
+      FROM clean_trips)
+GROUP BY agency, year"""
+)
+
+SPEND_BY_EXPENSE_TYPE_SQL = with_fact(
+    "\nUNION ALL\n".join(
+        f"SELECT year, '{k}' AS expense_type, {sign} * coalesce(sum({k}_amount), 0) AS amount, "
+        f"count(*) FILTER ({k}_amount <> 0) AS trips FROM fact GROUP BY year"
+        for k, sign in (("per_diem", 1), ("ticket", 1), ("other", 1), ("refund", -1))
+    )
+)
+
+SPEND_BY_FOLDED_AGENCY_SQL = with_fact(
+    """SELECT trim(regexp_replace(upper(agency), '[\\s\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]+', ' ', 'g')) AS folded,
+       count(DISTINCT agency) AS spellings, sum(net_cost) AS total_spend, count(*) AS trips, sum(net_cost) / count(*) AS avg_spend,
+       avg(duration_days) AS avg_duration_days, count(DISTINCT traveler_id) AS travelers,
+       sum(net_cost) / nullif(count(DISTINCT traveler_id), 0) AS spend_per_traveler
+FROM fact GROUP BY folded"""
+)

@@ -16,6 +16,8 @@ local disk instead of executor memory.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -24,7 +26,7 @@ from tripmart.functions.parsing import net_cost
 from tripmart.operators.cleanse import business_columns, type_table
 from tripmart.schema import PAYMENTS, TICKETS, TRIP_ID, TRIPS, TableSpec
 from tripmart.sources.exports import table_path
-from tripmart.sources.layers import workspace_for
+from tripmart.sources.layers import current_version, read_table, workspace_for, write_table
 
 # Clean payment column → streamed output column.
 PAYMENT_RENAMES = {
@@ -70,14 +72,38 @@ def start(writer: DataStreamWriter, processing_time: str | None = None) -> Strea
     return writer.trigger(**trigger).start()
 
 
-def run_folder(spark: SparkSession, source_dir: str, name: str) -> str:
-    """Folder holding one stream's checkpoint (``checkpoint``) and result (``out``)."""
-    return f"{workspace_for(spark, source_dir).root}/streams/{name}"
+def _files(spark: SparkSession, source_dir: str, spec: TableSpec) -> DataFrame:
+    listing = spark.read.format("binaryFile").load(table_path(source_dir, spec.name))
+    return listing.select("path", F.unix_millis("modificationTime").alias("modified"), "length")
+
 
+def run_folder(spark: SparkSession, source_dir: str, name: str, spec: TableSpec) -> str:
+    """Folder holding one stream's checkpoint (``checkpoint``) and result (``out``).
+
+    A file stream knows its files by path and never reads one again.  So the files
+    are noted before each run, and if one of an earlier run has changed or is gone
+    since, the stream starts anew in a fresh folder.  Files that were only added are
+    taken up where the last run ended.
+    """
+    base = f"{workspace_for(spark, source_dir).root}/streams/{name}"
+    noted = f"{base}/known-files"
+    if current_version(spark, noted):
+        known, files = read_table(spark, noted), _files(spark, source_dir, spec)
+        run = known.first().run
+        if not known.join(files, ["path", "modified", "length"], "left_anti").isEmpty():
+            run = None
+    else:
+        run = None
+    run = run or f"{base}/{uuid.uuid4().hex[:12]}"
+    write_table(_files(spark, source_dir, spec).withColumn("run", F.lit(run)), noted)
+    return run
+
+
+def _versioned_sink(out: str):
+    """Store the whole result of each batch as a new version, so that readers never see half of one."""
 
-def _overwrite_sink(out: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
+        write_table(batch, out)
 
     return write
 
@@ -108,7 +134,7 @@ def agency_year_spend_writer(spark: SparkSession, source_dir: str, run: str) ->
     )
     return (
         totals.writeStream.outputMode("complete")
-        .foreachBatch(_overwrite_sink(f"{run}/out"))
+        .foreachBatch(_versioned_sink(f"{run}/out"))
         .option("checkpointLocation", f"{run}/checkpoint")
     )
 
@@ -123,7 +149,7 @@ def ticket_daily_spend_writer(spark: SparkSession, source_dir: str, run: str) ->
     )
     return (
         daily.writeStream.outputMode("complete")
-        .foreachBatch(_overwrite_sink(f"{run}/out"))
+        .foreachBatch(_versioned_sink(f"{run}/out"))
         .option("checkpointLocation", f"{run}/checkpoint")
     )
 
@@ -174,24 +200,24 @@ def ticket_windows_writer(
 
 def _run_to_end(spark: SparkSession, writer: DataStreamWriter, run: str) -> DataFrame:
     start(writer).awaitTermination()
-    return spark.read.parquet(f"{run}/out")
+    return read_table(spark, f"{run}/out")
 
 
 def stream_payment_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct typed payments of everything landed so far, first copy kept."""
-    run = run_folder(spark, source_dir, "payment_dedup")
+    run = run_folder(spark, source_dir, "payment_dedup", PAYMENTS)
     return _run_to_end(spark, payment_dedup_writer(spark, source_dir, run), run)
 
 
 def stream_agency_year_spend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Spend and trips per (agency, year) over everything landed so far."""
-    run = run_folder(spark, source_dir, "agency_year_spend")
+    run = run_folder(spark, source_dir, "agency_year_spend", TRIPS)
     return _run_to_end(spark, agency_year_spend_writer(spark, source_dir, run), run)
 
 
 def stream_ticket_daily_spend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ticket spend per issue date over everything landed so far."""
-    run = run_folder(spark, source_dir, "ticket_daily_spend")
+    run = run_folder(spark, source_dir, "ticket_daily_spend", TICKETS)
     return _run_to_end(spark, ticket_daily_spend_writer(spark, source_dir, run), run)
 
 
@@ -199,5 +225,5 @@ def stream_ticket_windows_watermarked(
     spark: SparkSession, source_dir: str, window: str = "1 hour", lateness: str = "1 day"
 ) -> DataFrame:
     """Closed hourly ticket windows so far; see :func:`ticket_windows_writer`."""
-    run = run_folder(spark, source_dir, "ticket_windows")
+    run = run_folder(spark, source_dir, "ticket_windows", TICKETS)
     return _run_to_end(spark, ticket_windows_writer(spark, source_dir, run, window, lateness), run)
