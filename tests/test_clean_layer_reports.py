@@ -8,7 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import shutil
 import tempfile
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from conftest import data_dir
@@ -16,6 +16,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 
+from tripmart.operators import divisions
 from tripmart.operators.case_reports import payment_types_per_trip, spend_by_folded_agency
 from tripmart.operators.trip_days import traveler_days_away
 from tripmart.operators.trip_versions import trip_history
@@ -191,3 +192,26 @@ def test_streams_start_anew_when_a_known_file_is_replaced(spark):
         assert sum(r.tickets for r in streams.stream_ticket_daily_spend(spark, folder).collect()) == jobs.clean_tickets(spark, folder).count()
     run = streams.run_folder(spark, folder, "payment_dedup", PAYMENTS)
     assert run == streams.run_folder(spark, folder, "payment_dedup", PAYMENTS) and run.startswith(workspace_for(spark, folder).root)
+
+
+def test_one_division_is_read_and_replaced_alone(spark):
+    key, path = TRIPS.columns[0], tempfile.mkdtemp(prefix="tripmart-divisions-")
+    codes = ["012", "12", "", None, " 12 ", "a/b=c%", "A", "a"]
+    day = [dt.date(2020, 5, 1), None]
+    rows = [{key: f"{i}", "periodo_data_de_inicio": day[i % 2], "codigo_do_orgao_superior": code} for i, code in enumerate(codes * 2 + codes[:1])]
+    trips = _table(spark, TRIPS, rows)
+    divisions.write_divided(trips, path)
+    divided = divisions.read_divided(spark, path)
+    assert sorted(map(str, divided.drop(*divisions.DIVISION).collect())) == sorted(map(str, trips.collect()))
+    want = Counter((r["periodo_data_de_inicio"] and 2020, r["codigo_do_orgao_superior"]) for r in rows)
+    assert {tuple(r)[:2]: r.rows for r in divisions.division_sizes(divided).collect()} == want
+    for year, code in want:
+        found = divisions.read_division(spark, path, year, code)
+        assert found.count() == want[year, code] and found.dtypes == trips.dtypes
+
+    newer = _table(spark, TRIPS, [{**rows[0], key: "new"}, {**rows[1], key: "other"}])
+    others = [d for d in want if d != (2020, "012")]
+    before = {d: divisions.read_division(spark, path, *d).collect() for d in others}
+    divisions.replace_division(spark, path, newer, 2020, "012")
+    assert [r[0] for r in divisions.read_division(spark, path, 2020, "012").collect()] == ["new"]
+    assert {d: divisions.read_division(spark, path, *d).collect() for d in others} == before

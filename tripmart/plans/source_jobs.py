@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.operators import analyses, case_reports, header_checks, reports, traveler_sketches, trip_days, trip_versions
+from tripmart.operators import analyses, case_reports, divisions, header_checks, reports, traveler_sketches, trip_days, trip_versions
 from tripmart.operators import fact as fact_ops
 from tripmart.operators.metrics import FACT_TABLE, METRICS
 from tripmart.plans.marts import (
@@ -511,3 +511,12 @@ def spend_by_expense_type(spark: SparkSession, source_dir: str) -> DataFrame:
 def spend_by_folded_agency(spark: SparkSession, source_dir: str) -> DataFrame:
     """Agency metrics with spellings that differ only in case or white space merged."""
     return case_reports.spend_by_folded_agency(_fact(spark, source_dir))
+
+
+def partition_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the clean trips by start year and agency code; rows read back from each division."""
+    ws = workspace_for(spark, source_dir)
+    path = ws.path("derived", "divided_trips")
+    with workspace_lock(ws):
+        divisions.write_divided(_clean(spark, source_dir, TRIPS), path)
+    return divisions.division_sizes(divisions.read_divided(spark, path))
