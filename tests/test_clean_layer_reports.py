@@ -9,6 +9,7 @@ import datetime as dt
 import shutil
 import tempfile
 from collections import Counter, defaultdict
+from statistics import median
 
 import pytest
 from conftest import data_dir
@@ -16,7 +17,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 
-from tripmart.operators import divisions
+from tripmart.operators import cost_norms, divisions
 from tripmart.operators.case_reports import payment_types_per_trip, spend_by_folded_agency
 from tripmart.operators.trip_days import traveler_days_away
 from tripmart.operators.trip_versions import trip_history
@@ -215,3 +216,26 @@ def test_one_division_is_read_and_replaced_alone(spark):
     divisions.replace_division(spark, path, newer, 2020, "012")
     assert [r[0] for r in divisions.read_division(spark, path, 2020, "012").collect()] == ["new"]
     assert {d: divisions.read_division(spark, path, *d).collect() for d in others} == before
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_expected_costs_come_close(spark, scale):
+    rows = jobs.expected_trip_cost(spark, data_dir(scale)).collect()
+    assert len(rows) == jobs.trip_fact(spark, data_dir(scale)).count()
+    middle = median(r.net_cost for r in rows)
+    assert median(abs(r.excess) for r in rows) <= 0.8 * median(abs(r.net_cost - middle) for r in rows)
+
+
+def test_no_trip_sets_its_own_norm(spark):
+    schema = "trip_id string, agency string, year int, net_cost double, duration_days int, transport_mode string, dest_city string, dest_state string"
+    rows = [(f"{year}-{i}", "A", year, 100.0 * (i + 1), 2, "bus", "X", "Y") for year in (2015, 2016, None) for i in range(5)]
+    alone = [("z", "A", 2017, -40.0, None, None, None, None)]
+
+    def expected(trips):
+        return {r.trip_id: r.expected_cost for r in cost_norms.expected_trip_cost(spark.createDataFrame(trips, schema), 3).collect()}
+
+    before = expected(rows + alone)
+    assert before["2015-0"] == pytest.approx(300, rel=0.02) and before["z"] == pytest.approx(300, rel=0.02)
+    changed = expected([(*r[:3], 1e6, *r[4:]) if r[2] == 2015 else r for r in rows] + alone)
+    assert all(changed[r[0]] == before[r[0]] for r in rows if r[2] == 2015) and changed["2016-0"] != before["2016-0"]
+    assert expected(rows[:5]) == {f"2015-{i}": None for i in range(5)}

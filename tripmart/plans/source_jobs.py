@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.operators import analyses, case_reports, divisions, header_checks, reports, traveler_sketches, trip_days, trip_versions
+from tripmart.operators import analyses, case_reports, cost_norms, divisions, header_checks, reports, traveler_sketches, trip_days, trip_versions
 from tripmart.operators import fact as fact_ops
 from tripmart.operators.metrics import FACT_TABLE, METRICS
 from tripmart.plans.marts import (
@@ -520,3 +520,8 @@ def partition_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     with workspace_lock(ws):
         divisions.write_divided(_clean(spark, source_dir, TRIPS), path)
     return divisions.division_sizes(divisions.read_divided(spark, path))
+
+
+def expected_trip_cost(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each trip would normally cost, learned from other years, and how far it lies above that."""
+    return cost_norms.expected_trip_cost(_fact(spark, source_dir))
