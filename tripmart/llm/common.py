@@ -10,7 +10,7 @@ from uuid import uuid4
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmart.sources.layers import shared_root
@@ -32,6 +32,30 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+#: Most rows of a few numbers that are sent to every task, about 100 MB; more go through a shuffle.
+SENT_ROWS = 2_000_000
+
+
+def matching(rows: DataFrame, stored_keys: DataFrame, on: list[str]) -> DataFrame:
+    """Rows whose key is among ``stored_keys``, without moving the rows if the keys are few enough."""
+    few = stored_keys.count() <= SENT_ROWS
+    return rows.join(F.broadcast(stored_keys) if few else stored_keys, on, "left_semi")
+
+
+def different_texts(rows: DataFrame, groups: list[str], count: int) -> DataFrame:
+    """Store up to ``count`` different texts for each value of ``groups``, chosen by hash alone.
+
+    ``rows`` has a column text and the columns in ``groups``.  Copies of a text take one
+    place.  Only hashes are compared; the chosen texts are fetched once at the end.
+    """
+    key = [*groups, "code"]
+    coded = rows.dropna().withColumn("code", F.xxhash64("text"))
+    place = F.row_number().over(Window.partitionBy(*groups).orderBy("code"))
+    chosen = coded.select(key).distinct().withColumn("place", place).filter(F.col("place") <= count).select(key)
+    found = matching(coded, stored(chosen, "sample-keys"), key)
+    return stored(found.groupBy(key).agg(F.first("text").alias("text")), "text-sample")
+
+
 def numbered(docs: DataFrame) -> DataFrame:
     """Store the rows as structs ``doc``, each with a number ``row`` that no other row has."""
     return stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered-rows")

@@ -13,10 +13,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm.common import documents
+from tripmart.llm.common import different_texts, documents
 
 UNDETERMINED = "und"
 NGRAM = 4
@@ -50,9 +50,8 @@ def fit(
     n-grams that are most frequent relative to their language.  Rows that lack
     text or language are ignored; without any row the model knows no language.
     """
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna().distinct()
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
-    sample = rows.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= docs_per_language)
+    rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
+    sample = different_texts(rows, ["lang"], docs_per_language)
     word = F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("entry")
     words = sample.select("lang", word).filter("entry != ''").groupBy("lang", "entry").agg(F.count("*").alias("n"))
     padded = F.concat(F.lit(" "), "entry", F.lit(" "))
