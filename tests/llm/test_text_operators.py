@@ -156,13 +156,22 @@ def test_copies_take_one_place_in_training_samples(spark):
     texts = spark.createDataFrame([(f"word{chr(97 + i)} text",) for i in range(20)], "text string")
     copied, *others = [r.text for r in texts.orderBy(F.xxhash64(F.col("text").cast("binary"))).collect()]
     rows = [(copied, "en", 1)] * 50 + [(text, "en", 0) for text in others]
-    table = spark.createDataFrame(rows, "text string, lang string, quality int")
-    assert quality.fit(table, sample_rows=20).weights.any()
+    rows = [(i, *row) for i, row in enumerate(rows)] + [(None, "no id", "en", 1), (900, None, "en", 1), (901, "no label", "en", None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, quality int")
+    assert quality.fit(table.drop("quality"), table.select("doc_id", "quality"), sample_rows=20).weights.any()
     copied, *others = [r.text for r in texts.orderBy(F.xxhash64("text")).collect()]
     table = spark.createDataFrame([(copied, "en")] * 50 + [(text, "en") for text in others], "text string, lang string")
     assert len(language_id.fit(table, docs_per_language=20).ngrams) > len(language_id.fit(table.limit(50)).ngrams)
 
 
+def test_long_texts_take_part_in_training(spark):
+    # Made-up texts: only those over 64 KB tell the two labels apart.
+    rows = [(i, ("good text " if i % 2 else "BAD!! ") * 12_000, i % 2) for i in range(8)]
+    table = spark.createDataFrame([(i, f"{text}{i}", label) for i, text, label in rows], "doc_id long, text string, quality int")
+    model = quality.fit(table, table.select("doc_id", "quality"))
+    assert quality.probability(model, b"good text " * 50) > quality.probability(model, b"BAD!! " * 50)
+
+
 def test_prefix_counts():
     counter = token_counts.PrefixCounter(_tokenizer("word_bpe_49k.json"))
     count = lambda text: len(counter.tokenizer.encode(text, add_special_tokens=False).ids)

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm.common import documents
+from tripmart.llm.common import documents, stored
 
 CHUNK = 16
 STRIDE = 8
@@ -141,15 +141,21 @@ def _add_gradient(model: QualityModel, chunks: np.ndarray, label: int, grads: li
     np.add.at(grads[0], chunks[picked].ravel(), (back @ model.filters.T).reshape(-1, BYTE_WIDTH))
 
 
-def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "quality", sample_rows: int = 3_000) -> QualityModel:
+def fit(texts: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", sample_rows: int = 3_000) -> QualityModel:
     """Train on different whole labelled texts, at most ``sample_rows``, chosen by the hash of the text.
 
-    Texts come to the driver, so the sample leaves out texts of over 64 KB, which
-    bounds its size; those are scored like all others.
+    ``labels`` has the ids and labels of some of ``texts``.  The chosen texts, however
+    long, come to the driver; no other text leaves its task.  Rows without an id, text
+    or label are ignored.
     """
-    rows = labelled.select(F.col(text_col).cast("binary").alias("text"), F.col(label_col).cast("int").alias("label"))
-    rows = rows.dropna().filter(F.octet_length("text") <= 65_536).distinct()
-    sample = rows.orderBy(F.xxhash64("text"), "label").limit(sample_rows).toPandas()
+    texts = texts.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
+    coded = texts.dropna().withColumn("code", F.xxhash64("text"))
+    labels = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).dropna()
+    chosen = coded.select("id", "code").join(labels, "id").groupBy("code", "label").agg(F.min("id").alias("id"))
+    chosen = stored(chosen.orderBy("code", "label").limit(sample_rows), "sample-keys")
+    # An id may stand in several rows; the hash tells which of them was chosen.
+    found = coded.join(F.broadcast(chosen), ["id", "code"]).groupBy("code", "label").agg(F.first("text").alias("text"))
+    sample = found.toPandas().sort_values(["code", "label"])
     return train([bytes(text) for text in sample["text"]], sample["label"].tolist())
 
 
@@ -174,6 +180,6 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = documents(spark, folder).select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True))
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality")
-    model = fit(docs.filter(~held_out).join(labels, "doc_id"))
+    model = fit(docs.filter(~held_out), labels)
     scored = docs.select("doc_id", held_out.alias("held_out"), score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= GOOD).cast("int"))
