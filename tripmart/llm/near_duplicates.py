@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
-from tripmart.llm.common import WordHashes, documents, mixed, numbered, run_hashes, slices, stored
+from tripmart.llm.common import WordHashes, documents, matching, mixed, numbered, run_hashes, slices, stored
 from tripmart.llm.components import components
 
 BANDS, ROWS = 30, 5
@@ -137,22 +137,31 @@ def _links(nodes: DataFrame, texts: DataFrame, words: int, percent: int) -> Data
     """Links between classes such that all that are similar hang together."""
     banded = nodes.select("node", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count("*").alias("n"), F.min("node").alias("centre")).filter("n > 1")
+    members = stored(banded.join(shared.select("band", "centre"), "band"), "band-members")
     sketches = nodes.select("node", F.struct("n_shingles", "odd", "parities").alias("sketch"))
-    members = stored(banded.join(shared.select("band", "centre"), "band").join(sketches, "node"), "band-members")
-    texts = stored(texts.join(members.select(F.col("node").alias("id")).distinct(), "id", "left_semi"), "candidate-texts")
+
     close = _may_be_similar(F.col("sketch"), F.col("centre_sketch"), percent)
 
-    centres = members.filter("node = centre").select("band", F.col("node").alias("a"), F.col("sketch").alias("centre_sketch"))
+    def sketched(rows: DataFrame, name: str) -> DataFrame:
+        """Rows of some bands with their sketches, which are too large to be kept once for each band."""
+        return rows.join(sketches.withColumnRenamed("sketch", name), "node")
+
+    centres = members.filter("node = centre").select("band", F.col("node").alias("a"))
     tried = centres.select("band", F.col("a").alias("node"))
     labels = links = None
     most = 1
     while True:
-        pairs = members if labels is None else members.join(labels, "node", "left")
-        pairs = pairs.join(centres, "band").filter(close & (F.col("node") != F.col("a")))
+        pairs = members.filter("node != centre")
+        if labels is not None:
+            pairs = members.join(centres.select("band").distinct(), "band", "left_semi").join(labels, "node", "left")
+        met = sketched(centres.withColumnRenamed("a", "node"), "centre_sketch").withColumnRenamed("node", "a")
+        pairs = sketched(pairs, "sketch").join(met, "band").filter(close & (F.col("node") != F.col("a")))
         if labels is not None:
             pairs = pairs.filter(~F.coalesce("component", "node").eqNullSafe(F.col("centre_component")))
         pairs = pairs.select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
-        found = stored(_confirmed(pairs, texts, words, percent), "near-links")
+        pairs = stored(pairs, "candidate-pairs")
+        ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "candidate-ids")
+        found = stored(_confirmed(pairs, matching(texts, ids, ["id"]), words, percent), "near-links")
         links = found if links is None else links.unionByName(found)
         labels = components(links)
 
@@ -165,7 +174,7 @@ def _links(nodes: DataFrame, texts: DataFrame, words: int, percent: int) -> Data
         most *= 4
         chosen = outside.withColumn("nth", F.row_number().over(order)).filter(F.col("nth") <= most)
         centres = stored(
-            chosen.select("band", F.col("node").alias("a"), F.col("sketch").alias("centre_sketch"), F.col("component").alias("centre_component")),
+            chosen.select("band", F.col("node").alias("a"), F.col("component").alias("centre_component")),
             "centres",
         )
         if centres.isEmpty():
