@@ -6,7 +6,6 @@ import os
 import random
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -259,12 +258,38 @@ def test_nearest_returns_all_of_a_small_table(spark):
     assert nearest.nearest(table, table).count() == 15 * 14
 
 
-def test_a_query_visits_cells_until_it_has_enough():
-    # All vectors lie opposite the query, so its likeliest cells are empty.
-    vectors = np.random.default_rng(7).standard_normal((400, 16)) * 0.01 - np.eye(16)[0]
-    vectors = pd.DataFrame({"id": range(400), "vector": list(vectors)})
-    query = pd.DataFrame({"id": [0], "vector": [np.eye(16)[0]]})
-    assert len(nearest._best_of_block(20)(query, vectors)) == 20
+def test_a_query_far_from_all_vectors_finds_enough(spark):
+    # All vectors lie opposite the query, so the cells near it are empty.
+    vectors = np.random.default_rng(7).standard_normal((5000, 16)) * 0.01 - np.eye(16)[0]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    query = spark.createDataFrame([(9000, np.eye(16)[0].tolist())], table.schema)
+    found = [r.vec_id for r in nearest.nearest(query, table).orderBy("rank").collect()]
+    assert found == np.argsort(-vectors[:, 0])[:20].tolist()
+
+
+def test_equal_vectors_come_by_id(spark):
+    one, other = np.eye(8)[0].tolist(), np.eye(8)[1].tolist()
+    table = spark.createDataFrame([(i, one) for i in range(3000)] + [(5000, other)], "vec_id long, embedding array<double>")
+    found = nearest.nearest(table.filter("vec_id in (0, 2999, 5000)"), table, k=3).collect()
+    assert {(r.query_id, r.rank): r.vec_id for r in found} == {
+        (q, rank): i for q, ids in {0: (1, 2, 3), 2999: (0, 1, 2), 5000: (0, 1, 2)}.items() for rank, i in enumerate(ids, 1)
+    }
+
+
+def test_compared_pairs_grow_slower_than_the_square_of_the_rows(spark):
+    def compared(groups: int) -> int:
+        rng = np.random.default_rng(8)
+        vectors = rng.standard_normal((groups, 32)).repeat(40, axis=0) + 0.2 * rng.standard_normal((40 * groups, 32))
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        rows = list(enumerate(vectors.tolist()))
+        table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+        index, ranges = nearest.build_index(table)
+        asked = index.filter("id % 20 = 0").select("id", "vector", "size", F.lit(1.0).alias("norm"), F.lit(0.9).alias("worst"))
+        count = lambda rows, name: rows.select("halvings", F.explode("cells").alias("cell")).groupBy("halvings", "cell").agg(F.count("*").alias(name))
+        met = count(index, "held").join(count(nearest.visits(asked, ranges), "asking"), ["halvings", "cell"])
+        return met.agg(F.sum(F.col("held") * F.col("asking"))).first()[0]
+
+    assert compared(800) < 8**2 / 2.5 * compared(100)
 
 
 def test_empty_tables(spark):

@@ -1,108 +1,106 @@
 """Nearest neighbours by multiprobe hashing with p-stable projections.
 
 A table cuts space into cells: each vector is projected on a few random lines and
-each projection is rounded down to a cell width.  A query looks into its own cell
-and into those that a small change of its projections would lead to, likeliest
-first.  One that has found too few vectors by then goes on to the cells nearest to
-it.  The vectors found in any table are ranked by their exact inner product.
+each projection is rounded down to a cell width.  The index holds every vector once
+per table, under its cell.  The search has two passes, both joins on the cell:
+
+1. A query looks into its own cells.  Its k-th best find there says how far away a
+   better one can be at most.
+2. From that distance follows how likely a better one lies in each cell nearby.  The
+   query visits cells in that order until they hold nearly all of the chance, so it
+   sees few cells where its neighbours are close and many where they are not.
+
+The vectors found in any table are ranked by their exact inner product.  A query that
+still has fewer than k is compared with all vectors.
 
 Vectors are scaled and get one more component, so that the largest inner product
 becomes the smallest distance.  This is done apart for each range of similar
-lengths, as a few long vectors would otherwise press all others into one cell.
-Queries and vectors meet block by block; every block keeps only its best for each
-query.
+lengths, as a few long vectors would otherwise press all others into one cell.  The
+number of lines grows with the logarithm of the vectors in a range.
 """
 
 from __future__ import annotations
 
-from itertools import product
+from math import erf
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
-TABLES, LINES, CELL, PROBES = 8, 8, 2.0, 250
-QUERY_BLOCK, VECTOR_BLOCK = 2_048, 8_192
+from tripmart.llm.common import stored, tiled
 
+TABLES, CELL = 2, 3.0
+#: Chance with which a query meets each of its neighbours in at least one table.
+SUCCESS = 0.96
+#: Vectors that an average cell holds at most, if they were spread evenly.
+CELL_ROWS = 1_000
+#: Vectors and queries that are compared at once; larger cells are split.
+TILE_ROWS = 2_048
+ROOM = ["size", "halvings", "cell"]
 
-def probe_template(lines: int, probes: int) -> np.ndarray:
-    """The likeliest sets of changed projections, for any query.
+_normal = np.vectorize(lambda x: (1 + erf(x / 2**0.5)) / 2, otypes=[float])
 
-    Column j stands for the j-th nearest cell border of a query; its expected
-    squared distance is known beforehand.  A border and the opposite one of the
-    same projection, at column 2 * lines - 1 - j, are never crossed together.
-    """
-    j = np.arange(1, lines + 1)
-    near = j * (j + 1) / (4 * (lines + 1) * (lines + 2))
-    far = 1 - j / (lines + 1) + near
-    choices = np.array(list(product((0, 1, 2), repeat=lines)))
-    cost = (choices == 1) @ near + (choices == 2) @ far
-    best = choices[np.argsort(cost, kind="stable")[:probes]]
-    return np.concatenate([best == 1, (best == 2)[:, ::-1]], axis=1)
 
+def _likeliest(chances: np.ndarray, share: float) -> np.ndarray:
+    """Places of the largest chances, in falling order, that together make ``share``."""
+    order = np.argsort(-chances, kind="stable")
+    return order[: np.searchsorted(np.cumsum(chances[order]), share) + 1]
 
-def _lifted(vectors: np.ndarray) -> np.ndarray:
-    scaled = vectors / np.linalg.norm(vectors, axis=1).max()
-    rest = np.sqrt(np.maximum(1 - (scaled**2).sum(axis=1, keepdims=True), 0))
-    return np.concatenate([scaled, rest], axis=1)
 
+def visited_cells(vectors: np.ndarray, reach: np.ndarray, lines: int) -> list[np.ndarray]:
+    """Cells of all tables in which a vector at distance ``reach`` may lie, likeliest first.
 
-def _found(queries: np.ndarray, vectors: np.ndarray, own: np.ndarray, firsts: np.ndarray, k: int) -> np.ndarray:
-    """Which vectors share a visited cell with each query in any table.
-
-    ``own`` marks the vectors with the query's id, and ``firsts`` says where each id
-    begins.  Every query finds ``k`` ids besides its own, or all there are.
+    With a reach of 0 these are the cells that hold the vectors themselves.
     """
-    if len(vectors) <= max(PROBES, k):
-        return np.ones(own.shape, bool)
-    rng = np.random.default_rng(23)
-    template = probe_template(LINES, PROBES)
-    found = np.zeros((len(queries), len(vectors)), bool)
-    for _ in range(TABLES):
-        lines, shift = rng.standard_normal((vectors.shape[1], LINES)), rng.random(LINES)
-        radix = rng.integers(1, 2**62, LINES) | 1
-        corners = np.floor(vectors @ lines / CELL + shift).astype(np.int64)
-        cells, member, cell_of = np.unique(corners @ radix, return_index=True, return_inverse=True)
-        at = queries @ lines / CELL + shift
+    if not lines:
+        return [np.zeros(1, np.int64)] * len(vectors)
+    wanted = 1 - (1 - SUCCESS) ** (1 / TABLES)
+    steps = np.arange(-3, 5)
+    cells: list[list[np.ndarray]] = [[] for _ in vectors]
+    for table in range(TABLES):
+        rng = np.random.default_rng([table, lines, vectors.shape[1]])
+        at = vectors @ rng.standard_normal((vectors.shape[1], lines)) / CELL + rng.random(lines)
+        radix = rng.integers(1, 2**62, lines) | 1
         home = np.floor(at).astype(np.int64)
-        below = at - home
-        borders = np.concatenate([below, 1 - below], axis=1)
-        order = np.argsort(borders, axis=1, kind="stable")
-        step = np.where(order < LINES, -1, 1) * radix[order % LINES]
-        visited = (home @ radix)[:, None] + step @ template.T.astype(np.int64)
-        places = np.minimum(np.searchsorted(cells, visited), len(cells) - 1)
-        seen = np.zeros((len(queries), len(cells)), bool)
-        row, probe = np.nonzero(cells[places] == visited)
-        seen[row, places[row, probe]] = True
-        found |= seen[:, cell_of]
-    k = min(k, len(firsts))
-    enough = np.logical_or.reduceat(found & ~own, firsts, axis=1).sum(axis=1) >= k
-    for i in np.flatnonzero(~enough):
-        outside = np.maximum(np.abs(at[i] - corners[member] - 0.5) - 0.5, 0)
-        turn = np.argsort(np.argsort((outside**2).sum(axis=1), kind="stable"))[cell_of]
-        turn[found[i]] = -1
-        turn_of_id = np.minimum.reduceat(np.where(own[i], len(cells), turn), firsts)
-        found[i] = turn <= np.partition(turn_of_id, k - 1)[k - 1]
-    return found
-
-
-def _best_of_block(k: int):
-    def search(queries: pd.DataFrame, vectors: pd.DataFrame) -> pd.DataFrame:
-        if queries.empty or vectors.empty:
+        own = home @ radix
+        far = np.flatnonzero(reach > 0)
+        borders = (home[far] - at[far])[:, :, None] + steps
+        chances = np.diff(_normal(borders * CELL / reach[far][:, None, None]), axis=2) if len(far) else borders
+        for i in np.flatnonzero(reach <= 0):
+            cells[i].append(own[i : i + 1])
+        for i, of_lines in zip(far, chances):
+            cell, chance = own[i : i + 1], np.ones(1)
+            for step, of_line in zip(radix, of_lines):
+                chance = np.outer(chance, of_line).ravel()
+                cell = np.add.outer(cell, steps[:-1] * step).ravel()
+                kept = _likeliest(chance, chance.sum() - (1 - wanted) / (4 * lines))
+                cell, chance = cell[kept], chance[kept]
+            cells[i].append(cell[_likeliest(chance, wanted)])
+    return [np.concatenate(of_tables) for of_tables in cells]
+
+
+@F.pandas_udf(ArrayType(LongType()))
+def _cells(vector: pd.Series, longest: pd.Series, lines: pd.Series, reach: pd.Series) -> pd.Series:
+    result: list[np.ndarray | None] = [None] * len(vector)
+    for (n, _), rows in lines.groupby([lines, vector.map(len)]).indices.items():
+        scaled = np.stack(vector.iloc[rows].to_numpy()).astype(np.float64) / longest.to_numpy()[rows][:, None]
+        rest = np.sqrt(np.maximum(1 - (scaled**2).sum(axis=1, keepdims=True), 0))
+        found = visited_cells(np.concatenate([scaled, rest], axis=1), reach.to_numpy()[rows], n)
+        for row, cells in zip(rows, found):
+            result[row] = cells
+    return pd.Series(result, dtype=object)
+
+
+def _best_of_tile(k: int):
+    def search(rows: pd.DataFrame) -> pd.DataFrame:
+        asking, vectors = rows[rows["asks_here"]], rows[rows["held_here"]].sort_values("id")
+        if asking.empty or vectors.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        vectors = vectors.sort_values("id")
-        wanted, held = (np.stack(x["vector"].to_numpy()).astype(np.float64) for x in (queries, vectors))
-        unit = wanted / np.linalg.norm(wanted, axis=1, keepdims=True)
-        query_ids, vec_ids = queries["id"].to_numpy(), vectors["id"].to_numpy()
-        own = query_ids[:, None] == vec_ids
-        found = np.zeros(own.shape, bool)
-        halvings = np.log2(np.linalg.norm(held, axis=1))
-        halvings = np.floor(halvings.max() - halvings)
-        for similar in (np.flatnonzero(halvings == n) for n in np.unique(halvings)):
-            firsts = np.unique(vec_ids[similar], return_index=True)[1]
-            found[:, similar] = _found(_lifted(unit), _lifted(held[similar]), own[:, similar], firsts, k)
-        scores = np.where(found & ~own, wanted @ held.T, -np.inf)
+        wanted, held = (np.stack(x["vector"].to_numpy()).astype(np.float64) for x in (asking, vectors))
+        query_ids, vec_ids = asking["id"].to_numpy(), vectors["id"].to_numpy()
+        scores = np.where(query_ids[:, None] == vec_ids, -np.inf, wanted @ held.T)
         firsts = np.unique(vec_ids, return_index=True)[1]
         of_ids = scores if len(firsts) == len(held) else np.maximum.reduceat(scores, firsts, axis=1)
         place = min(k, len(firsts)) - 1
@@ -118,6 +116,59 @@ def _best_of_block(k: int):
     return search
 
 
+def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
+    """Different pairs of id and vector, with the vector's size and length (norm)."""
+    squares = F.aggregate(vector_col, F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
+    rows = rows.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"), F.sqrt(squares).alias("norm"))
+    rows = rows.filter("id is not null and norm > 0 and norm < double('infinity') and not isnan(norm)")
+    return rows.distinct().withColumn("size", F.size("vector"))
+
+
+def build_index(vectors: DataFrame, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding") -> tuple[DataFrame, DataFrame]:
+    """Store the vectors with their cells, and the ranges of similar length.
+
+    Of equal vectors those with the ``k`` + 1 smallest ids are held: ties go to the
+    smaller id, so no search for ``k`` neighbours returns another.
+    """
+    order = Window.partitionBy("vector").orderBy("id")
+    held = _usable(vectors, id_col, vector_col).withColumn("copy", F.row_number().over(order)).filter(F.col("copy") <= k + 1)
+    held = stored(held.drop("copy"), "vectors")
+    longest = held.groupBy("size").agg(F.max("norm").alias("top"))
+    held = held.join(longest, "size").withColumn("halvings", F.floor(F.log2(F.col("top") / F.col("norm"))).cast("int")).drop("top")
+    lines = F.greatest(F.lit(0), F.ceil(F.log2(F.count("*") / F.lit(CELL_ROWS)))).cast("int")
+    ranges = stored(held.groupBy("size", "halvings").agg(F.max("norm").alias("longest"), lines.alias("lines")), "length-ranges")
+    placed = held.join(ranges, ["size", "halvings"]).withColumn("cells", _cells("vector", "longest", "lines", F.lit(0.0)))
+    return stored(placed.select("id", "vector", "size", "halvings", "cells"), "vector-index"), ranges
+
+
+def visits(asked: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Cells that each query visits in every range of lengths.
+
+    ``asked`` has a column worst, the score that a find has to reach, or null for the
+    query's own cells alone.  A range whose vectors are all too short for it is left out.
+    """
+    rows = asked.withColumn("unit", F.transform("vector", lambda x: x / F.col("norm"))).join(ranges, "size")
+    cosine = F.col("worst") / F.col("norm") / F.col("longest")
+    reach = F.coalesce(F.sqrt(F.greatest(F.lit(0.0), 2 - 2 * cosine)), F.lit(0.0))
+    rows = rows.filter(cosine.isNull() | (cosine <= 1 + 1e-9))
+    rows = rows.withColumn("cells", _cells("unit", F.lit(1.0), "lines", reach))
+    return stored(rows.select("id", "vector", "size", "halvings", "cells"), "visits")
+
+
+def _best(index: DataFrame, visiting: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best finds of each query among the vectors of the cells it visits."""
+
+    def side(rows: DataFrame, held: bool) -> DataFrame:
+        rows = rows.select("id", "vector", "size", "halvings", F.explode("cells").alias("cell"))
+        return rows.withColumns({"held": F.lit(held), "asks": F.lit(not held)})
+
+    tiles = tiled(side(index, True).unionByName(side(visiting, False)), ROOM, "id", TILE_ROWS)
+    found = tiles.groupBy(*ROOM, "line", "column").applyInPandas(_best_of_tile(k), "query_id long, vec_id long, score double")
+    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+
+
 def nearest(
     queries: DataFrame, vectors: DataFrame, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding"
 ) -> DataFrame:
@@ -129,28 +180,23 @@ def nearest(
     Rows without an id and vectors that are null, empty, zero or hold null or
     non-finite components take no part.  Vectors of different length never meet.
     """
-    vector = F.col(vector_col).cast("array<double>")
-    squares = F.aggregate(vector, F.lit(0.0), lambda total, x: total + x * x)
-    norm = F.sqrt(squares)
-
-    def usable(rows: DataFrame) -> DataFrame:
-        rows = rows.select(F.col(id_col).cast("long").alias("id"), vector.alias("vector"), norm.alias("norm"))
-        return rows.filter("id is not null and norm > 0 and norm < double('infinity') and not isnan(norm)")
-
-    held, asked = usable(vectors), usable(queries)
-    query_blocks = -(-asked.count() // QUERY_BLOCK) or 1
-    vector_blocks = -(-held.count() // VECTOR_BLOCK) or 1
-    every = lambda blocks: F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    own = lambda blocks: F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
-    asked = asked.select("id", "vector", F.size("vector").alias("d"), own(query_blocks).alias("q"), every(vector_blocks).alias("v"))
-    held = held.select("id", "vector", F.size("vector").alias("d"), every(query_blocks).alias("q"), own(vector_blocks).alias("v"))
-    keys = ["d", "q", "v"]
-    found = asked.groupBy(keys).cogroup(held.groupBy(keys))
-    found = found.applyInPandas(_best_of_block(k), "query_id long, vec_id long, score double")
-    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    index, ranges = build_index(vectors, k, id_col, vector_col)
+    asked = _usable(queries, id_col, vector_col)
+    first = _best(index, visits(asked.withColumn("worst", F.lit(None).cast("double")), ranges), k)
+    # With fewer than k finds nothing is known, and the query looks as far as vectors can lie apart.
+    worst = first.groupBy("query_id").agg(F.min("score").alias("kth"), F.count("*").alias("finds"))
+    far = asked.join(worst, asked["id"] == worst["query_id"], "left").join(
+        ranges.groupBy("size").agg(F.max("longest").alias("top")), "size"
+    )
+    far = far.withColumn("worst", F.when(F.col("finds") >= k, F.col("kth")).otherwise(-F.col("norm") * F.col("top")))
+    found = stored(_best(index, visits(far.select(*asked.columns, "worst"), ranges), k), "neighbours")
+    short = asked.join(found.filter(F.col("rank") == k), F.col("id") == F.col("query_id"), "left_anti")
+    if not short.isEmpty():
+        everywhere = F.array(F.lit(0).cast("long"))
+        whole = lambda rows: rows.withColumns({"halvings": F.lit(0), "cells": everywhere})
+        rest = _best(whole(index), whole(short), k)
+        found = found.join(rest.select("query_id").distinct(), "query_id", "left_anti").unionByName(rest)
+    return found.select("query_id", "rank", "vec_id", "score")
 
 
 def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
