@@ -105,6 +105,7 @@ def _best_of_tile(k: int):
         of_ids = scores if len(firsts) == len(held) else np.maximum.reduceat(scores, firsts, axis=1)
         place = min(k, len(firsts)) - 1
         last = -np.partition(-of_ids, place, axis=1)[:, place]
+        last = np.fmax(last, asking["worst"].to_numpy(np.float64))
         # A little more than k, as equal vectors may differ in the last bit here.
         slack = 1e-9 * (1 + np.abs(np.where(np.isfinite(last), last, 0)))
         row, at = np.nonzero(np.isfinite(scores) & (scores >= (last - slack)[:, None]))
@@ -152,17 +153,18 @@ def visits(asked: DataFrame, ranges: DataFrame) -> DataFrame:
     reach = F.coalesce(F.sqrt(F.greatest(F.lit(0.0), 2 - 2 * cosine)), F.lit(0.0))
     rows = rows.filter(cosine.isNull() | (cosine <= 1 + 1e-9))
     rows = rows.withColumn("cells", _cells("unit", F.lit(1.0), "lines", reach))
-    return stored(rows.select("id", "vector", "size", "halvings", "cells"), "visits")
+    return stored(rows.select("id", "vector", "size", "halvings", "cells", "worst"), "visits")
 
 
 def _best(index: DataFrame, visiting: DataFrame, k: int) -> DataFrame:
-    """The ``k`` best finds of each query among the vectors of the cells it visits."""
+    """The ``k`` best finds of each query among the vectors of the cells it visits, none below its worst."""
 
     def side(rows: DataFrame, held: bool) -> DataFrame:
-        rows = rows.select("id", "vector", "size", "halvings", F.explode("cells").alias("cell"))
+        rows = rows.select("id", "vector", "size", "halvings", "worst", F.explode("cells").alias("cell"))
         return rows.withColumns({"held": F.lit(held), "asks": F.lit(not held)})
 
-    tiles = tiled(side(index, True).unionByName(side(visiting, False)), ROOM, "id", TILE_ROWS)
+    held = index.withColumn("worst", F.lit(None).cast("double"))
+    tiles = tiled(side(held, True).unionByName(side(visiting, False)), ROOM, "id", TILE_ROWS)
     found = tiles.groupBy(*ROOM, "line", "column").applyInPandas(_best_of_tile(k), "query_id long, vec_id long, score double")
     found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
@@ -182,7 +184,8 @@ def nearest(
     """
     index, ranges = build_index(vectors, k, id_col, vector_col)
     asked = _usable(queries, id_col, vector_col)
-    first = _best(index, visits(asked.withColumn("worst", F.lit(None).cast("double")), ranges), k)
+    unknown = F.lit(None).cast("double")
+    first = _best(index, visits(asked.withColumn("worst", unknown), ranges), k)
     # With fewer than k finds nothing is known, and the query looks as far as vectors can lie apart.
     worst = first.groupBy("query_id").agg(F.min("score").alias("kth"), F.count("*").alias("finds"))
     far = asked.join(worst, asked["id"] == worst["query_id"], "left").join(
@@ -193,7 +196,7 @@ def nearest(
     short = asked.join(found.filter(F.col("rank") == k), F.col("id") == F.col("query_id"), "left_anti")
     if not short.isEmpty():
         everywhere = F.array(F.lit(0).cast("long"))
-        whole = lambda rows: rows.withColumns({"halvings": F.lit(0), "cells": everywhere})
+        whole = lambda rows: rows.withColumns({"halvings": F.lit(0), "cells": everywhere, "worst": unknown})
         rest = _best(whole(index), whole(short), k)
         found = found.join(rest.select("query_id").distinct(), "query_id", "left_anti").unionByName(rest)
     return found.select("query_id", "rank", "vec_id", "score")
