@@ -165,7 +165,10 @@ def _best(index: DataFrame, visiting: DataFrame, k: int) -> DataFrame:
 
     held = index.withColumn("worst", F.lit(None).cast("double"))
     tiles = tiled(side(held, True).unionByName(side(visiting, False)), ROOM, "id", TILE_ROWS)
-    found = tiles.groupBy(*ROOM, "line", "column").applyInPandas(_best_of_tile(k), "query_id long, vec_id long, score double")
+    # Dealt by tile, as Spark would otherwise leave all tiles of a large cell in the task that split it.
+    tile = [*ROOM, "line", "column"]
+    tiles = tiles.repartition(*tile).groupBy(tile)
+    found = tiles.applyInPandas(_best_of_tile(k), "query_id long, vec_id long, score double")
     found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
