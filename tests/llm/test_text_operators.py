@@ -215,6 +215,23 @@ def test_phrases(spark, docs):
     assert near.count() == 2
 
 
+@pytest.mark.parametrize("partitions", [1, 3, 20])
+def test_reworded_items_are_found_nearby(spark, partitions):
+    # Made-up documents: one holds the item with a word replaced and its order changed, two neighbours hold half each.
+    rng = random.Random(12)
+    item = _words(rng, 12).split()
+    changed = ["another", *reversed(item[1:])]
+    texts = [_words(rng, 50) for _ in range(20)]
+    texts[7] = f"{_words(rng, 40)} {' '.join(changed)} {_words(rng, 40)}"
+    texts[12], texts[13] = (f"{' '.join(half)}" for half in (item[:6], item[6:]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    docs = docs.repartitionByRange(partitions, "doc_id") if partitions > 1 else docs
+    items = spark.createDataFrame([(1, " ".join(item)), (2, None), (3, "")], "item_id long, text string")
+    index = phrase_index.build_index(docs)
+    found = phrase_index.find_nearby(index, items, rarest=12).join(index.filter("term is null"), ["shard", "start"])
+    assert [(r.id, r.item_id) for r in found.collect()] == [(7, "1")]
+
+
 def test_nearest(spark):
     rng = np.random.default_rng(4)
     vectors = rng.standard_normal((600, 16))

@@ -74,10 +74,15 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
 
 class Postings:
-    """Position lists of one shard, by term."""
+    """Position lists of one shard, by term, and where its documents start."""
 
-    def __init__(self, lists: dict[int, np.ndarray]):
+    def __init__(self, lists: dict[int, np.ndarray], starts: np.ndarray):
         self.lists = lists
+        self.starts = starts
+
+    def document(self, places: np.ndarray) -> np.ndarray:
+        """Number of the document, within the shard, that each place lies in."""
+        return np.searchsorted(self.starts, places, side="right") - 1
 
     def phrase(self, terms: list[int]) -> np.ndarray:
         """Where the terms occur one after the other."""
@@ -88,26 +93,30 @@ class Postings:
         for offset in rarest_first[1:]:
             if not len(found):
                 break
-            found = found[self._distance(found + offset, terms[offset]) == 0]
-        return found
-
-    def near(self, terms: list[int], within: int) -> np.ndarray:
-        """Where the rarest of the terms occurs with all others at most ``within`` words away."""
-        if not terms or not all(term in self.lists for term in terms):
-            return np.zeros(0, np.int64)
-        rarest, *others = sorted(set(terms), key=lambda term: len(self.lists[term]))
-        found = self.lists[rarest]
-        for term in others:
-            found = found[self._distance(found, term) <= within]
+            found = found[self._neighbours(found + offset, terms[offset])[0] == found + offset]
         return found
 
-    def _distance(self, places: np.ndarray, term: int) -> np.ndarray:
-        """Distance from each place to the nearest position of the term."""
+    def near(self, terms: list[int], within: int, missing: int = 0) -> np.ndarray:
+        """Where one of the first terms stands with the others at most ``within`` words away, in one document.
+
+        Up to ``missing`` of the terms may lack, so one of the first ``missing`` + 1 is always there.
+        """
+        anchors = [self.lists[term] for term in terms[: missing + 1] if term in self.lists]
+        places = np.unique(np.concatenate([np.zeros(0, np.int64), *anchors]))
+        close = np.zeros(len(places), np.int64)
+        for term in terms:
+            if term in self.lists:
+                close += np.any([
+                    (np.abs(found - places) <= within) & (self.document(found) == self.document(places))
+                    for found in self._neighbours(places, term)
+                ], axis=0)
+        return places[close >= len(terms) - missing]
+
+    def _neighbours(self, places: np.ndarray, term: int) -> tuple[np.ndarray, np.ndarray]:
+        """The nearest positions of the term from each place on and before it."""
         held = self.lists[term]
         after = np.searchsorted(held, places)
-        return np.minimum(
-            np.abs(held[np.minimum(after, len(held) - 1)] - places), np.abs(places - held[np.maximum(after - 1, 0)])
-        )
+        return held[np.minimum(after, len(held) - 1)], held[np.maximum(after - 1, 0)]
 
 
 def find_phrases(index: DataFrame, items: DataFrame, words: int = 10, id_col: str = "item_id", text_col: str = "text") -> DataFrame:
@@ -131,23 +140,38 @@ def find_phrases(index: DataFrame, items: DataFrame, words: int = 10, id_col: st
 
 
 def find_nearby(
-    index: DataFrame, items: DataFrame, rarest: int = 5, within: int = 30, id_col: str = "item_id", text_col: str = "text"
+    index: DataFrame,
+    items: DataFrame,
+    rarest: int = 5,
+    within: int = 30,
+    missing: int = 1,
+    id_col: str = "item_id",
+    text_col: str = "text",
 ) -> DataFrame:
     """Places where the ``rarest`` least frequent terms of an item stand close together, in any order.
 
-    Finds reworded items that share no long phrase.  Returns the same columns as
-    :func:`find_phrases`; first and last word are the place of the rarest term.
+    Finds reworded items that share no long phrase.  Terms are ranked by their
+    number in the whole index; ``missing`` of them may lack, but none of an item
+    with fewer than ``rarest`` different terms.  Returns the same columns as
+    :func:`find_phrases`; first and last word are those of the rarest terms found,
+    and places at most ``within`` words apart are joined.
     """
 
+    def choose(terms: list[int], counts: dict[int, int]) -> list[int]:
+        return sorted(set(terms), key=lambda term: (counts.get(term, 0), term))[:rarest]
+
     def search(postings: Postings, terms: list[int]) -> np.ndarray:
-        frequency = lambda term: len(postings.lists.get(term, ()))
-        places = postings.near(sorted(set(terms), key=frequency)[:rarest], within)
-        return np.stack([places, places], axis=1)
+        places = postings.near(terms, within, missing if len(terms) == rarest else 0) if terms else np.zeros(0, np.int64)
+        apart = (np.diff(places) > within) | (np.diff(postings.document(places)) > 0)
+        new = np.append(True, apart)[: len(places)]
+        last = np.append(apart, True)[: len(places)]
+        return np.stack([places[new], places[last]], axis=1)
 
-    return _search(index, items, search, id_col, text_col)
+    return _search(index, items, search, id_col, text_col, choose)
 
 
-def _search(index: DataFrame, items: DataFrame, search, id_col: str, text_col: str) -> DataFrame:
+def _search(index: DataFrame, items: DataFrame, search, id_col: str, text_col: str, choose=None) -> DataFrame:
+    """Run ``search`` for each item and shard, on the terms that ``choose`` takes by their number in the index."""
     spark = index.sparkSession
     rows = items.select(F.col(id_col).cast("string"), F.col(text_col).cast("binary")).toLocalIterator()
     hashes = WordHashes()
@@ -155,7 +179,11 @@ def _search(index: DataFrame, items: DataFrame, search, id_col: str, text_col: s
     for block in batched(rows, BLOCK_ITEMS):
         wanted = [(item, hashes.of(terms_of(text and bytes(text))).view(np.int64).tolist()) for item, text in block if item is not None]
         terms = spark.createDataFrame(pd.DataFrame({"term": sorted({t for _, ts in wanted for t in ts})}, dtype="int64"))
-        lists = index.join(F.broadcast(terms), "term", "left_semi").unionByName(index.filter("term is null"))
+        lists = index.join(F.broadcast(terms), "term", "left_semi")
+        if choose:
+            counts = dict(lists.groupBy("term").agg(F.sum(F.length("positions") / 4)).toLocalIterator())
+            wanted = [(item, choose(ts, counts)) for item, ts in wanted]
+        lists = lists.unionByName(index.filter("term is null"))
         # Nulls would turn the terms into floating-point numbers.
         lists = lists.select("shard", "start", F.coalesce("term", F.lit(0)).alias("term"), "positions")
         matches = lists.groupBy("shard").applyInPandas(_shard_search(wanted, search), "shard long, start int, item_id string, first int, last int")
@@ -169,10 +197,10 @@ def _shard_search(wanted: list[tuple[str, list[int]]], search):
         # Read as 64-bit integers: positions of neighbours may be below 0.
         lists = {int(t): np.frombuffer(p, np.int32).astype(np.int64) for t, p in zip(held["term"], held["positions"])}
         starts = np.sort(rows.loc[rows["positions"].isna(), "start"].to_numpy(np.int64))
-        postings, found = Postings(lists), []
+        postings, found = Postings(lists, starts), []
         for item, terms in wanted:
             for first, last in search(postings, terms).tolist():
-                start = int(starts[np.searchsorted(starts, first, side="right") - 1])
+                start = int(starts[postings.document(first)])
                 found.append((rows["shard"].iloc[0], start, item, first - start, last - start))
         return pd.DataFrame(found, columns=["shard", "start", "item_id", "first", "last"])
 
