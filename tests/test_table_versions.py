@@ -26,6 +26,13 @@ def test_replaced_table_stays_readable(spark):
     assert read_table(spark, path).count() == 3
 
 
+@pytest.mark.parametrize("fmt", ["parquet", "orc"])
+def test_tables_are_stored_compactly(spark, fmt):
+    folder = write_table(spark.range(5), tempfile.mkdtemp(prefix="tripmart-versions-"), fmt)
+    parts = [name for name in os.listdir(folder.removeprefix("file:")) if name.startswith("part-")]
+    assert parts and all(name.endswith(f".zstd.{fmt}") for name in parts)
+
+
 def test_stopped_write_leaves_the_old_version(spark):
     path = tempfile.mkdtemp(prefix="tripmart-versions-")
     write_table(spark.range(5), path)

@@ -48,7 +48,7 @@ def load_batch(batch: DataFrame, batch_id: int, out_dir: str, dialect: CsvDialec
     stamp = now()
     for name, files in by_table.items():
         rows = read_kind_files(spark, sorted(files), TABLES[name], stamp, dialect)
-        rows.write.mode("overwrite").parquet(f"{out_dir}/tables/{name}/batch={batch_id}")
+        rows.write.mode("overwrite").option("compression", "zstd").parquet(f"{out_dir}/tables/{name}/batch={batch_id}")
 
 
 def run_file_ingest(
