@@ -180,6 +180,15 @@ def test_prefix_counts():
     assert token_counts.fitting_length(counter.prefixes("the cat sat"), 2) == len("the cat ")
 
 
+def test_western_words_are_counted_without_the_tokenizer():
+    counter = token_counts.PrefixCounter(_tokenizer("word_bpe_49k.json"))
+    texts = ["Élan,coração", "großeÀÿ", "naïve's÷2", "d'être..Ñandú"]
+    want = [[len(counter.tokenizer.encode(text[:i], add_special_tokens=False).ids) for i in range(1, len(text) + 1)] for text in texts]
+    assert counter.chunk(texts[2]) == want.pop(2) and texts.pop(2)
+    counter.tokenizer = None
+    assert [counter.chunk(text) for text in texts] == want
+
+
 def test_packing(docs):
     path = _tokenizer("byte_bpe_50k.json")
     rows = packing.pack_documents(docs, path, 256).orderBy("sequence_id", "offset").collect()

@@ -12,6 +12,7 @@ import json
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
@@ -27,8 +28,10 @@ WORD_END = "</w>"
 #: Prefixes of words that a task remembers.
 REMEMBERED = 1_000_000
 _LONG_CONTRACTIONS = frozenset(["'re", "'ve", "'ll"])
-#: What the tokenizer takes as one word in ASCII text.
-_ASCII_WORD = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[a-z]+|[0-9]|[^\sa-z0-9]+")
+#: Text in which a character stays one when it is normalised, and what the tokenizer takes as one word in it.
+_WESTERN = re.compile(r"[ -~À-ÖØ-öø-ÿ]*")
+_WESTERN_WORD = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[a-zß-öø-ÿ]+|[0-9]|[^\sa-z0-9ß-öø-ÿ]+")
+_LINE_BREAK = re.compile(r"\n(?<!\s\n)(?!\s)")
 
 
 class PrefixCounter:
@@ -49,13 +52,24 @@ class PrefixCounter:
         self.ranks = {tuple(pair): rank for rank, pair in enumerate(pairs)}
         #: By token: rank of the merge that makes it, and its two parts.
         self.made = {a + b: (rank, a, b) for (a, b), rank in reversed(self.ranks.items())}
-        self.tails = self.vocabulary | {token.removesuffix(WORD_END) for token in self.vocabulary}
-        self.longest = max(map(len, self.vocabulary))
+        #: By token without word end: whether it occurs so, and the token with word end if there is one.
+        self.tails = {
+            token: (token in self.vocabulary, final if (final := token + WORD_END) in self.vocabulary else None)
+            for token in self.vocabulary | {token.removesuffix(WORD_END) for token in self.vocabulary}
+        }
+        #: All beginnings of tokens.
+        self.heads = {token[:size] for token in self.tails for size in range(len(token) + 1)}
+        byte_symbols = self.tokenizer.pre_tokenizer.pre_tokenize_str
+        self.symbols = {ord(c): byte_symbols(c)[0][0] for c in map(chr, range(0xDF, 0x100)) if c != "÷"}
         self.specials = [t["content"] for t in config["added_tokens"]]
         self.stays = lru_cache(1_000_000)(self._stays)
         self.chunks = ChunkTables(self._with_space)
-        #: By prefix of a word: last token and count inside a longer word, count as a whole word.
-        self.solved: dict[str, tuple[str, int, int]] = {"": ("", 0, 0)}
+        self.forget()
+
+    def forget(self) -> None:
+        #: By prefix of a word: last token and count inside a longer word, count as a whole word, and
+        #: the first place from where a token may reach the end.
+        self.solved: dict[str, tuple[str, int, int, int]] = {}
 
     def _stays(self, left: str, right: str) -> bool:
         """Whether BPE leaves ``left`` and ``right`` as they are when they meet.
@@ -82,39 +96,46 @@ class PrefixCounter:
 
         Words that begin alike share the work: each prefix is solved once.
         """
-        solved, tails, vocabulary, stays = self.solved, self.tails, self.vocabulary, self.stays
-        done = len(symbols)
-        while symbols[:done] not in solved:
-            done -= 1
-        for end in range(done + 1, len(symbols) + 1):
-            last = inner = whole = None
-            for start in range(max(0, end - self.longest), end):
-                token = symbols[start:end]
-                if token in tails:
-                    before, tokens, _ = solved[symbols[:start]]
-                    if last is None and token in vocabulary and stays(before, token):
-                        last, inner = token, tokens + 1
-                    if whole is None and (final := token + WORD_END) in vocabulary and stays(before, final):
-                        whole = tokens + 1
-                    if last and whole:
-                        break
-            solved[symbols[:end]] = last, inner, whole
-        return [solved[symbols[:end]][2] for end in range(1, len(symbols) + 1)]
+        solved, heads, tails, stays = self.solved, self.heads, self.tails.get, self.stays
+        rows = [("", 0, 0, 0)]
+        for end in range(1, len(symbols) + 1):
+            row = solved.get(prefix := symbols[:end])
+            if row is None:
+                first = rows[-1][3]
+                # What begins no token here begins none further on.
+                while symbols[first:end] not in heads:
+                    first += 1
+                last = inner = whole = None
+                for start in range(first, end):
+                    if kinds := tails(token := symbols[start:end]):
+                        before, tokens, _, _ = rows[start]
+                        if last is None and kinds[0] and stays(before, token):
+                            last, inner = token, tokens + 1
+                        if whole is None and kinds[1] and stays(before, kinds[1]):
+                            whole = tokens + 1
+                        if last and whole:
+                            break
+                row = solved[prefix] = last, inner, whole, first
+            rows.append(row)
+        return [row[2] for row in rows[1:]]
 
     def _words(self, text: str) -> list[tuple[str, int, int]]:
         """Words of normalised text as byte symbols, with start and end."""
-        if text.isascii() and text.isprintable():
-            return [(m[0], m.start(), m.end()) for m in _ASCII_WORD.finditer(text)]
+        if _WESTERN.fullmatch(text):
+            found = _WESTERN_WORD.finditer(text)
+            return [(m[0] if text.isascii() else m[0].translate(self.symbols), m.start(), m.end()) for m in found]
         return [(symbols, *span) for symbols, span in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
 
     def _ordinary(self, text: str) -> list[int]:
         """Tokens of each prefix of normalised text that holds no special token."""
+        if text.isascii() and text.isalpha():
+            return self.word(text)
         counts, before = [0] * len(text), 0
         for symbols, start, end in self._words(text):
             whole = self.word(symbols)
             if len(whole) != end - start:
                 # A character ends where its last byte does.
-                sizes = np.cumsum([len(c.encode()) for c in text[start:end]])
+                sizes = accumulate(1 if c < "\x80" else len(c.encode()) for c in text[start:end])
                 whole = [whole[size - 1] for size in sizes]
             counts[start:end] = [before + n for n in whole] if before else whole
             if symbols in _LONG_CONTRACTIONS:
@@ -129,8 +150,7 @@ class PrefixCounter:
         """Tokens of each prefix of a piece of text without spaces."""
         specials = [s for s in self.specials if s in text]
         if not specials:
-            plain = text.isascii() and text.isprintable()
-            return self._ordinary(text.lower() if plain else self.tokenizer.normalizer.normalize_str(text))
+            return self._ordinary(text.lower() if _WESTERN.fullmatch(text) else self.tokenizer.normalizer.normalize_str(text))
         special = min(specials, key=text.index)
         before, _, after = text.partition(special)
         head = self.tokenizer.normalizer.normalize_str(before)
@@ -141,7 +161,7 @@ class PrefixCounter:
 
     def _with_space(self, text: str) -> list[int]:
         if len(self.solved) > REMEMBERED:
-            self.solved = {"": ("", 0, 0)}
+            self.forget()
         counts = self.chunk(text)
         return [*counts, counts[-1] if counts else 0]
 
@@ -151,7 +171,8 @@ class PrefixCounter:
         lower = text.encode().lower().decode()
         if any(special.lower() in lower for special in self.specials):
             lower = text
-        counts, lengths = self.chunks.of(lower.split(" "))
+        # A single line break counts as a space, and more pieces are alike without it.
+        counts, lengths = self.chunks.of(_LINE_BREAK.sub(" ", lower).split(" "))
         totals = counts[np.cumsum(lengths) - 1]
         return (counts + np.repeat(np.cumsum(totals) - totals, lengths))[:-1].astype(np.int32)
 
