@@ -141,6 +141,19 @@ def test_language(spark):
     assert language_id.ChunkScores(nothing).best(b"the cat") == ("und", 0.0)
 
 
+def test_languages_are_told_once_and_few_rows_dropped_in_place(spark):
+    rows = [(1, "the cat sat on the mat", "en"), (2, "o gato sentou no tapete", "pt"), (3, "123", "en")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    told = language_id.predict(F.col("text"), language_id.fit(table))
+    known = table.withColumn("found", told).filter("found.lang_pred != 'und'").select("doc_id", "found.lang_pred")
+    assert dict(known.collect()) == {1: "en", 2: "pt"}
+    assert known._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    items = spark.createDataFrame([(1, "cat sat on")], "item_id long, text string")
+    clean = phrase_index.drop_contaminated(table, items)
+    assert {r.doc_id for r in clean.collect()} == {2, 3}
+    assert "Exchange hashpartitioning" not in clean._jdf.queryExecution().executedPlan().toString()
+
+
 def test_quality():
     rng = random.Random(2)
     texts = [_words(rng, 60).encode() if i % 2 else b"BUY!! NOW!! " * rng.randint(5, 60) for i in range(160)]

@@ -36,10 +36,10 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 SENT_ROWS = 2_000_000
 
 
-def matching(rows: DataFrame, stored_keys: DataFrame, on: list[str]) -> DataFrame:
-    """Rows whose key is among ``stored_keys``, without moving the rows if the keys are few enough."""
+def matching(rows: DataFrame, stored_keys: DataFrame, on: list[str], how: str = "left_semi") -> DataFrame:
+    """Rows whose key is among ``stored_keys`` (not among them with left_anti), without moving the rows if the keys are few enough."""
     few = stored_keys.count() <= SENT_ROWS
-    return rows.join(F.broadcast(stored_keys) if few else stored_keys, on, "left_semi")
+    return rows.join(F.broadcast(stored_keys) if few else stored_keys, on, how)
 
 
 def different_texts(rows: DataFrame, groups: list[str], count: int) -> DataFrame:
@@ -80,7 +80,7 @@ def slices(batches: Iterator[pa.RecordBatch], rows: int = SLICE_ROWS) -> Iterato
 class WordHashes(dict):
     """64-bit hash of each word seen so far; forgets all words when it holds ``limit``."""
 
-    def __init__(self, limit: int = 1_000_000):
+    def __init__(self, limit: int = 400_000):
         super().__init__()
         self.limit = limit
 

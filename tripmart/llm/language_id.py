@@ -196,7 +196,8 @@ def predict(text: Column, model: LanguageModel) -> Column:
         for texts in batches:
             yield pd.DataFrame([scores.best(text) for text in texts], columns=["lang_pred", "score"])
 
-    return identify(text.cast("binary"))
+    # Otherwise a filter on the result would run the model a second time for every text.
+    return identify.asNondeterministic()(text.cast("binary"))
 
 
 def identify_languages(spark: SparkSession, folder: str) -> DataFrame:

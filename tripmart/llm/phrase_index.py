@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm.common import WordHashes, documents, numbered, slices, stored
+from tripmart.llm.common import WordHashes, documents, matching, numbered, slices, stored
 
 SHARD_DOCUMENTS = 4096
 #: Test items that are searched for at once; more are searched in several passes.
@@ -232,8 +232,8 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, words: int = 10, text_c
     """``docs`` without the rows that hold a passage of a test item, whether or not they have an id."""
     rows = numbered(docs)
     texts = rows.select("row", F.col("doc")[text_col].alias("text"))
-    hit = contamination(texts, items, words, "row", "text").filter("contaminated").select("row")
-    return rows.join(hit, "row", "left_anti").select("doc.*")
+    hit = stored(contamination(texts, items, words, "row", "text").filter("contaminated").select("row"), "contaminated-rows")
+    return matching(rows, hit, ["row"], "left_anti").select("doc.*")
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
