@@ -186,7 +186,7 @@ def test_streams_start_anew_when_a_known_file_is_replaced(spark):
     folder = tempfile.mkdtemp(prefix="tripmart-stream-")
     for scale in ("sf0.001", "odd"):
         for name in TABLES:
-            shutil.copy(f"{data_dir(scale)}/{name}.parquet", f"{folder}/{name}.parquet")
+            shutil.copyfile(f"{data_dir(scale)}/{name}.parquet", f"{folder}/{name}.parquet")
         assert streams.stream_payment_dedup(spark, folder).count() == jobs.clean_payments(spark, folder).count()
         spend = {(r.agency, r.year): (round(r.total_spend, 2), r.trips) for r in streams.stream_agency_year_spend(spark, folder).collect()}
         assert spend == {(r.agency, r.year): (round(r.total_spend, 2), r.trips) for r in jobs.spend_by_agency_year(spark, folder).collect()}
