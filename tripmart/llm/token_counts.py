@@ -27,6 +27,8 @@ from tripmart.llm.common import ChunkTables, documents, slices, tokenizer_file
 WORD_END = "</w>"
 #: Prefixes of words that a task remembers.
 REMEMBERED = 1_000_000
+#: Lengths of the beginnings of words whose steps are remembered as a whole, longest first.
+BEGINNINGS = (9, 6, 4)
 _LONG_CONTRACTIONS = frozenset(["'re", "'ve", "'ll"])
 #: Text in which a character stays one when it is normalised, and what the tokenizer takes as one word in it.
 _WESTERN = re.compile(r"[ -~À-ÖØ-öø-ÿ]*")
@@ -70,6 +72,8 @@ class PrefixCounter:
         #: By prefix of a word: last token and count inside a longer word, count as a whole word, and
         #: the first place from where a token may reach the end.
         self.solved: dict[str, tuple[str, int, int, int]] = {}
+        #: By beginning of a word: what is solved for each of its prefixes.
+        self.begun: dict[str, list[tuple[str, int, int, int]]] = {}
 
     def _stays(self, left: str, right: str) -> bool:
         """Whether BPE leaves ``left`` and ``right`` as they are when they meet.
@@ -97,8 +101,15 @@ class PrefixCounter:
         Words that begin alike share the work: each prefix is solved once.
         """
         solved, heads, tails, stays = self.solved, self.heads, self.tails.get, self.stays
-        rows = [("", 0, 0, 0)]
-        for end in range(1, len(symbols) + 1):
+        length, begun = len(symbols), self.begun
+        for size in BEGINNINGS:
+            if size <= length and (known := begun.get(symbols[:size])):
+                rows = known.copy()
+                break
+        else:
+            rows = [("", 0, 0, 0)]
+        first_new = len(rows)
+        for end in range(first_new, length + 1):
             row = solved.get(prefix := symbols[:end])
             if row is None:
                 first = rows[-1][3]
@@ -117,6 +128,9 @@ class PrefixCounter:
                             break
                 row = solved[prefix] = last, inner, whole, first
             rows.append(row)
+        for size in BEGINNINGS:
+            if first_new <= size <= length:
+                begun[symbols[:size]] = rows[: size + 1]
         return [row[2] for row in rows[1:]]
 
     def _words(self, text: str) -> list[tuple[str, int, int]]:
